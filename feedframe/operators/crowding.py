@@ -25,6 +25,10 @@ from feedframe.schemas import CROWDING, MESSAGE_KEY, prune
 DAYS = ["MON", "TUE", "WED", "THU", "FRI", "SAT", "SUN"]
 WEEKDAYS = DAYS[:5]
 
+# Type of a cleaned profile: one entry per kept (day, band).
+PROFILE_TYPE = ("array<struct<day:string,day_index:int,am:string,pm:string,timeBand:string,"
+                "band_index:int,level:float>>")
+
 
 def parse_profiles(messages: DataFrame, paths: Sequence[str] | None = None) -> DataFrame:
     """Add ``doc``: the payload parsed with the crowding schema (optionally pruned)."""
@@ -100,8 +104,7 @@ def profile(doc: Column) -> Column:
     kept = F.filter(F.transform(days, lambda d, i: F.struct(d.alias("d"), i.alias("i"))),
                     lambda x: keep_day(x.d, x.i))
     return F.flatten(F.transform(kept, lambda x: F.coalesce(
-        day_bands(x.d, x.i), F.array().cast("array<struct<day:string,day_index:int,am:string,"
-                                            "pm:string,timeBand:string,band_index:int,level:float>>"))))
+        day_bands(x.d, x.i), F.array().cast(PROFILE_TYPE))))
 
 
 def profile_days(doc: Column) -> Column:

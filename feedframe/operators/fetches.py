@@ -178,20 +178,16 @@ def feed_config_audit(fetch_log: DataFrame, feeds: DataFrame) -> DataFrame:
         .alias("kind_topic_mismatch"))
 
 
-def ingest_outcomes(fetch_log: DataFrame, require_ok: bool = False) -> DataFrame:
-    """One row per distinct fetch: its outcome and, when accepted, its payload text.
+def outcome_column(require_ok: bool = False) -> Column:
+    """Ingest outcome of a fetch-log row.
 
     fetch_error (no response), not_json (body missing or not one JSON value),
     http_error (only with ``require_ok``: JSON with a status outside 2xx), accepted.
+    The HTTP status alone never rejects a JSON body otherwise.
     """
     failed = F.col("error").isNotNull() | F.col("status_code").isNull()
     json_ok = F.col("body").isNotNull() & is_json(F.col("body"))
-    outcome = (F.when(failed, "fetch_error").when(~json_ok, "not_json"))
+    outcome = F.when(failed, "fetch_error").when(~json_ok, "not_json")
     if require_ok:
         outcome = outcome.when(~F.col("status_code").between(200, 299), "http_error")
-    outcome = outcome.otherwise("accepted")
-    out = fetch_log.select("fetch_id", "feed_id", "topic", "poll_id", "status_code",
-                           outcome.alias("outcome"), "body")
-    out = out.select("fetch_id", "feed_id", "topic", "poll_id", "status_code", "outcome",
-                     F.when(F.col("outcome") == "accepted", F.col("body")).alias("payload"))
-    return out
+    return outcome.otherwise("accepted")

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedframe.operators import crowding
+from feedframe.operators import clusters, crowding, crowding_stats, similarity
+from feedframe.session import run_dir
+from feedframe.sinks import write_table
 from feedframe.sources import tables
 
 
@@ -27,3 +29,64 @@ def crowding_latest_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each crowding topic's current profile, one row per day and band."""
     p = crowding.latest_profile(tables.crowding_messages(spark, tables_dir))
     return p.select("topic", "station", "day", "timeBand", F.col("level").cast("float"))
+
+
+def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return crowding.latest_profile(tables.crowding_messages(spark, tables_dir))
+
+
+def crowding_document_parse(spark: SparkSession, tables_dir: str,
+                            output: str | None = None) -> DataFrame:
+    """Parse every crowding message into the typed document and store it as a table."""
+    out = output or run_dir(spark, "crowding_document_parse")
+    docs = crowding.document_table(tables.crowding_messages(spark, tables_dir))
+    write_table(docs, out, mode="overwrite")
+    return spark.read.parquet(out).select("topic", "partition", "offset", "timestamp", "doc")
+
+
+def crowding_peak_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Busiest band of each station and day in the current profiles."""
+    return crowding_stats.peak_band(_latest(spark, tables_dir))
+
+
+def crowding_peak_label_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared am/pm peak bands checked against the busiest bands."""
+    msgs = tables.crowding_messages(spark, tables_dir)
+    return crowding_stats.peak_label_check(msgs, crowding.latest_profile(msgs))
+
+
+def crowding_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and day: mean and max crowding, band count, missing levels."""
+    return crowding_stats.daily_summary(_latest(spark, tables_dir))
+
+
+def crowding_station_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations ranked by how crowded their weekday peaks are."""
+    return crowding_stats.station_ranking(_latest(spark, tables_dir))
+
+
+def crowding_level_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile crowding per day and band across stations."""
+    return crowding_stats.level_quantiles(_latest(spark, tables_dir))
+
+
+def crowding_profile_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each station, the three stations with the most alike current profiles."""
+    return similarity.profile_similarity(_latest(spark, tables_dir))
+
+
+def crowding_profile_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages where a station's published profile actually changes."""
+    return crowding_stats.profile_changes(tables.crowding_messages(spark, tables_dir))
+
+
+def crowding_level_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current levels far from the band's median over the week's snapshots."""
+    msgs = tables.crowding_messages(spark, tables_dir)
+    return crowding_stats.level_anomalies(crowding.message_profiles(msgs),
+                                          crowding.latest_profile(msgs))
+
+
+def crowding_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations grouped into typical weekly crowding shapes."""
+    return clusters.profile_clusters(_latest(spark, tables_dir))
