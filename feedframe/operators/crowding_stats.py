@@ -153,12 +153,15 @@ def changes(mp: DataFrame, profiles_of, first_changes: bool = True) -> DataFrame
         changed = p.where(F.col("prev").isNull() | (F.col("digest") != F.col("prev.digest")))
     else:
         changed = p.where(F.col("prev").isNotNull() & (F.col("digest") != F.col("prev.digest")))
+    # A first message has no predecessor; -1 stands for "none" so joins on the pair
+    # key stay plain equi-joins.
     pairs = small_side(changed.select(
-        *MESSAGE_KEY, "timestamp", F.col("prev.partition").alias("prev_partition"),
-        F.col("prev.offset").alias("prev_offset")))
+        *MESSAGE_KEY, "timestamp",
+        F.coalesce(F.col("prev.partition"), F.lit(-1)).alias("prev_partition"),
+        F.coalesce(F.col("prev.offset"), F.lit(-1).cast("long")).alias("prev_offset")))
     keys = pairs.select(*MESSAGE_KEY).unionByName(pairs.select(
         "topic", F.col("prev_partition").alias("partition"),
-        F.col("prev_offset").alias("offset")).where(F.col("offset").isNotNull()))
+        F.col("prev_offset").alias("offset")).where(F.col("offset") >= 0))
     picked = profiles_of(keys)
     bands = picked.select(*MESSAGE_KEY, F.explode("profile").alias("p")).select(
         *MESSAGE_KEY, "p.day", "p.timeBand", "p.level")

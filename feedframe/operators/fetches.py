@@ -191,3 +191,58 @@ def outcome_column(require_ok: bool = False) -> Column:
     if require_ok:
         outcome = outcome.when(~F.col("status_code").between(200, 299), "http_error")
     return outcome.otherwise("accepted")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the
+# fetch reports; the tests compare the Spark jobs with it.
+
+FETCH_OUTCOMES_SQL = """
+WITH a AS (SELECT DISTINCT ON (fetch_id) * FROM fetch_log)
+SELECT fetch_id, feed_id, poll_id, attempt, status_code,
+       CASE WHEN error IS NOT NULL OR status_code IS NULL THEN 'transport'
+            WHEN body IS NULL OR regexp_matches(body, '^\\s*$') THEN 'empty'
+            WHEN json_valid(body) AND status_code BETWEEN 200 AND 299 THEN 'json_ok'
+            WHEN json_valid(body) THEN 'json_error'
+            WHEN regexp_matches(body, '^\\s*<') THEN 'markup'
+            WHEN regexp_matches(body, '^\\s*[\\{\\[]') THEN 'broken_json'
+            ELSE 'other' END AS class,
+       CAST(octet_length(encode(body)) AS INTEGER) AS body_bytes
+FROM a
+"""
+
+RETRY_EFFECTIVENESS_SQL = """
+WITH a AS (SELECT DISTINCT ON (fetch_id) *,
+             coalesce(error IS NULL AND status_code BETWEEN 200 AND 299 AND body IS NOT NULL
+                      AND NOT regexp_matches(body, '^\\s*$') AND json_valid(body), false) AS ok
+           FROM fetch_log),
+p AS (SELECT feed_id, poll_id, count(DISTINCT attempt) AS n, max(attempt) AS max_attempt,
+             bool_or(ok AND attempt = 1) AS first_ok, bool_or(ok AND attempt > 1) AS later_ok,
+             bool_or(ok) AS any_ok
+      FROM a GROUP BY 1, 2)
+SELECT feed_id, count(*) AS polls, count(*) FILTER (WHERE n > 1) AS retried,
+       count(*) FILTER (WHERE n > 1 AND NOT first_ok AND later_ok) AS rescued,
+       count(*) FILTER (WHERE NOT any_ok) AS lost, CAST(max(max_attempt) AS INTEGER) AS max_attempt
+FROM p GROUP BY 1
+"""
+
+POLL_START_LAG_SQL = """
+WITH a AS (SELECT DISTINCT ON (fetch_id) * FROM fetch_log WHERE attempt = 1),
+j AS (SELECT a.feed_id, f.poll_seconds,
+             (epoch_us(a.fetched_at) - a.poll_id * f.poll_seconds * 1000000) / 1e6 AS lag_s
+      FROM a JOIN feeds f USING (feed_id))
+SELECT feed_id, count(*) AS polls, avg(lag_s) AS mean_lag_s, max(lag_s) AS max_lag_s,
+       count(*) FILTER (WHERE lag_s > poll_seconds) AS late_polls,
+       count(*) FILTER (WHERE lag_s < 0) AS early_polls
+FROM j GROUP BY 1
+"""
+
+RATE_LIMIT_WINDOWS_SQL = """
+WITH a AS (SELECT DISTINCT ON (fetch_id) feed_id, status_code,
+             lower(regexp_extract(url, '://([^/?:]*)', 1)) AS host,
+             to_timestamp(floor(epoch(fetched_at) / 300) * 300) AS window_start
+           FROM fetch_log)
+SELECT host, window_start, count(*) AS attempts,
+       count(*) FILTER (WHERE status_code = 429) AS throttled,
+       count(DISTINCT feed_id) FILTER (WHERE status_code = 429) AS feeds
+FROM a GROUP BY 1, 2 HAVING count(*) FILTER (WHERE status_code = 429) > 0
+"""

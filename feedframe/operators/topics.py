@@ -210,3 +210,53 @@ def export_rows(log: DataFrame) -> DataFrame:
 
 def keep_json(log: DataFrame) -> DataFrame:
     return log.where(is_json(utf8_text("value")))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the
+# envelope-level reports; the tests compare the Spark jobs with it.
+
+TOPIC_PARTITION_STATS_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_log),
+r AS (SELECT topic, "partition", count(*) AS n FROM topic_log GROUP BY 1, 2)
+SELECT topic, "partition", count(*) AS messages, any_value(r.n) - count(*) AS replayed,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       min("timestamp") FILTER (WHERE "timestampType" = 0) AS first_ts,
+       max("timestamp") FILTER (WHERE "timestampType" = 0) AS last_ts,
+       CAST(sum(coalesce(octet_length(value), 0)) AS BIGINT) AS bytes,
+       count(*) FILTER (WHERE value IS NULL) AS null_values,
+       count(*) FILTER (WHERE key IS NOT NULL) AS keyed
+FROM d JOIN r USING (topic, "partition") GROUP BY 1, 2
+"""
+
+TOPIC_OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_log),
+l AS (SELECT *, lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt
+      FROM o)
+SELECT topic, "partition", "offset" AS after_offset, nxt AS next_offset,
+       nxt - "offset" - 1 AS missing
+FROM l WHERE nxt - "offset" > 1
+"""
+
+TOPIC_HOURLY_VOLUME_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_log
+           WHERE "timestampType" <> -1)
+SELECT topic, date_trunc('hour', "timestamp") AS hour, count(*) AS messages,
+       CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS bytes,
+       count(DISTINCT value) AS distinct_payloads,
+       CAST(max(octet_length(value)) AS INTEGER) AS max_value_bytes
+FROM d GROUP BY 1, 2
+"""
+
+TOPIC_COMPACTION_SQL = """
+WITH d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_log
+           WHERE key IS NOT NULL),
+l AS (SELECT DISTINCT ON (topic, "partition", key) * FROM d
+      ORDER BY topic, "partition", key, "offset" DESC)
+SELECT topic, "partition", key, "offset", "timestamp", value FROM l WHERE value IS NOT NULL
+"""
+
+TOPIC_SCAN_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset")
+       topic, "partition", "offset", "timestamp", "timestampType", key, value
+FROM topic_log WHERE topic = 'stops-a000'
+"""
