@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedframe.functions.payload import utf8_text
 from feedframe.operators.messages import distinct_messages, latest_keys, pick_messages
@@ -26,8 +27,12 @@ DAYS = ["MON", "TUE", "WED", "THU", "FRI", "SAT", "SUN"]
 WEEKDAYS = DAYS[:5]
 
 # Type of a cleaned profile: one entry per kept (day, band).
-PROFILE_TYPE = ("array<struct<day:string,day_index:int,am:string,pm:string,timeBand:string,"
-                "band_index:int,level:float>>")
+PROFILE = T.ArrayType(T.StructType([
+    T.StructField("day", T.StringType()), T.StructField("day_index", T.IntegerType()),
+    T.StructField("am", T.StringType()), T.StructField("pm", T.StringType()),
+    T.StructField("timeBand", T.StringType()), T.StructField("band_index", T.IntegerType()),
+    T.StructField("level", T.FloatType())]))
+PROFILE_TYPE = PROFILE.simpleString()
 
 
 def parse_profiles(messages: DataFrame, paths: Sequence[str] | None = None) -> DataFrame:

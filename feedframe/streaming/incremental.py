@@ -47,7 +47,7 @@ def latest_stops(spark: SparkSession, log: DataFrame, output: str, checkpoint: s
 PROFILE_STORE = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
-    T.StructField("profile", T.DataType.fromDDL(crowding.PROFILE_TYPE)),
+    T.StructField("profile", crowding.PROFILE),
     T.StructField("part", T.StringType()),
 ])
 ALERT_STORE = T.StructType([
