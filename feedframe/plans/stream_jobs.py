@@ -27,75 +27,83 @@ def _dirs(spark: SparkSession, name: str, output: str | None, checkpoint: str |
 
 
 def feed_ingest_stream(spark: SparkSession, tables_dir: str, output: str | None = None,
-                       checkpoint: str | None = None) -> DataFrame:
+                       checkpoint: str | None = None,
+                       files_per_trigger: int | None = None) -> DataFrame:
     """Continuous ingest: each new fetch lands once, in its topic or in quarantine."""
     out, ck = _dirs(spark, "feed_ingest_stream", output, checkpoint)
-    fetches = stream_table(spark, tables_dir, "fetch_log")
+    fetches = stream_table(spark, tables_dir, "fetch_log", files_per_trigger)
     rows = ingest.landed_rows(fetches).dropDuplicates(["fetch_id"])
     run_to_end(start_append(rows.select(*ingest.LANDED_COLUMNS), out, ck, ["topic"]))
     return ingest.ingest_result(spark.read.parquet(out))
 
 
 def stop_listing_stream(spark: SparkSession, tables_dir: str, output: str | None = None,
-                        checkpoint: str | None = None) -> DataFrame:
+                        checkpoint: str | None = None,
+                       files_per_trigger: int | None = None) -> DataFrame:
     """The stop listing, appended as stop-page messages arrive."""
     out, ck = _dirs(spark, "stop_listing_stream", output, checkpoint)
-    log = stream_table(spark, tables_dir, "topic_log").where(F.col("topic").startswith("stops-"))
+    log = stream_table(spark, tables_dir, "topic_log", files_per_trigger).where(F.col("topic").startswith("stops-"))
     run_to_end(start_append(stops.stop_listing(log), out, ck))
     return spark.read.parquet(out)
 
 
 def crowding_day_curves_stream(spark: SparkSession, tables_dir: str, output: str | None = None,
-                               checkpoint: str | None = None) -> DataFrame:
+                               checkpoint: str | None = None,
+                       files_per_trigger: int | None = None) -> DataFrame:
     """Per-day crowding curves, appended as crowding messages arrive."""
     out, ck = _dirs(spark, "crowding_day_curves_stream", output, checkpoint)
-    log = stream_table(spark, tables_dir, "topic_log").where(
+    log = stream_table(spark, tables_dir, "topic_log", files_per_trigger).where(
         F.col("topic").startswith("crowding-"))
     run_to_end(start_append(crowding.day_curves(log), out, ck))
     return spark.read.parquet(out)
 
 
 def topic_dedup_stream(spark: SparkSession, tables_dir: str, output: str | None = None,
-                       checkpoint: str | None = None) -> DataFrame:
+                       checkpoint: str | None = None,
+                       files_per_trigger: int | None = None) -> DataFrame:
     """The landed log with replayed rows dropped, one row per message."""
     out, ck = _dirs(spark, "topic_dedup_stream", output, checkpoint)
-    log = stream_table(spark, tables_dir, "topic_log")
+    log = stream_table(spark, tables_dir, "topic_log", files_per_trigger)
     run_to_end(start_append(distinct_messages(log.select(*ENVELOPE_COLUMNS)), out, ck))
     return spark.read.parquet(out).select(*ENVELOPE_COLUMNS)
 
 
 def topic_volume_stream(spark: SparkSession, tables_dir: str, output: str | None = None,
                         checkpoint: str | None = None, window: str = "10 minutes",
-                        lateness: str = "10 minutes") -> DataFrame:
+                        lateness: str = "10 minutes",
+                        files_per_trigger: int | None = None) -> DataFrame:
     """Messages and bytes per topic in event-time windows; messages later than the
     watermark are dropped, and each window is written once it is final."""
     out, ck = _dirs(spark, "topic_volume_stream", output, checkpoint)
-    log = stream_table(spark, tables_dir, "topic_log").where(F.col("timestampType") == 0)
+    log = stream_table(spark, tables_dir, "topic_log", files_per_trigger).where(F.col("timestampType") == 0)
     counted = incremental.windowed_volume(log, window, lateness)
     run_to_end(start_append(counted, out, ck))
     return spark.read.parquet(out)
 
 
 def stop_latest_stream(spark: SparkSession, tables_dir: str, output: str | None = None,
-                       checkpoint: str | None = None) -> DataFrame:
+                       checkpoint: str | None = None,
+                       files_per_trigger: int | None = None) -> DataFrame:
     """The latest state of every stop, upserted as stop pages stream in."""
     out, ck = _dirs(spark, "stop_latest_stream", output, checkpoint)
-    log = stream_table(spark, tables_dir, "topic_log").where(F.col("topic").startswith("stops-"))
+    log = stream_table(spark, tables_dir, "topic_log", files_per_trigger).where(F.col("topic").startswith("stops-"))
     return incremental.latest_stops(spark, log, out, ck)
 
 
 def crowding_change_alerts_stream(spark: SparkSession, tables_dir: str, output: str | None = None,
-                                  checkpoint: str | None = None) -> DataFrame:
+                                  checkpoint: str | None = None,
+                       files_per_trigger: int | None = None) -> DataFrame:
     """Alerts for every change of a station's streamed crowding profile."""
     out, ck = _dirs(spark, "crowding_change_alerts_stream", output, checkpoint)
-    log = stream_table(spark, tables_dir, "topic_log").where(
+    log = stream_table(spark, tables_dir, "topic_log", files_per_trigger).where(
         F.col("topic").startswith("crowding-"))
     return incremental.profile_alerts(spark, log, out, ck)
 
 
 def feed_health_stream(spark: SparkSession, tables_dir: str, output: str | None = None,
-                       checkpoint: str | None = None) -> DataFrame:
+                       checkpoint: str | None = None,
+                       files_per_trigger: int | None = None) -> DataFrame:
     """Hourly per-feed health, updated as fetch rows stream in (late rows included)."""
     out, ck = _dirs(spark, "feed_health_stream", output, checkpoint)
-    fetches = stream_table(spark, tables_dir, "fetch_log")
+    fetches = stream_table(spark, tables_dir, "fetch_log", files_per_trigger)
     return incremental.hourly_health(spark, fetches, out, ck)

@@ -27,12 +27,22 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
 
     The schema comes from the stored files' footers, so no inference pass runs.
     """
-    schema = spark.read.parquet(table_path(tables_dir, name)).schema
-    reader = (spark.readStream.schema(schema).format("parquet")
-              .option("pathGlobFilter", f"{name}.parquet"))
+    path = table_path(tables_dir, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).format("parquet")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.load(tables_dir.rstrip("/"))
+    if is_dir(spark, path):
+        return reader.load(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").load(tables_dir.rstrip("/"))
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
 def stream_folder(spark: SparkSession, folder: str, schema,
