@@ -80,18 +80,21 @@ def payload_class(value: str | Column) -> Column:
             .otherwise(json_kind(raw)))
 
 
-def fetch_class(status_code: Column, body: Column, error: Column) -> Column:
+def fetch_class(status_code: Column, body: Column, error: Column,
+                valid_json: Column | None = None) -> Column:
     """What came back for one fetch attempt, first match wins.
 
     transport, empty, json_ok (JSON with status 2xx), json_error (JSON, other status),
     markup (starts with '<'), broken_json (starts with '{' or '['), other.
+    ``valid_json`` may pass an already computed ``is_json(body)`` column.
     """
     first = first_char(body)
     ok_status = (status_code >= 200) & (status_code <= 299)
+    valid = is_json(body) if valid_json is None else valid_json
     return (F.when(error.isNotNull() | status_code.isNull(), "transport")
             .when(body.isNull() | blank(body), "empty")
-            .when(is_json(body) & ok_status, "json_ok")
-            .when(is_json(body), "json_error")
+            .when(valid & ok_status, "json_ok")
+            .when(valid, "json_error")
             .when(first == "<", "markup")
             .when(first.isin("{", "["), "broken_json")
             .otherwise("other"))

@@ -22,9 +22,11 @@ ATTEMPT_COLUMNS = ["fetch_id", "feed_id", "poll_id", "attempt", "topic", "url",
 def attempts(fetch_log: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Distinct attempts with ``class`` and ``body_bytes`` instead of the body."""
     cols = [*ATTEMPT_COLUMNS, *(extra or [])]
-    narrow = fetch_log.select(
+    checked = fetch_log.select(*cols, "body", "error", is_json(F.col("body")).alias("_valid"))
+    narrow = checked.select(
         *cols,
-        fetch_class(F.col("status_code"), F.col("body"), F.col("error")).alias("class"),
+        fetch_class(F.col("status_code"), F.col("body"), F.col("error"), F.col("_valid"))
+        .alias("class"),
         F.octet_length("body").cast("int").alias("body_bytes"))
     return narrow.dropDuplicates(["fetch_id"])
 

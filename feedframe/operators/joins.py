@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedframe.session import ensure_rdd_checkpoint_dir
 
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

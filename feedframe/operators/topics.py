@@ -131,7 +131,11 @@ def retention_kept(log: DataFrame, retention_days: int = 3) -> DataFrame:
     j = ts0.join(small_side(per_topic), "topic")
     keep = (F.col("timestamp") >= horizon) | (
         (F.col("partition") == F.col("_lp")) & (F.col("offset") == F.col("_lo")))
-    return distinct_messages(j.where(keep).select(*ENVELOPE_COLUMNS))
+    kept = j.where(keep).select(*ENVELOPE_COLUMNS)
+    # Cluster by (topic, partition) so dedup needs no second shuffle and each task
+    # writes few topic folders.
+    kept = kept.repartition("topic", "partition")
+    return kept.dropDuplicates(MESSAGE_KEY)
 
 
 def latest_snapshot(log: DataFrame) -> DataFrame:
@@ -152,9 +156,11 @@ def semantic_digest(value: str | Column = "value") -> Column:
     compare by bytes. Null stays null."""
     v = F.col(value) if isinstance(value, str) else value
     text = utf8_text(v)
+    wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
     canon = F.to_json(F.call_function("try_parse_json", text))
+    one_value = F.coalesce(F.json_array_length(wrapped) == 2, F.lit(False))
     return (F.when(v.isNull(), F.lit(None))
-            .when(is_json(text) & canon.isNotNull(), F.sha2(F.concat(F.lit("j"), canon), 256))
+            .when(one_value & canon.isNotNull(), F.sha2(F.concat(F.lit("j"), canon), 256))
             .otherwise(F.sha2(F.concat(F.lit(b"b"), v), 256)))
 
 
@@ -198,14 +204,25 @@ def payload_quality(classified: DataFrame) -> DataFrame:
                     F.col("_f.offset").alias("first_offset")))
 
 
-def export_rows(log: DataFrame) -> DataFrame:
-    """The deduplicated log with an event ``date`` and the payload as text."""
-    d = distinct_messages(log.select(*ENVELOPE_COLUMNS))
-    return d.select(
+def export_rows(log: DataFrame, spread_per_day: int = 16) -> DataFrame:
+    """The deduplicated log with an event ``date`` and the payload as text, laid out for
+    a write partitioned by topic and date.
+
+    One shuffle serves both the dedup and the file layout: rows are clustered by
+    (topic, date, salt), where the salt is a hash of the message key modulo
+    ``spread_per_day``. Copies of a message share all three, so dedup runs inside
+    each task; a busy topic-day is written by up to ``spread_per_day`` tasks instead
+    of one, and each task writes few (topic, date) folders.
+    """
+    d = log.select(
         "topic",
         F.when(F.col("timestampType") == 0, utc_date("timestamp")).alias("date"),
         "partition", "offset", "timestamp", "timestampType", "key", "value",
-        utf8_text("value").alias("payload_text"))
+        F.pmod(F.xxhash64("partition", "offset"), F.lit(spread_per_day)).alias("_salt"))
+    d = d.repartition("topic", "date", "_salt")
+    d = d.dropDuplicates(["topic", "date", "_salt", "partition", "offset"])
+    return d.select("topic", "date", "partition", "offset", "timestamp", "timestampType", "key",
+                    "value", utf8_text("value").alias("payload_text"))
 
 
 def keep_json(log: DataFrame) -> DataFrame:
