@@ -20,6 +20,15 @@ def utf8_text(value: str | Column) -> Column:
     return F.when(_is_valid_utf8(text), text)
 
 
+def document_text(value: str | Column) -> Column:
+    """Text to parse as a JSON document: the UTF-8 text of the bytes, null for a null
+    value, and ``{}`` for bytes that are not UTF-8, so they parse like any other
+    non-JSON payload (a document of nulls) and never as partly decoded text."""
+    v = _c(value)
+    text = v.cast("string")
+    return F.when(v.isNull(), F.lit(None)).when(_is_valid_utf8(text), text).otherwise(F.lit("{}"))
+
+
 def _is_valid_utf8(text: Column) -> Column:
     return F.call_function("is_valid_utf8", text)
 
