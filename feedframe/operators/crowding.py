@@ -83,58 +83,65 @@ def _norm_day(text: Column) -> Column:
     return F.upper(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""))
 
 
+def _days(doc: Column) -> Column:
+    """Each day element with its cleaned name and position: struct(day, day_index, am,
+    pm, bands), the name computed once per day."""
+    return F.transform(doc.getField("daysOfWeek"), lambda d, i: F.struct(
+        _norm_day(d.getField("dayOfWeek")).alias("day"), i.alias("day_index"),
+        d.getField("amPeakTimeBand").alias("am"), d.getField("pmPeakTimeBand").alias("pm"),
+        d.getField("timeBands").alias("bands")))
+
+
+def _kept_days(doc: Column) -> Column:
+    """Days named MON to SUN, the first element winning when a name repeats."""
+    days = _days(doc)
+    names = F.transform(days, lambda x: x.day)
+    return F.filter(days, lambda x: x.day.isin(*DAYS) & (
+        F.call_function("array_position", names, x.day) == x.day_index + 1))
+
+
+def _day_bands(x: Column) -> Column:
+    """Bands of one kept day with a non-null label, the first winning when a label
+    repeats. Label repeats are rare, so the quadratic first-occurrence filter only
+    runs for days whose labels are not already distinct."""
+    labels = x.bands.getField("timeBand")
+    numbered = F.transform(x.bands, lambda b, j: F.struct(
+        x.day.alias("day"), x.day_index.alias("day_index"), x.am.alias("am"),
+        x.pm.alias("pm"), b.getField("timeBand").alias("timeBand"), j.alias("band_index"),
+        b.getField("percentageOfBaseLine").alias("level")))
+    labelled = F.filter(numbered, lambda y: y.timeBand.isNotNull())
+    first_only = F.filter(numbered, lambda y: y.timeBand.isNotNull() & (
+        F.call_function("array_position", labels, y.timeBand) == y.band_index + 1))
+    distinct = F.size(F.array_distinct(labels)) == F.size(labels)
+    return F.when(distinct, labelled).otherwise(first_only)
+
+
 def profile(doc: Column) -> Column:
     """The cleaned profile of a parsed document as an array of
     ``struct(day, day_index, am, pm, timeBand, band_index, level)``.
     """
-    days = doc.getField("daysOfWeek")
-    names = F.transform(days, lambda d: _norm_day(d.getField("dayOfWeek")))
-
-    def keep_day(d: Column, i: Column) -> Column:
-        n = _norm_day(d.getField("dayOfWeek"))
-        return (n.isin(*DAYS)
-                & (F.call_function("array_position", names, n) == i + 1))
-
-    def day_bands(d: Column, i: Column) -> Column:
-        bands = d.getField("timeBands")
-        labels = bands.getField("timeBand")
-        numbered = F.transform(bands, lambda b, j: F.struct(
-            _norm_day(d.getField("dayOfWeek")).alias("day"), i.alias("day_index"),
-            d.getField("amPeakTimeBand").alias("am"), d.getField("pmPeakTimeBand").alias("pm"),
-            b.getField("timeBand").alias("timeBand"), j.alias("band_index"),
-            b.getField("percentageOfBaseLine").alias("level")))
-        return F.filter(numbered, lambda x: x.timeBand.isNotNull() & (
-            F.call_function("array_position", labels, x.timeBand) == x.band_index + 1))
-
-    kept = F.filter(F.transform(days, lambda d, i: F.struct(d.alias("d"), i.alias("i"))),
-                    lambda x: keep_day(x.d, x.i))
-    return F.flatten(F.transform(kept, lambda x: F.coalesce(
-        day_bands(x.d, x.i), F.array().cast(PROFILE_TYPE))))
+    return F.flatten(F.transform(_kept_days(doc), lambda x: F.coalesce(
+        _day_bands(x), F.array().cast(PROFILE_TYPE))))
 
 
 def profile_days(doc: Column) -> Column:
     """Kept days of a parsed document: ``struct(day, day_index, am, pm)``, first wins."""
-    days = doc.getField("daysOfWeek")
-    names = F.transform(days, lambda d: _norm_day(d.getField("dayOfWeek")))
-    numbered = F.transform(days, lambda d, i: F.struct(
-        _norm_day(d.getField("dayOfWeek")).alias("day"), i.alias("day_index"),
-        d.getField("amPeakTimeBand").alias("am"), d.getField("pmPeakTimeBand").alias("pm")))
-    return F.filter(numbered, lambda x: x.day.isin(*DAYS) & (
-        F.call_function("array_position", names, x.day) == x.day_index + 1))
+    return F.transform(_kept_days(doc), lambda x: F.struct(
+        x.day.alias("day"), x.day_index.alias("day_index"), x.am.alias("am"), x.pm.alias("pm")))
 
 
-def candidates(messages: DataFrame) -> DataFrame:
-    """Crowding messages usable as profiles: timestampType 0, a JSON object with a
-    ``daysOfWeek`` array. Columns: message key and ``timestamp``."""
+def latest_candidate_keys(messages: DataFrame) -> DataFrame:
+    """Per topic, the latest message usable as a profile: timestampType 0 and a JSON
+    object with a ``daysOfWeek`` array."""
     m = messages.where(F.col("timestampType") == 0)
     d = parse_profiles(m, ["daysOfWeek.dayOfWeek"])
-    return d.where(F.col("doc.daysOfWeek").isNotNull()).select(*MESSAGE_KEY, "timestamp")
+    return latest_keys(d, when=F.col("doc.daysOfWeek").isNotNull())
 
 
 def latest_documents(messages: DataFrame) -> DataFrame:
     """The latest profile message of each topic, parsed. Columns: message key,
     ``timestamp``, ``doc``."""
-    keys = latest_keys(candidates(messages))
+    keys = latest_candidate_keys(messages)
     latest = pick_messages(messages, keys)
     return parse_profiles(latest).select(*MESSAGE_KEY, "timestamp", "doc")
 
@@ -152,6 +159,8 @@ def message_profiles(messages: DataFrame) -> DataFrame:
     """Every usable profile message with its cleaned profile array ``profile``."""
     m = messages.where(F.col("timestampType") == 0)
     d = parse_profiles(m)
-    d = d.where(F.col("doc.daysOfWeek").isNotNull())
-    narrow = d.select(*MESSAGE_KEY, "timestamp", profile(F.col("doc")).alias("profile"))
-    return distinct_messages(narrow)
+    narrow = d.select(*MESSAGE_KEY, "timestamp", profile(F.col("doc")).alias("profile"),
+                      F.col("doc.daysOfWeek").isNotNull().alias("_usable"))
+    # Filtering after the dedup keeps the parse in the parallel stage: a filter on
+    # the parsed document would be moved below the scan's redistribution.
+    return distinct_messages(narrow).where(F.col("_usable")).drop("_usable")

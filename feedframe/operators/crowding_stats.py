@@ -16,6 +16,7 @@ from feedframe.operators.joins import small_side
 from feedframe.operators.messages import pick_messages
 from feedframe.operators.sequence import hour_bucket, with_previous
 from feedframe.schemas import MESSAGE_KEY
+from feedframe.session import materialize
 
 LABEL = r"^(\d\d:\d\d)-(\d\d:\d\d)$"
 
@@ -145,7 +146,8 @@ def changes(mp: DataFrame, profiles_of, first_changes: bool = True) -> DataFrame
     the given message keys. With ``first_changes`` the first message of each topic
     counts as a change (all its bands changed).
     """
-    d = mp.select(*MESSAGE_KEY, "timestamp", profile_digest(F.col("profile")).alias("digest"))
+    d = materialize(mp.select(*MESSAGE_KEY, "timestamp",
+                              profile_digest(F.col("profile")).alias("digest")))
     order = ["timestamp", "partition", "offset"]
     p = with_previous(d, ["topic"], order, ["partition", "offset", "digest"],
                       hour_bucket("timestamp"))

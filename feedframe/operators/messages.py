@@ -59,18 +59,25 @@ def topic_preview(log: DataFrame, n: int = 20, chars: int = 20) -> DataFrame:
                     "timestampType", "preview", "value_bytes"))
 
 
-def latest_keys(candidates: DataFrame, group: list[str] | None = None) -> DataFrame:
+def latest_keys(candidates: DataFrame, group: list[str] | None = None,
+                when: Column | None = None) -> DataFrame:
     """The latest message per group (default per topic) among ``candidates``.
 
     Latest is the greatest timestamp, ties by greatest partition, then offset. The
     result has one row per group with its ``partition``, ``offset`` and ``timestamp``.
     Copies of a message are equal, so no dedup is needed. The aggregate combines
     map-side, so a hot topic costs one row per task.
+
+    ``when`` restricts the candidates with a condition evaluated inside the aggregate.
+    Unlike a filter, Catalyst cannot move it below a redistribution of the scan, so
+    an expensive test (a parse) runs in the parallel stage, once.
     """
     group = group or ["topic"]
     order = F.struct("timestamp", "partition", "offset")
+    if when is not None:
+        order = F.when(when, order)
     best = F.max_by(F.struct("partition", "offset", "timestamp"), order).alias("_m")
-    return (candidates.groupBy(*group).agg(best)
+    return (candidates.groupBy(*group).agg(best).where(F.col("_m").isNotNull())
             .select(*group, "_m.partition", "_m.offset", "_m.timestamp"))
 
 
@@ -83,8 +90,3 @@ def pick_messages(log: DataFrame, keys: DataFrame) -> DataFrame:
     """
     k = small_side(keys.select(*MESSAGE_KEY).distinct())
     return distinct_messages(log.join(k, MESSAGE_KEY, "left_semi"))
-
-
-def event_hour(ts: str | Column = "timestamp") -> Column:
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_trunc("hour", c)

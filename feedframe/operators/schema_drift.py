@@ -54,8 +54,10 @@ def paths_of(doc: object) -> set[tuple[str, str]]:
 def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = {"kind": [], "topic": [], "partition": [], "offset": [], "path": [], "json_type": []}
-        for kind, topic, part, off, text in zip(pdf["kind"], pdf["topic"], pdf["partition"],
-                                                pdf["offset"], pdf["text"]):
+        for kind, topic, part, off, ok, text in zip(pdf["kind"], pdf["topic"], pdf["partition"],
+                                                    pdf["offset"], pdf["ok"], pdf["text"]):
+            if not ok:
+                continue
             for path, jt in paths_of(json.loads(text)):
                 out["kind"].append(kind)
                 out["topic"].append(topic)
@@ -69,7 +71,10 @@ def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def schema_drift(log: DataFrame) -> DataFrame:
     text = utf8_text("value")
     kind = F.substring_index(F.col("topic"), "-", 1)
-    docs = log.where(is_json(text)).select(kind.alias("kind"), *MESSAGE_KEY, text.alias("text"))
+    # Validity travels as a column and the Python side skips invalid payloads; a
+    # filter here would be moved below the scan's redistribution.
+    docs = log.select(kind.alias("kind"), *MESSAGE_KEY, is_json(text).alias("ok"),
+                      text.alias("text"))
     paths = docs.mapInPandas(
         _walk, "kind string, topic string, partition int, offset bigint, path string, "
                "json_type string")

@@ -49,8 +49,7 @@ def severity_codes(log: DataFrame, topic: str = "severity") -> DataFrame:
     m = log.where((F.col("topic") == topic) & (F.col("timestampType") == 0))
     text = utf8_text("value")
     arr = F.call_function("try_variant_get", _variant(text), F.lit("$"), F.lit("array<variant>"))
-    cands = m.where(is_json(text) & arr.isNotNull()).select(*MESSAGE_KEY, "timestamp")
-    latest = pick_messages(m, latest_keys(cands))
+    latest = pick_messages(m, latest_keys(m, when=is_json(text) & arr.isNotNull()))
     elems = latest.select(F.posexplode(
         F.call_function("try_variant_get", _variant(utf8_text("value")), F.lit("$"),
                         F.lit("array<variant>"))).alias("position", "e"))

@@ -20,6 +20,7 @@ from feedframe.operators import stops
 from feedframe.operators.messages import distinct_messages, latest_keys, pick_messages
 from feedframe.operators.sequence import hour_bucket, with_next, with_previous, with_running
 from feedframe.schemas import MESSAGE_KEY
+from feedframe.session import materialize
 
 
 def _count_if(cond: Column) -> Column:
@@ -155,8 +156,8 @@ def stop_presence(messages: DataFrame) -> DataFrame:
         F.count_distinct("topic", "partition", "offset").alias("messages"))
     seen = occ.select(F.col("stop.naptanId").alias("naptanId"), "topic").distinct()
     m = messages.where(F.col("timestampType") == 0)
-    cands = stops.parse_pages(m, ["naptanId"]).where(F.col("doc.stopPoints").isNotNull())
-    keys = latest_keys(cands.select(*MESSAGE_KEY, "timestamp"))
+    cands = stops.parse_pages(m, ["naptanId"])
+    keys = latest_keys(cands, when=F.col("doc.stopPoints").isNotNull())
     latest = stops.parse_pages(pick_messages(m, keys), ["naptanId"])
     in_latest = stops.explode_stops(latest.select(*MESSAGE_KEY, "doc")).select(
         F.col("stop.naptanId").alias("naptanId"), "topic").distinct()
@@ -203,9 +204,9 @@ def stop_history(messages: DataFrame) -> DataFrame:
         s.status.alias("status"), stops.sorted_ids(s.lines.getField("id")).alias("line_ids"))
         .alias("attrs"))
     bucket = hour_bucket("timestamp")
-    p = with_previous(occ, ["naptanId"], ORDER, ["attrs"], bucket)
+    p = with_previous(materialize(occ), ["naptanId"], ORDER, ["attrs"], bucket)
     new = F.col("prev").isNull() | ~F.col("attrs").eqNullSafe(F.col("prev.attrs"))
-    p = p.withColumn("new", new.cast("long"))
+    p = materialize(p.withColumn("new", new.cast("long")).drop("prev"))
     r = with_running(p, ["naptanId"], ORDER, F.col("new"), hour_bucket("timestamp"), "version")
     versions = r.groupBy("naptanId", "version").agg(
         F.min("timestamp").alias("valid_from"), F.count(F.lit(1)).alias("occurrences"),
@@ -239,7 +240,7 @@ def stop_name_variants(messages: DataFrame) -> DataFrame:
 
 def page_consistency(messages: DataFrame) -> DataFrame:
     parsed = stops.parse_pages(messages, ["naptanId", "distance"], ["total"])
-    d = parsed.where(F.col("doc.stopPoints").isNotNull()).select(*MESSAGE_KEY, "doc")
+    d = parsed.select(*MESSAGE_KEY, "doc")
     sp = F.col("doc.stopPoints")
     ids = F.filter(sp.getField("naptanId"), lambda x: x.isNotNull())
     repeated = F.size(F.filter(F.array_distinct(ids),
@@ -257,14 +258,16 @@ def page_consistency(messages: DataFrame) -> DataFrame:
         repeated.cast("int").alias("repeated_ids"), sorted_.alias("sorted"),
         F.size(F.filter(sp, lambda s: s.naptanId.isNull())).cast("int").alias("missing_ids"))
     out = out.withColumn("total_ok", F.coalesce(F.col("total") == F.col("stops"), F.lit(False)))
-    return distinct_messages(out).select(*MESSAGE_KEY, "stops", "total", "total_ok",
-                                         "repeated_ids", "sorted", "missing_ids")
+    # Pages without a stop array are dropped after the dedup, so the parse stays in
+    # the parallel stage.
+    return distinct_messages(out).where(F.col("stops") >= 0).select(
+        *MESSAGE_KEY, "stops", "total", "total_ok", "repeated_ids", "sorted", "missing_ids")
 
 
 def distance_check(messages: DataFrame, feeds: DataFrame, tolerance_m: float = 25.0) -> DataFrame:
     m = messages.where(F.col("timestampType") == 0)
-    cands = stops.parse_pages(m, ["naptanId"]).where(F.col("doc.stopPoints").isNotNull())
-    keys = latest_keys(cands.select(*MESSAGE_KEY, "timestamp"))
+    cands = stops.parse_pages(m, ["naptanId"])
+    keys = latest_keys(cands, when=F.col("doc.stopPoints").isNotNull())
     latest = stops.parse_pages(pick_messages(m, keys), ["naptanId", "distance", "lat", "lon"])
     sp = F.filter("doc.stopPoints", lambda s: s.isNotNull() & s.naptanId.isNotNull()
                   & s.lat.isNotNull() & s.lon.isNotNull())

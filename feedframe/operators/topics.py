@@ -17,6 +17,7 @@ from feedframe.operators.joins import small_side
 from feedframe.operators.messages import distinct_messages, latest_keys, pick_messages
 from feedframe.operators.sequence import block_bucket, hour_bucket, with_previous, with_running
 from feedframe.schemas import ENVELOPE_COLUMNS, MESSAGE_KEY
+from feedframe.session import materialize
 
 OFFSET_BLOCK = 1 << 20
 
@@ -141,8 +142,8 @@ def retention_kept(log: DataFrame, retention_days: int = 3) -> DataFrame:
 def latest_snapshot(log: DataFrame) -> DataFrame:
     """Each topic's most recent valid JSON payload, as text, with an error-body flag."""
     text = utf8_text("value")
-    cands = log.where((F.col("timestampType") == 0) & is_json(text))
-    keys = latest_keys(cands.select(*MESSAGE_KEY, "timestamp"))
+    cands = log.where(F.col("timestampType") == 0)
+    keys = latest_keys(cands, when=is_json(text))
     picked = pick_messages(log, keys)
     payload = utf8_text("value")
     return picked.select(
@@ -174,11 +175,11 @@ def changed_snapshots(log: DataFrame) -> DataFrame:
     """
     m = log.where(F.col("timestampType") != -1).select(
         *MESSAGE_KEY, "timestamp", semantic_digest().alias("digest"))
-    m = distinct_messages(m)
+    m = materialize(distinct_messages(m))
     order = ["timestamp", "partition", "offset"]
     p = with_previous(m, ["topic"], order, ["digest"], hour_bucket("timestamp"))
     changed = F.col("prev").isNull() | ~F.col("digest").eqNullSafe(F.col("prev.digest"))
-    p = p.withColumn("changed", changed.cast("long"))
+    p = materialize(p.withColumn("changed", changed.cast("long")).drop("prev"))
     r = with_running(p, ["topic"], order, F.col("changed"), hour_bucket("timestamp"), "run")
     lengths = r.groupBy("topic", "run").agg(F.count(F.lit(1)).alias("run_length"))
     heads = r.where(F.col("changed") == 1).select(*MESSAGE_KEY, "timestamp", "run")

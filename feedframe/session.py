@@ -57,3 +57,14 @@ def local_session(cores: int = 8, app: str = "feedframe") -> SparkSession:
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the stored copy.
+
+    Used between the stages of multi-pass jobs: later passes read the stored narrow
+    rows instead of re-running the scan and parse, the lineage stays short, and a
+    lost executor costs only the current pass.
+    """
+    ensure_rdd_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
