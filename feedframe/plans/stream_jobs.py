@@ -4,8 +4,8 @@ Each job takes ``(spark, tables_dir)``, starts its query with an ``availableNow`
 trigger (process everything there is, then stop), and returns the stored result.
 Output and checkpoint folders can be given; by default a fresh pair under the
 session's shared folder is used. Starting the same job again with the same folders
-resumes from the checkpoint and adds nothing twice. For a continuously running
-service pass ``processing_time`` (for example ``"1 minute"``) instead.
+resumes from the checkpoint and adds nothing twice. A continuously running service
+starts the same DataFrames with ``runner.start_append(..., processing_time=...)``.
 """
 
 from __future__ import annotations
@@ -28,28 +28,39 @@ def _dirs(spark: SparkSession, name: str, output: str | None, checkpoint: str |
 
 def feed_ingest_stream(spark: SparkSession, tables_dir: str, output: str | None = None,
                        checkpoint: str | None = None,
-                       files_per_trigger: int | None = None) -> DataFrame:
-    """Continuous ingest: each new fetch lands once, in its topic or in quarantine."""
+                       files_per_trigger: int | None = None,
+                       dedup_horizon: str | None = "7 days") -> DataFrame:
+    """Continuous ingest: each new fetch lands once, in its topic or in quarantine.
+
+    Repeated fetch ids are dropped across micro-batches. With ``dedup_horizon`` the
+    dedup state keeps fetch ids for that long behind the newest fetch time (rows later
+    than that are treated as too late); ``None`` keeps every fetch id forever.
+    """
     out, ck = _dirs(spark, "feed_ingest_stream", output, checkpoint)
     fetches = stream_table(spark, tables_dir, "fetch_log", files_per_trigger)
-    rows = ingest.landed_rows(fetches).dropDuplicates(["fetch_id"])
+    if dedup_horizon:
+        fetches = fetches.withWatermark("fetched_at", dedup_horizon)
+        rows = ingest.landed_rows(fetches).dropDuplicatesWithinWatermark(["fetch_id"])
+    else:
+        rows = ingest.landed_rows(fetches).dropDuplicates(["fetch_id"])
     run_to_end(start_append(rows.select(*ingest.LANDED_COLUMNS), out, ck, ["topic"]))
     return ingest.ingest_result(spark.read.parquet(out))
 
 
 def stop_listing_stream(spark: SparkSession, tables_dir: str, output: str | None = None,
                         checkpoint: str | None = None,
-                       files_per_trigger: int | None = None) -> DataFrame:
+                        files_per_trigger: int | None = None) -> DataFrame:
     """The stop listing, appended as stop-page messages arrive."""
     out, ck = _dirs(spark, "stop_listing_stream", output, checkpoint)
-    log = stream_table(spark, tables_dir, "topic_log", files_per_trigger).where(F.col("topic").startswith("stops-"))
+    log = stream_table(spark, tables_dir, "topic_log", files_per_trigger).where(
+        F.col("topic").startswith("stops-"))
     run_to_end(start_append(stops.stop_listing(log), out, ck))
     return spark.read.parquet(out)
 
 
 def crowding_day_curves_stream(spark: SparkSession, tables_dir: str, output: str | None = None,
                                checkpoint: str | None = None,
-                       files_per_trigger: int | None = None) -> DataFrame:
+                               files_per_trigger: int | None = None) -> DataFrame:
     """Per-day crowding curves, appended as crowding messages arrive."""
     out, ck = _dirs(spark, "crowding_day_curves_stream", output, checkpoint)
     log = stream_table(spark, tables_dir, "topic_log", files_per_trigger).where(
@@ -75,7 +86,8 @@ def topic_volume_stream(spark: SparkSession, tables_dir: str, output: str | None
     """Messages and bytes per topic in event-time windows; messages later than the
     watermark are dropped, and each window is written once it is final."""
     out, ck = _dirs(spark, "topic_volume_stream", output, checkpoint)
-    log = stream_table(spark, tables_dir, "topic_log", files_per_trigger).where(F.col("timestampType") == 0)
+    log = stream_table(spark, tables_dir, "topic_log", files_per_trigger).where(
+        F.col("timestampType") == 0)
     counted = incremental.windowed_volume(log, window, lateness)
     run_to_end(start_append(counted, out, ck))
     return spark.read.parquet(out)
@@ -86,13 +98,14 @@ def stop_latest_stream(spark: SparkSession, tables_dir: str, output: str | None
                        files_per_trigger: int | None = None) -> DataFrame:
     """The latest state of every stop, upserted as stop pages stream in."""
     out, ck = _dirs(spark, "stop_latest_stream", output, checkpoint)
-    log = stream_table(spark, tables_dir, "topic_log", files_per_trigger).where(F.col("topic").startswith("stops-"))
+    log = stream_table(spark, tables_dir, "topic_log", files_per_trigger).where(
+        F.col("topic").startswith("stops-"))
     return incremental.latest_stops(spark, log, out, ck)
 
 
 def crowding_change_alerts_stream(spark: SparkSession, tables_dir: str, output: str | None = None,
                                   checkpoint: str | None = None,
-                       files_per_trigger: int | None = None) -> DataFrame:
+                               files_per_trigger: int | None = None) -> DataFrame:
     """Alerts for every change of a station's streamed crowding profile."""
     out, ck = _dirs(spark, "crowding_change_alerts_stream", output, checkpoint)
     log = stream_table(spark, tables_dir, "topic_log", files_per_trigger).where(
