@@ -315,3 +315,19 @@ def distinct_stops_daily(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
         .select(F.lit(None).cast("date").alias("day"), "approx_stops", "messages")
     return per_day.unionByName(overall)
 
+
+
+def stop_line_changes(messages: DataFrame) -> DataFrame:
+    """When the lines serving a stop change: one row per occurrence whose sorted
+    distinct line ids differ from the stop's previous occurrence, with the ids added
+    and removed. Occurrences are ordered per stop as in the stop history, in hour
+    buckets, so a stop repeated in a hot topic is spread over tasks."""
+    occ = _ordered_occurrences(messages, ["lines.id"])
+    occ = materialize(occ.select("naptanId", *ORDER,
+                                 stops.sorted_ids(F.col("stop.lines.id")).alias("line_ids")))
+    p = with_previous(occ, ["naptanId"], ORDER, ["line_ids"], hour_bucket("timestamp"))
+    p = p.where(F.col("prev").isNotNull() & (F.col("line_ids") != F.col("prev.line_ids")))
+    return p.select(
+        "naptanId", "timestamp", "topic", "partition", "offset",
+        F.array_except("line_ids", "prev.line_ids").alias("added"),
+        F.array_except("prev.line_ids", "line_ids").alias("removed"))

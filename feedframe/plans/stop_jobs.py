@@ -127,3 +127,8 @@ def stop_topic_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_stops_daily_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct stops per day and overall."""
     return stop_stats.distinct_stops_daily(tables.stop_messages(spark, tables_dir))
+
+
+def stop_line_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences where the set of lines serving a stop changed, with lines added and removed."""
+    return stop_stats.stop_line_changes(tables.stop_messages(spark, tables_dir))

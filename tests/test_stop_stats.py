@@ -146,3 +146,23 @@ def test_history_versions(spark, tables_dir):
                  tuple(r["line_ids"]))
         got[(r["naptanId"], r["version"])] = (r["valid_from"], r["valid_to"], r["occurrences"], attrs)
     assert got == want
+
+
+def test_line_changes(spark, tables_dir):
+    occ = defaultdict(list)
+    for o in brute.stop_rows(brute.load(tables_dir, "topic_log"), ts0_only=True):
+        if o["naptanId"] is None:
+            continue
+        ids = sorted({x for x in (o["line_ids"] or []) if x is not None})
+        occ[o["naptanId"]].append(((o["timestamp"], o["topic"], o["partition"], o["offset"],
+                                    o["position"]), ids))
+    want = {}
+    for nid, xs in occ.items():
+        xs.sort()
+        for (k0, a), (k1, b) in zip(xs, xs[1:]):
+            if a != b:
+                want[(nid, naive(k1[0]), k1[1], k1[2], k1[3])] = (
+                    [x for x in b if x not in a], [x for x in a if x not in b])
+    got = {(r["naptanId"], r["timestamp"], r["topic"], r["partition"], r["offset"]):
+           (r["added"], r["removed"]) for r in stop_jobs.stop_line_changes(spark, tables_dir).collect()}
+    assert got == want
