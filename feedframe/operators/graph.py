@@ -36,14 +36,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         nb = (e.join(labels.withColumnRenamed("id", "dst"), "dst")
               .groupBy("src").agg(F.min("label").alias("m")))
         step = (labels.join(nb.withColumnRenamed("src", "id"), "id", "left")
-                .select("id", F.least("label", F.coalesce("m", "label")).alias("label")))
+                .select("id", F.col("label").alias("old"),
+                        F.least("label", F.coalesce("m", "label")).alias("label")))
         hop = step.select(F.col("id").alias("_l"), F.col("label").alias("_ll"))
         jumped = (step.join(hop, step["label"] == hop["_l"], "left")
-                  .select("id", F.least("label", F.coalesce("_ll", "label")).alias("label")))
+                  .select("id", "old", F.least("label", F.coalesce("_ll", "label")).alias("label")))
         jumped = jumped.checkpoint(eager=True)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.drop("old")
         if changed == 0:
             break
     else:
