@@ -195,7 +195,7 @@ def outcome_column(require_ok: bool = False) -> Column:
     return outcome.otherwise("accepted")
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) for the
+# Expected results as DuckDB SQL (tables registered as views under their names) for the
 # fetch reports; the tests compare the Spark jobs with it.
 
 FETCH_OUTCOMES_SQL = """

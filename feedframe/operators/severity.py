@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from feedframe.functions.payload import is_json, utf8_text
 from feedframe.operators.messages import latest_keys, pick_messages
-from feedframe.schemas import MESSAGE_KEY
 
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 

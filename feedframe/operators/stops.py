@@ -22,12 +22,6 @@ ROW_FIELDS = [
     "status", "commonName", "distance", "placeType", "lat", "lon", "modes", "lines.id",
 ]
 
-# Attributes kept for the latest state of a stop.
-LATEST_FIELDS = [
-    "naptanId", "commonName", "indicator", "stopLetter", "stopType", "stationNaptan",
-    "status", "lat", "lon", "modes", "line_ids",
-]
-
 DECIMAL = r"^\s*[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?\s*$"
 
 

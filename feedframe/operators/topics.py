@@ -226,11 +226,8 @@ def export_rows(log: DataFrame, spread_per_day: int = 16) -> DataFrame:
                     "value", utf8_text("value").alias("payload_text"))
 
 
-def keep_json(log: DataFrame) -> DataFrame:
-    return log.where(is_json(utf8_text("value")))
 
-
-# Reference SQL (DuckDB, tables registered as views under their names) for the
+# Expected results as DuckDB SQL (tables registered as views under their names) for the
 # envelope-level reports; the tests compare the Spark jobs with it.
 
 TOPIC_PARTITION_STATS_SQL = """

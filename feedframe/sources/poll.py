@@ -16,7 +16,6 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Iterator
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -93,7 +92,3 @@ def poll_stream(spark: SparkSession, feeds: DataFrame, transport: str = DEFAULT_
             .option("feeds", json.dumps(rows, default=str))
             .option("transport", transport).option("timeout", str(timeout))
             .option("tasks", str(tasks)).load())
-
-
-def utc_now() -> datetime:
-    return datetime.now(timezone.utc)

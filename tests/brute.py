@@ -12,10 +12,9 @@ import re
 import statistics
 import unicodedata
 from collections import defaultdict
-from datetime import datetime, timedelta, timezone
+from datetime import timedelta
 
 import numpy as np
-import pandas as pd
 import pyarrow.parquet as pq
 
 WS = " \t\n\r"

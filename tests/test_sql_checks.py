@@ -1,4 +1,4 @@
-"""Spark jobs against reference SQL run by DuckDB over the same tables."""
+"""Spark jobs against expected-result SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
