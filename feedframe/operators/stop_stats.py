@@ -8,7 +8,7 @@ shuffles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -288,17 +288,19 @@ def distance_check(messages: DataFrame, feeds: DataFrame, tolerance_m: float = 2
 def stops_near_point(latest: DataFrame, lat: float, lon: float, radius_m: float) -> DataFrame:
     """Current stops within ``radius_m`` of a point, nearest first.
 
-    A bounding box on latitude prunes rows before the exact haversine test; the final
-    rank runs over the (small) answer set only.
+    A latitude band prunes rows before the exact haversine test. The rank is a
+    running count over (distance, naptanId) computed in distance rings, so even a
+    radius that takes in every stop is ranked by many tasks, not one.
     """
     dlat = radius_m / 111_000.0 + 0.01
     s = latest.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()
                      & F.col("lat").between(lat - dlat, lat + dlat))
     s = s.withColumn("distance_m", haversine_m(F.lit(lat), F.lit(lon), F.col("lat"), F.col("lon")))
-    s = s.where(F.col("distance_m") <= radius_m)
-    rank = F.row_number().over(Window.orderBy("distance_m", "naptanId"))
-    return s.select("naptanId", rank.cast("int").alias("rank"), "distance_m", "commonName",
-                    "stopType", "status", "line_ids")
+    s = s.where(F.col("distance_m") <= radius_m).withColumn("_all", F.lit(0))
+    ring = F.floor(F.col("distance_m") / max(radius_m / 10_000.0, 1.0))
+    ranked = with_running(s, ["_all"], ["distance_m", "naptanId"], F.lit(1), ring, "rank")
+    return ranked.select("naptanId", F.col("rank").cast("int"), "distance_m", "commonName",
+                         "stopType", "status", "line_ids")
 
 
 def distinct_stops_daily(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
