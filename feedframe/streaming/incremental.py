@@ -18,6 +18,8 @@ from feedframe.operators import crowding
 from feedframe.operators.crowding_stats import stored_profile_changes
 from feedframe.operators.fetches import attempts as fetch_attempts
 from feedframe.operators.fetches import health_figures
+from feedframe.operators.joins import small_side
+from feedframe.operators.messages import latest_keys
 from feedframe.operators.upserts import StopDimension, latest_with_order
 from feedframe.schemas import MESSAGE_KEY
 from feedframe.streaming.runner import run_to_end, start_batches
@@ -58,31 +60,42 @@ ALERT_STORE = T.StructType([
 ])
 
 
-def _union_distinct(key: list[str]):
-    def combine(old: DataFrame, new: DataFrame) -> DataFrame:
-        return old.unionByName(new.select(*old.columns)).dropDuplicates(key)
-    return combine
-
-
 def _replace(old: DataFrame, new: DataFrame) -> DataFrame:
     return new
 
 
 def profile_alerts(spark: SparkSession, log: DataFrame, output: str, checkpoint: str) -> DataFrame:
-    """Alert rows for profile changes, recomputed per touched topic each micro-batch so
-    a late message corrects the alerts around it."""
+    """Alert rows for profile changes, kept current as messages stream in.
+
+    Each micro-batch appends its message profiles to a history store partitioned by
+    topic. For every topic it touches, alerts are recomputed from the batch's
+    earliest message onwards, together with the one stored message just before it,
+    so a late message corrects the alerts around it while older alerts stay as they
+    are. The work per batch follows the batch, not the length of the history.
+    """
     history = PartitionedStore(spark, f"{output}/profiles", PROFILE_STORE)
     alerts = PartitionedStore(spark, f"{output}/alerts", ALERT_STORE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         mp = crowding.message_profiles(batch).withColumn("part", F.col("topic"))
-        history.merge(mp.select(*PROFILE_STORE.fieldNames()), batch_id,
-                      _union_distinct(MESSAGE_KEY))
-        touched = mp.select("part").distinct()
-        hist = history.read().join(touched, "part", "left_semi").drop("part")
-        found = stored_profile_changes(hist, first_changes=False)
-        alerts.merge(found.withColumn("part", F.col("topic")).select(*ALERT_STORE.fieldNames()),
-                     batch_id, _replace)
+        new = history.append_new(mp.select(*PROFILE_STORE.fieldNames()), MESSAGE_KEY, batch_id)
+        since = small_side(new.groupBy("topic").agg(F.min("timestamp").alias("since")))
+        hist = history.read().join(since.withColumnRenamed("topic", "part"), "part")
+        recent = hist.where(F.col("timestamp") >= F.col("since"))
+        older = hist.where(F.col("timestamp") < F.col("since"))
+        before = latest_keys(older.select(*MESSAGE_KEY, "timestamp"))
+        window = recent.unionByName(older.join(small_side(before.select(*MESSAGE_KEY)),
+                                               MESSAGE_KEY, "left_semi"))
+        found = stored_profile_changes(window.select(*MESSAGE_KEY, "timestamp", "profile"),
+                                       first_changes=False)
+        found = found.withColumn("part", F.col("topic")).select(*ALERT_STORE.fieldNames())
+
+        def combine(old: DataFrame, fresh: DataFrame) -> DataFrame:
+            kept = (old.join(since, "topic").where(F.col("timestamp") < F.col("since"))
+                    .select(*ALERT_STORE.fieldNames()))
+            return kept.unionByName(fresh)
+
+        alerts.merge(found, batch_id, combine)
 
     run_to_end(start_batches(log, handle, checkpoint))
     return alerts.read().drop("part")
@@ -116,7 +129,7 @@ def hourly_health(spark: SparkSession, fetches: DataFrame, output: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         a = fetch_attempts(batch).withColumn("hour", utc_hour("fetched_at"))
         a = a.withColumn("part", F.floor(F.unix_seconds("hour") / 3600).cast("long"))
-        store.merge(a.select(*ATTEMPT_STORE.fieldNames()), batch_id, _union_distinct(["fetch_id"]))
+        store.append_new(a.select(*ATTEMPT_STORE.fieldNames()), ["fetch_id"], batch_id)
         touched = a.select("part").distinct()
         rows = store.read().join(touched, "part", "left_semi")
         figures = rows.groupBy("feed_id", "hour", "part").agg(*health_figures(rows))

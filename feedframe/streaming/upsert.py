@@ -55,6 +55,24 @@ class PartitionedStore:
         write_table(self.spark.read.parquet(staged), self._data(), mode="overwrite",
                     partition_by=[self.part], dynamic=True)
 
+    def append_new(self, rows: DataFrame, key: list[str], batch_id: int) -> DataFrame:
+        """Append the rows whose ``key`` is not stored yet; returns the rows of the batch.
+
+        Only the key columns of the touched partitions are read to find what is new,
+        and stored partitions are never rewritten, so the cost of a batch follows the
+        batch, not the size of the store. A replayed batch finds its rows stored and
+        appends nothing.
+        """
+        staged_path = f"{self.path}/staging/{batch_id}/append"
+        write_table(rows.dropDuplicates(key), staged_path, mode="overwrite")
+        staged = self.spark.read.parquet(staged_path)
+        touched = staged.select(self.part).distinct()
+        stored = self.read().join(touched, self.part, "left_semi").select(*key)
+        fresh = staged.join(stored, key, "left_anti")
+        write_table(fresh.select(*self.schema.fieldNames()), self._data(), mode="append",
+                    partition_by=[self.part])
+        return staged
+
 
 def hash_part(key: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
