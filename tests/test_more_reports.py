@@ -153,3 +153,30 @@ def test_publish_round_trip(spark, tables_dir, tmp_path):
                             "stationNaptan", "status", "lat", "lon", "modes", "lineIds", "lastSeen"}
         assert doc["lineIds"] == s["line_ids"] and doc["commonName"] == s["commonName"]
         assert doc["lastSeen"] == s["last_seen"].strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+
+
+def test_profile_clusters_cover_every_station(spark, tables_dir):
+    lp = brute.latest_profile(_log(tables_dir))
+    topics = {t for (t, d, b), (_, level) in lp.items() if level is not None}
+    rows = crowding_jobs.crowding_profile_clusters(spark, tables_dir).collect()
+    assert sorted(r["topic"] for r in rows) == sorted(topics)
+    assert {r["shape"] for r in rows} <= {"commuter", "leisure", "flat"}
+    by_cluster = defaultdict(set)
+    for r in rows:
+        by_cluster[r["cluster"]].add(r["shape"])
+    assert all(len(s) == 1 for s in by_cluster.values())
+
+
+def test_volume_windows_count_each_message_once(spark, tables_dir):
+    from feedframe.plans import stream_jobs
+    got = stream_jobs.topic_volume_stream(spark, tables_dir).collect()
+    msgs = [r for r in brute.distinct_messages(_log(tables_dir)) if r["timestampType"] == 0]
+    counts = defaultdict(lambda: [0, 0])
+    for r in msgs:
+        ts = naive(r["timestamp"])
+        start = ts.replace(minute=ts.minute - ts.minute % 10, second=0, microsecond=0)
+        counts[(r["topic"], start)][0] += 1
+        counts[(r["topic"], start)][1] += len(r["value"] or b"")
+    assert got
+    for r in got:
+        assert [r["messages"], r["bytes"]] == counts[(r["topic"], r["window_start"])]
