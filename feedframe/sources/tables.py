@@ -19,18 +19,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: list[str]) -> DataFrame:
     """Spread a scan that yields fewer partitions than there are cores.
 
     Payload parsing is CPU-heavy and runs in the scan's tasks. A large log has far
     more file splits than cores and is left alone; a small log stored as one or two
-    row groups would otherwise be parsed by one or two tasks, so it is
-    redistributed round-robin (Catalyst still prunes columns and pushes filters
-    below the redistribution).
+    row groups would otherwise be parsed by one or two tasks, so it is hashed on its
+    message key over all cores. Hashing on the key (rather than round-robin) needs no
+    sort to be repeatable, and later dedup on that key finds the rows already
+    clustered. Catalyst still prunes columns and pushes filters below it.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *key)
     return df
 
 
@@ -39,11 +40,11 @@ def feeds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fetch_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, "fetch_log"))
+    return spread(read_table(spark, base_dir, "fetch_log"), ["fetch_id"])
 
 
 def topic_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, "topic_log"))
+    return spread(read_table(spark, base_dir, "topic_log"), ["topic", "partition", "offset"])
 
 
 def topics_with_prefix(log: DataFrame, prefix: str) -> DataFrame:
