@@ -164,3 +164,16 @@ def message_profiles(messages: DataFrame) -> DataFrame:
     # Filtering after the dedup keeps the parse in the parallel stage: a filter on
     # the parsed document would be moved below the scan's redistribution.
     return distinct_messages(narrow).where(F.col("_usable")).drop("_usable")
+
+
+def day_arrays(messages: DataFrame) -> DataFrame:
+    """Per message, the day attributes as aligned arrays: ``dayOfWeek``,
+    ``amPeakTimeBand``, ``pmPeakTimeBand`` and ``timeBands`` (an array per day)."""
+    d = parse_profiles(messages)
+    days = F.col("doc.daysOfWeek")
+    narrow = d.select(*MESSAGE_KEY,
+                      days.getField("dayOfWeek").alias("dayOfWeek"),
+                      days.getField("amPeakTimeBand").alias("amPeakTimeBand"),
+                      days.getField("pmPeakTimeBand").alias("pmPeakTimeBand"),
+                      days.getField("timeBands").alias("timeBands"))
+    return distinct_messages(narrow)

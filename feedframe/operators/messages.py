@@ -90,3 +90,19 @@ def pick_messages(log: DataFrame, keys: DataFrame) -> DataFrame:
     """
     k = small_side(keys.select(*MESSAGE_KEY).distinct())
     return distinct_messages(log.join(k, MESSAGE_KEY, "left_semi"))
+
+
+def decode_payloads(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The payload of each message as text (``json_string``), with the message key and
+    any ``keep`` columns; invalid UTF-8 sequences become U+FFFD."""
+    return log.select(*MESSAGE_KEY, *keep, lossy_text("value").alias("json_string"))
+
+
+def encode_messages(rows: DataFrame, topic: str | Column, cols: list[str],
+                    key: str | None = None) -> DataFrame:
+    """Rows as topic messages: ``(topic, key, value)`` with the named columns as one JSON
+    object per row (nulls written as JSON null), ready for a topic writer."""
+    t = F.lit(topic) if isinstance(topic, str) else topic
+    value = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).cast("binary")
+    k = F.col(key).cast("binary") if key else F.lit(None).cast("binary")
+    return rows.select(t.alias("topic"), k.alias("key"), value.alias("value"))
