@@ -54,6 +54,13 @@ class PartitionedStore:
         write_table(merged, staged, mode="overwrite")
         write_table(self.spark.read.parquet(staged), self._data(), mode="overwrite",
                     partition_by=[self.part], dynamic=True)
+        self._remove(f"{self.path}/staging/{batch_id}")
+
+    def _remove(self, folder: str) -> None:
+        """Delete a staging folder this store wrote for the current batch."""
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(folder)
+        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
     def append_new(self, rows: DataFrame, key: list[str], batch_id: int) -> DataFrame:
         """Append the rows whose ``key`` is not stored yet; returns the rows of the batch.
