@@ -304,19 +304,15 @@ def stops_near_point(latest: DataFrame, lat: float, lon: float, radius_m: float)
 
 
 def distinct_stops_daily(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct stops per UTC day and overall (HyperLogLog++), exact message counts."""
+    """Approximate distinct stops per UTC day and overall (HyperLogLog++), with exact
+    counts of contributing messages. One ``rollup`` pass gives the per-day rows and the
+    overall row (day null) together."""
     occ = stops.occurrences(messages, ["naptanId"])
     occ = occ.select(utc_date("timestamp").alias("day"), *MESSAGE_KEY,
                      F.col("stop.naptanId").alias("naptanId"))
-    per_day = occ.groupBy("day").agg(
+    return occ.rollup("day").agg(
         F.approx_count_distinct("naptanId", rsd).alias("approx_stops"),
         F.count_distinct("topic", "partition", "offset").alias("messages"))
-    overall = occ.agg(
-        F.approx_count_distinct("naptanId", rsd).alias("approx_stops"),
-        F.count_distinct("topic", "partition", "offset").alias("messages")) \
-        .select(F.lit(None).cast("date").alias("day"), "approx_stops", "messages")
-    return per_day.unionByName(overall)
-
 
 
 def stop_line_changes(messages: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def feed_ingest(spark: SparkSession, tables_dir: str, log_path: str | None = Non
 
 
 def stop_dimension_upsert(spark: SparkSession, tables_dir: str, store: str | None = None,
-                          batches: int = 4) -> DataFrame:
+                          batches: int = 3) -> DataFrame:
     """Merge the stop topics into a stop dimension batch by batch, out of order and with
     one batch replayed, and return the final table.
 
