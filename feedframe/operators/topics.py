@@ -275,3 +275,19 @@ SELECT DISTINCT ON (topic, "partition", "offset")
        topic, "partition", "offset", "timestamp", "timestampType", key, value
 FROM topic_log WHERE topic = 'stops-a000'
 """
+
+
+def payload_sizes_daily(log: DataFrame, accuracy: int = 1_000) -> DataFrame:
+    """Per topic and UTC day: messages, and approximate median, 95th percentile and
+    exact maximum payload size in bytes, to spot truncated or bloated responses.
+
+    Replayed rows count once; null payloads count as messages without a size.
+    """
+    m = distinct_messages(log.where(F.col("timestampType") == 0).select(
+        *MESSAGE_KEY, utc_date("timestamp").alias("day"), F.length("value").alias("bytes")))
+    q = F.percentile_approx("bytes", [0.5, 0.95], accuracy)
+    return (m.groupBy("topic", "day")
+            .agg(F.count(F.lit(1)).alias("messages"), q.alias("q"),
+                 F.max("bytes").alias("max_bytes"))
+            .select("topic", "day", "messages", F.col("q")[0].alias("p50_bytes"),
+                    F.col("q")[1].alias("p95_bytes"), "max_bytes"))

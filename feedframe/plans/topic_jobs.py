@@ -107,3 +107,8 @@ def payload_quality(spark: SparkSession, tables_dir: str, quarantine: str | None
     bad = classified.where(F.col("class").isin(*topics.QUARANTINE_CLASSES))
     write_table(bad, f"{base}/quarantine", mode="overwrite")
     return topics.payload_quality(classified)
+
+
+def topic_payload_sizes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and day: message count and payload size percentiles."""
+    return topics.payload_sizes_daily(tables.topic_log(spark, tables_dir))

@@ -80,3 +80,27 @@ def test_export_is_idempotent(spark, tables_dir, tmp_path):
     keys = again.select("topic", "partition", "offset")
     assert again.count() == first == keys.distinct().count()
     assert first == len(brute.distinct_messages(_log(tables_dir)))
+
+
+def test_payload_sizes_daily(spark, tables_dir):
+    import math
+    from collections import defaultdict
+    groups = defaultdict(list)
+    for r in brute.distinct_messages(_log(tables_dir)):
+        if r["timestampType"] == 0:
+            groups[(r["topic"], naive(r["timestamp"]).date())].append(
+                None if r["value"] is None else len(r["value"]))
+    got = {(r["topic"], r["day"]): r for r in topic_jobs.topic_payload_sizes_daily(spark, tables_dir).collect()}
+    assert got.keys() == groups.keys()
+    for k, sizes in groups.items():
+        r = got[k]
+        xs = [x for x in sizes if x is not None]
+        assert r["messages"] == len(sizes)
+        assert r["max_bytes"] == (max(xs) if xs else None)
+        n = len(xs)
+        for q, v in ((0.5, r["p50_bytes"]), (0.95, r["p95_bytes"])):
+            if not xs:
+                assert v is None
+                continue
+            assert sum(x < v for x in xs) <= math.ceil((q + 0.01) * n)
+            assert sum(x <= v for x in xs) >= math.floor((q - 0.01) * n)
