@@ -29,6 +29,22 @@ def document_text(value: str | Column) -> Column:
     return F.when(v.isNull(), F.lit(None)).when(_is_valid_utf8(text), text).otherwise(F.lit("{}"))
 
 
+# Options that make document parsing strict JSON: no single-quoted strings and no
+# NaN or Infinity literals (Spark's JSON reader accepts both by default).
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_document(value: str | Column, schema) -> Column:
+    """The payload parsed as a JSON document with ``schema``.
+
+    Null, empty or blank text gives null; bytes that are not UTF-8, or text that is not
+    strict JSON or not an object, give a document of nulls. Keys match
+    case-sensitively, unknown keys are ignored, and a wrongly typed value nulls only
+    its own field.
+    """
+    return F.from_json(document_text(value), schema, STRICT_JSON)
+
+
 def _is_valid_utf8(text: Column) -> Column:
     return F.call_function("is_valid_utf8", text)
 

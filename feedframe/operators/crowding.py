@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedframe.functions.payload import document_text
+from feedframe.functions.payload import parse_document
 from feedframe.operators.messages import distinct_messages, latest_keys, pick_messages
 from feedframe.schemas import CROWDING, MESSAGE_KEY, prune
 
@@ -38,7 +38,7 @@ PROFILE_TYPE = PROFILE.simpleString()
 def parse_profiles(messages: DataFrame, paths: Sequence[str] | None = None) -> DataFrame:
     """Add ``doc``: the payload parsed with the crowding schema (optionally pruned)."""
     schema = prune(CROWDING, list(paths)) if paths else CROWDING
-    return messages.withColumn("doc", F.from_json(document_text("value"), schema))
+    return messages.withColumn("doc", parse_document("value", schema))
 
 
 def document_table(messages: DataFrame) -> DataFrame:

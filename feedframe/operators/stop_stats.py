@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedframe.functions.geo import haversine_m
-from feedframe.functions.payload import document_text
+from feedframe.functions.payload import parse_document
 from feedframe.functions.time import utc_date
 from feedframe.functions.text import normal_name
 from feedframe.operators import stops
@@ -127,7 +127,7 @@ def stop_children(messages: DataFrame) -> DataFrame:
     an object (whose ``naptanId`` member is the id).
     """
     m = messages.where(F.col("timestampType") == 0)
-    parsed = m.withColumn("doc", F.from_json(document_text("value"), CHILDREN))
+    parsed = m.withColumn("doc", parse_document("value", CHILDREN))
     occ = stops.explode_stops(parsed.select(*MESSAGE_KEY, "timestamp", "doc"), ["timestamp"])
     occ = occ.where(F.col("stop.naptanId").isNotNull())
     latest = stops.latest_occurrence(occ)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedframe.functions.payload import document_text
+from feedframe.functions.payload import parse_document
 from feedframe.operators.messages import distinct_messages
 from feedframe.schemas import MESSAGE_KEY, STOP_PAGE, prune
 
@@ -35,7 +35,7 @@ def parse_pages(messages: DataFrame, stop_fields: Sequence[str] = (),
     """
     paths = [f"stopPoints.{f}" for f in stop_fields] + list(page_fields)
     schema = prune(STOP_PAGE, paths or ["stopPoints"])
-    return messages.withColumn("doc", F.from_json(document_text("value"), schema))
+    return messages.withColumn("doc", parse_document("value", schema))
 
 
 def stop_listing(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
