@@ -22,11 +22,17 @@ def utf8_text(value: str | Column) -> Column:
 
 def document_text(value: str | Column) -> Column:
     """Text to parse as a JSON document: the UTF-8 text of the bytes, null for a null
-    value, and ``{}`` for bytes that are not UTF-8, so they parse like any other
-    non-JSON payload (a document of nulls) and never as partly decoded text."""
+    value, and ``{}`` (a document of nulls) for bytes that are not UTF-8 and for text
+    whose last non-blank character does not close an object. The latter catches junk
+    after a complete document, which the JSON reader would otherwise ignore, at the
+    cost of one look at the end of the text."""
     v = _c(value)
     text = v.cast("string")
-    return F.when(v.isNull(), F.lit(None)).when(_is_valid_utf8(text), text).otherwise(F.lit("{}"))
+    tail = F.rtrim(text, F.lit(" \t\n\r"))
+    closes = tail.endswith("}") | (F.length(tail) == 0)
+    return (F.when(v.isNull(), F.lit(None))
+            .when(_is_valid_utf8(text) & closes, text)
+            .otherwise(F.lit("{}")))
 
 
 # Options that make document parsing strict JSON: no single-quoted strings and no

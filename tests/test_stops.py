@@ -101,7 +101,8 @@ def test_latest_state_tables_run(spark, tables_dir, job):
 def test_non_json_documents_give_null_arrays(spark):
     # Made-up payloads that Spark's lenient JSON reader would accept but are not JSON.
     payloads = ['{"stopPoints":[{"naptanId":"A","lat":NaN}]}', "{'stopPoints':[{'naptanId':'A'}]}",
-                '{"stopPoints":[{"naptanId":"A"}]}']
+                '{"stopPoints":[{"naptanId":"A"}]}', '{"stopPoints":[{"naptanId":"A"}]} trailing',
+                ' {"stopPoints":[]} \n']
     got = {r["offset"]: r["stop_point_naptanId"]
            for r in stops.stop_listing(_log(spark, payloads)).collect()}
-    assert got == {0: None, 1: None, 2: ["A"]}
+    assert got == {0: None, 1: None, 2: ["A"], 3: None, 4: []}
