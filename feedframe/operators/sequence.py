@@ -23,10 +23,6 @@ from pyspark.sql import functions as F
 _B = "_bucket"
 
 
-def _bucketed(df: DataFrame, bucket: Column) -> DataFrame:
-    return df.withColumn(_B, bucket)
-
-
 def with_previous(df: DataFrame, group: Sequence[str], order: Sequence[str],
                   cols: Sequence[str], bucket: Column, name: str = "prev") -> DataFrame:
     """Add struct column ``name`` holding ``cols`` of the preceding row in the group.
@@ -34,41 +30,32 @@ def with_previous(df: DataFrame, group: Sequence[str], order: Sequence[str],
     The first row of a group gets null. Equivalent to
     ``lag(struct(cols)).over(partitionBy(group).orderBy(order))``.
     """
-    group, order = list(group), list(order)
-    packed = F.struct(*[F.col(c) for c in cols])
-    w = Window.partitionBy(*group, _B).orderBy(*order)
-    wall = Window.partitionBy(*group, _B)
-    d = (_bucketed(df, bucket)
-         .withColumn("_prev", F.lag(packed).over(w))
-         .withColumn("_rn", F.row_number().over(w))
-         .withColumn("_n", F.count(F.lit(1)).over(wall)))
-    last = d.where(F.col("_rn") == F.col("_n")).select(*group, _B, packed.alias("_last"))
-    carry = last.select(
-        *group, _B,
-        F.lag("_last").over(Window.partitionBy(*group).orderBy(_B)).alias("_carry"))
-    out = d.join(carry, [*group, _B], "left")
-    prev = F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col("_prev"))
-    return out.withColumn(name, prev).drop("_prev", "_rn", "_n", "_carry", _B)
+    return _neighbour(df, list(group), list(order), cols, bucket, name, before=True)
 
 
 def with_next(df: DataFrame, group: Sequence[str], order: Sequence[str],
               cols: Sequence[str], bucket: Column, name: str = "next") -> DataFrame:
     """Add struct column ``name`` holding ``cols`` of the following row in the group."""
-    group, order = list(group), list(order)
+    return _neighbour(df, list(group), list(order), cols, bucket, name, before=False)
+
+
+def _neighbour(df: DataFrame, group: list[str], order: list[str], cols: Sequence[str],
+               bucket: Column, name: str, before: bool) -> DataFrame:
     packed = F.struct(*[F.col(c) for c in cols])
     w = Window.partitionBy(*group, _B).orderBy(*order)
     wall = Window.partitionBy(*group, _B)
-    d = (_bucketed(df, bucket)
-         .withColumn("_next", F.lead(packed).over(w))
-         .withColumn("_rn", F.row_number().over(w))
-         .withColumn("_n", F.count(F.lit(1)).over(wall)))
-    first = d.where(F.col("_rn") == 1).select(*group, _B, packed.alias("_first"))
-    carry = first.select(
-        *group, _B,
-        F.lead("_first").over(Window.partitionBy(*group).orderBy(_B)).alias("_carry"))
+    step = F.lag if before else F.lead
+    d = df.select("*", bucket.alias(_B)).select(
+        "*", step(packed).over(w).alias("_near"), F.row_number().over(w).alias("_rn"),
+        F.count(F.lit(1)).over(wall).alias("_n"))
+    # The row at the bucket's edge, carried to the neighbouring bucket.
+    edge = (F.col("_rn") == F.col("_n")) if before else (F.col("_rn") == 1)
+    carry = d.where(edge).select(
+        *group, _B, step(packed).over(Window.partitionBy(*group).orderBy(_B)).alias("_carry"))
+    at_edge = (F.col("_rn") == 1) if before else (F.col("_rn") == F.col("_n"))
     out = d.join(carry, [*group, _B], "left")
-    nxt = F.when(F.col("_rn") == F.col("_n"), F.col("_carry")).otherwise(F.col("_next"))
-    return out.withColumn(name, nxt).drop("_next", "_rn", "_n", "_carry", _B)
+    return out.select(*df.columns,
+                      F.when(at_edge, F.col("_carry")).otherwise(F.col("_near")).alias(name))
 
 
 def with_running(df: DataFrame, group: Sequence[str], order: Sequence[str],
@@ -83,18 +70,17 @@ def with_running(df: DataFrame, group: Sequence[str], order: Sequence[str],
     agg = {"sum": F.sum, "max": F.max}[how]
     w = Window.partitionBy(*group, _B).orderBy(*order)
     frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    d = (_bucketed(df, bucket)
-         .withColumn("_v", value)
-         .withColumn("_in", agg("_v").over(frame)))
-    totals = d.groupBy(*group, _B).agg(agg("_v").alias("_tot"))
+    d = df.select("*", bucket.alias(_B), value.alias("_v")).select(
+        "*", agg("_v").over(frame).alias("_in"))
     before = Window.partitionBy(*group).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*group, _B, agg("_tot").over(before).alias("_carry"))
+    carry = d.groupBy(*group, _B).agg(agg("_v").alias("_tot")).select(
+        *group, _B, agg("_tot").over(before).alias("_carry"))
     out = d.join(carry, [*group, _B], "left")
     if how == "sum":
         res = F.coalesce(F.col("_in"), F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))
     else:
         res = F.greatest(F.col("_in"), F.col("_carry"))
-    return out.withColumn(name, res).drop("_v", "_in", "_carry", _B)
+    return out.select(*df.columns, res.alias(name))
 
 
 def hour_bucket(ts: str) -> Column:

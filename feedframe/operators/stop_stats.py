@@ -180,7 +180,7 @@ def stop_status_changes(messages: DataFrame) -> DataFrame:
     occ = _ordered_occurrences(messages, ["status"])
     occ = occ.select("naptanId", *ORDER, F.col("stop.status").alias("status")) \
         .where(F.col("status").isNotNull())
-    p = with_previous(occ, ["naptanId"], ORDER, ["status"], hour_bucket("timestamp"))
+    p = with_previous(materialize(occ), ["naptanId"], ORDER, ["status"], hour_bucket("timestamp"))
     flip = F.col("prev").isNotNull() & (F.col("status") != F.col("prev.status"))
     order = F.struct(*ORDER)
     return p.groupBy("naptanId").agg(

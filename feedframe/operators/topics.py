@@ -93,8 +93,8 @@ def hourly_volume(log: DataFrame) -> DataFrame:
 def duplicate_report(log: DataFrame, resend_window_s: float = 1.0) -> DataFrame:
     """Per topic: replayed rows, re-sends under new offsets, repeated payloads."""
     rows = log.groupBy("topic").agg(F.count(F.lit(1)).alias("rows"))
-    m = distinct_messages(log.select(*MESSAGE_KEY, "timestamp", "timestampType",
-                                     value_digest().alias("digest")))
+    m = materialize(distinct_messages(log.select(*MESSAGE_KEY, "timestamp", "timestampType",
+                                                 value_digest().alias("digest"))))
     messages = m.groupBy("topic").agg(F.count(F.lit(1)).alias("messages"))
     valued = m.where(F.col("digest").isNotNull())
     repeated = (valued.groupBy("topic", "digest").agg(F.count(F.lit(1)).alias("n"))

@@ -19,20 +19,32 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def spread(df: DataFrame, key: list[str]) -> DataFrame:
-    """Spread a scan that yields fewer partitions than there are cores.
+def spread(df: DataFrame, key: list[str], split_bytes: int = 64 << 20) -> DataFrame:
+    """Spread a small scan over all cores.
 
     Payload parsing is CPU-heavy and runs in the scan's tasks. A large log has far
-    more file splits than cores and is left alone; a small log stored as one or two
-    row groups would otherwise be parsed by one or two tasks, so it is hashed on its
-    message key over all cores. Hashing on the key (rather than round-robin) needs no
-    sort to be repeatable, and later dedup on that key finds the rows already
-    clustered. Catalyst still prunes columns and pushes filters below it.
+    more file splits than cores and is left alone. A small log (fewer files than
+    cores, and less data than one ``split_bytes`` split per core) may be a single row
+    group read by one task, so it is hashed on its message key over all cores.
+    Hashing on the key (rather than round-robin) needs no sort to be repeatable, and
+    later dedup on that key finds the rows already clustered. Catalyst still prunes
+    columns and pushes filters below it. The decision uses only the file listing the
+    reader already holds, plus the sizes of those few files.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *key)
-    return df
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files = df.inputFiles()
+    if len(files) >= cores:
+        return df
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    if total >= cores * split_bytes:
+        return df
+    return df.repartition(cores, *key)
 
 
 def feeds(spark: SparkSession, base_dir: str) -> DataFrame:
