@@ -58,7 +58,8 @@ def peak_label_check(messages: DataFrame, lp: DataFrame) -> DataFrame:
     days = docs.select("topic", F.explode(profile_days(F.col("doc"))).alias("d")).select(
         "topic", "d.day", F.col("d.am").alias("am_declared"), F.col("d.pm").alias("pm_declared"))
     start = _start(F.col("timeBand"))
-    b = lp.where(start.isNotNull()).withColumn("half", F.when(start < "12:00", "am").otherwise("pm"))
+    b = lp.where(start.isNotNull()).withColumn(
+        "half", F.when(start < "12:00", "am").otherwise("pm"))
     am = b.where(F.col("half") == "am").groupBy("topic", "day").agg(
         _first_greatest("timeBand").alias("busiest_am"))
     pm = b.where(F.col("half") == "pm").groupBy("topic", "day").agg(

@@ -55,6 +55,7 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER" in str(err):
+        missing = ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER")
+        if any(m in str(err) for m in missing):
             return None
         raise

@@ -31,7 +31,8 @@ def _type(v: Column) -> Column:
 
 def _string_member(v: Column, name: str) -> Column:
     m = _member(v, name)
-    return F.when(_type(m) == "STRING", F.call_function("variant_get", m, F.lit("$"), F.lit("string")))
+    text = F.call_function("variant_get", m, F.lit("$"), F.lit("string"))
+    return F.when(_type(m) == "STRING", text)
 
 
 def _int_member(v: Column, name: str) -> Column:
@@ -54,6 +55,7 @@ def severity_codes(log: DataFrame, topic: str = "severity") -> DataFrame:
                         F.lit("array<variant>"))).alias("position", "e"))
     objs = elems.where(_type(F.col("e")).startswith("OBJECT"))
     e = F.col("e")
-    return objs.select(F.col("position").cast("int"), _string_member(e, "modeName").alias("modeName"),
+    return objs.select(F.col("position").cast("int"),
+                       _string_member(e, "modeName").alias("modeName"),
                        _int_member(e, "severityLevel").alias("severityLevel"),
                        _string_member(e, "description").alias("description"))

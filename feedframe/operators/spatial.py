@@ -67,7 +67,8 @@ def nearest_neighbours(points: DataFrame, levels: Sequence[float] = LEVELS,
     for r in levels:
         best = (pairs_within(pending, pts, r).groupBy("id")
                 .agg(F.min(F.struct("distance_m", "rid")).alias("b"))
-                .select("id", F.col("b.rid").alias("neighbour"), F.col("b.distance_m").alias("distance_m")))
+                .select("id", F.col("b.rid").alias("neighbour"),
+                        F.col("b.distance_m").alias("distance_m")))
         best = best.checkpoint(eager=True)
         found = best if found is None else found.unionByName(best)
         pending = pending.join(best.select("id"), "id", "left_anti").checkpoint(eager=True)

@@ -145,7 +145,8 @@ def stop_children(messages: DataFrame) -> DataFrame:
         F.col("stop.naptanId").alias("child_id")).where(F.col("child_id").isNotNull()).distinct()
     known = known.withColumn("child_known", F.lit(True))
     j = kids.join(known, "child_id", "left")
-    return j.select("naptanId", "child_id", F.coalesce("child_known", F.lit(False)).alias("child_known"))
+    return j.select("naptanId", "child_id",
+                    F.coalesce("child_known", F.lit(False)).alias("child_known"))
 
 
 def stop_presence(messages: DataFrame) -> DataFrame:
@@ -281,7 +282,8 @@ def distance_check(messages: DataFrame, feeds: DataFrame, tolerance_m: float = 2
     reported = stops._decimal(F.col("distance"))
     computed = haversine_m(F.col("flat"), F.col("flon"), F.col("lat"), F.col("lon"))
     j = j.select("topic", "naptanId", reported.alias("reported_m"), computed.alias("computed_m"))
-    bad = F.col("reported_m").isNull() | (F.abs(F.col("reported_m") - F.col("computed_m")) > tolerance_m)
+    off = F.abs(F.col("reported_m") - F.col("computed_m")) > tolerance_m
+    bad = F.col("reported_m").isNull() | off
     return j.withColumn("bad", bad)
 
 

@@ -99,7 +99,8 @@ def duplicate_report(log: DataFrame, resend_window_s: float = 1.0) -> DataFrame:
     valued = m.where(F.col("digest").isNotNull())
     repeated = (valued.groupBy("topic", "digest").agg(F.count(F.lit(1)).alias("n"))
                 .groupBy("topic")
-                .agg(F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("repeated_values")))
+                .agg(F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0))
+                     .alias("repeated_values")))
     ts0 = valued.where(F.col("timestampType") == 0)
     prev = with_previous(ts0, ["topic", "digest"], ["timestamp", "partition", "offset"],
                          ["timestamp"], hour_bucket("timestamp"))

@@ -97,7 +97,8 @@ def topic_log_export(spark: SparkSession, tables_dir: str, output: str | None =
         "payload_text")
 
 
-def payload_quality(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+def payload_quality(spark: SparkSession, tables_dir: str,
+                    quarantine: str | None = None) -> DataFrame:
     """Payload classes per topic; bad payloads go to a quarantine table with their class."""
     base = quarantine or run_dir(spark, "payload_quality")
     classified = topics.classify_payloads(tables.topic_log(spark, tables_dir))

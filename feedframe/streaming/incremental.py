@@ -113,7 +113,8 @@ HEALTH_STORE = T.StructType([
     T.StructField("attempts", T.LongType()), T.StructField("polls", T.LongType()),
     T.StructField("ok_polls", T.LongType()), T.StructField("transport_errors", T.LongType()),
     T.StructField("rate_limited", T.LongType()), T.StructField("server_errors", T.LongType()),
-    T.StructField("mean_elapsed_ms", T.DoubleType()), T.StructField("max_elapsed_ms", T.IntegerType()),
+    T.StructField("mean_elapsed_ms", T.DoubleType()),
+    T.StructField("max_elapsed_ms", T.IntegerType()),
     T.StructField("part", T.LongType()),
 ])
 
