@@ -106,3 +106,40 @@ def test_peak_and_summary_consistent_with_profile(spark, tables_dir):
             assert abs(summary[k]["mean_level"] - sum(vals) / len(vals)) < 1e-9
         else:
             assert k not in peaks
+
+
+def test_document_parse_matches_brute(spark, tables_dir, tmp_path):
+    want = {}
+    for r in brute.distinct_messages([x for x in brute.load(tables_dir, "topic_log")
+                                      if x["topic"].startswith("crowding-")]):
+        value = r["value"]
+        text = None if value is None else brute.utf8(value)
+        if value is None or (text is not None and text.strip(" \t\n\r") == ""):
+            want[(r["topic"], r["partition"], r["offset"])] = None
+            continue
+        d = brute.doc_of(value) or {}
+        days = brute.as_list(d.get("daysOfWeek"))
+        want[(r["topic"], r["partition"], r["offset"])] = (
+            brute.as_text(d.get("naptan")),
+            None if days is None else [
+                None if day is None else (
+                    brute.as_text(brute.get(day, "dayOfWeek")),
+                    None if brute.as_list(brute.get(day, "timeBands")) is None else [
+                        None if b is None else (brute.as_text(brute.get(b, "timeBand")),
+                                                brute.as_float32(brute.get(b, "percentageOfBaseLine")))
+                        for b in day["timeBands"]])
+                for day in days])
+    got = {}
+    for r in crowding_jobs.crowding_document_parse(spark, tables_dir,
+                                                   output=str(tmp_path / "docs")).collect():
+        doc = r["doc"]
+        key = (r["topic"], r["partition"], r["offset"])
+        if doc is None:
+            got[key] = None
+            continue
+        got[key] = (doc["naptan"], None if doc["daysOfWeek"] is None else [
+            None if day is None else (day["dayOfWeek"], None if day["timeBands"] is None else [
+                None if b is None else (b["timeBand"], b["percentageOfBaseLine"])
+                for b in day["timeBands"]])
+            for day in doc["daysOfWeek"]])
+    assert got == want
