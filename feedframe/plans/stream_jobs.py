@@ -83,8 +83,12 @@ def topic_volume_stream(spark: SparkSession, tables_dir: str, output: str | None
                         checkpoint: str | None = None, window: str = "10 minutes",
                         lateness: str = "10 minutes",
                         files_per_trigger: int | None = None) -> DataFrame:
-    """Messages and bytes per topic in event-time windows; messages later than the
-    watermark are dropped, and each window is written once it is final."""
+    """Messages and bytes per topic in event-time windows, each window written once the
+    watermark (``lateness`` behind the newest event time) has passed it.
+
+    The watermark bounds the state: windows behind it are final and evicted, and a
+    late message cannot change a window already written. Spark still counts a late
+    message that opens a window with no state left; such windows are written once."""
     out, ck = _dirs(spark, "topic_volume_stream", output, checkpoint)
     log = stream_table(spark, tables_dir, "topic_log", files_per_trigger).where(
         F.col("timestampType") == 0)

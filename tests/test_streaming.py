@@ -77,3 +77,36 @@ def test_alert_stream_equals_batch_changes(spark, data_root, tmp_path):
                                           first_changes=False)
     cols = ["topic", "partition", "offset", "changed_bands"]
     assert _rows(final, cols) == _rows(want, cols)
+
+
+def test_volume_stream_counts_on_time_windows_once(spark, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    folder = tmp_path / "tables" / "topic_log.parquet"
+    folder.mkdir(parents=True)
+    schema = pa.schema([("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64()),
+                        ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32()),
+                        ("key", pa.binary()), ("value", pa.binary())])
+    t0 = dt.datetime(2026, 3, 2, 8, 0, tzinfo=dt.timezone.utc)
+
+    def write(i, rows):
+        path = folder / f"part-{i}.parquet"
+        pq.write_table(pa.Table.from_pylist(rows, schema), str(path))
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+
+    def msg(offset, minutes):
+        return {"topic": "stops-a", "partition": 0, "offset": offset,
+                "timestamp": t0 + dt.timedelta(minutes=minutes), "timestampType": 0,
+                "key": None, "value": b"{}"}
+
+    # Second file: a replay of offset 1, an on-time message and a later one.
+    write(0, [msg(0, 0), msg(1, 5), msg(2, 45)])
+    write(1, [msg(1, 5), msg(3, 50), msg(5, 80)])
+    out = stream_jobs.topic_volume_stream(spark, str(tmp_path / "tables"),
+                                          output=str(tmp_path / "out"),
+                                          checkpoint=str(tmp_path / "ck"), files_per_trigger=1)
+    got = {r["window_start"]: r["messages"] for r in out.collect()}
+    assert got == {dt.datetime(2026, 3, 2, 8, 0): 2, dt.datetime(2026, 3, 2, 8, 40): 1,
+                   dt.datetime(2026, 3, 2, 8, 50): 1}
