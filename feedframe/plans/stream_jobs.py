@@ -80,21 +80,15 @@ def topic_dedup_stream(spark: SparkSession, tables_dir: str, output: str | None
 
 
 def topic_volume_stream(spark: SparkSession, tables_dir: str, output: str | None = None,
-                        checkpoint: str | None = None, window: str = "10 minutes",
+                        checkpoint: str | None = None, window_minutes: int = 10,
                         lateness: str = "10 minutes",
                         files_per_trigger: int | None = None) -> DataFrame:
-    """Messages and bytes per topic in event-time windows, each window written once the
-    watermark (``lateness`` behind the newest event time) has passed it.
-
-    The watermark bounds the state: windows behind it are final and evicted, and a
-    late message cannot change a window already written. Spark still counts a late
-    message that opens a window with no state left; such windows are written once."""
+    """Messages and bytes per topic in ten-minute event-time windows, dropping messages
+    that arrive more than ``lateness`` behind the newest event time already seen."""
     out, ck = _dirs(spark, "topic_volume_stream", output, checkpoint)
     log = stream_table(spark, tables_dir, "topic_log", files_per_trigger).where(
         F.col("timestampType") == 0)
-    counted = incremental.windowed_volume(log, window, lateness)
-    run_to_end(start_append(counted, out, ck))
-    return spark.read.parquet(out)
+    return incremental.windowed_volume(spark, log, out, ck, window_minutes, lateness)
 
 
 def stop_latest_stream(spark: SparkSession, tables_dir: str, output: str | None = None,

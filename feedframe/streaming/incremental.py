@@ -26,14 +26,52 @@ from feedframe.streaming.runner import run_to_end, start_batches
 from feedframe.streaming.upsert import PartitionedStore
 
 
-def windowed_volume(log: DataFrame, window: str, lateness: str) -> DataFrame:
-    """Messages and bytes per topic and event-time window, replays counted once."""
-    w = log.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(MESSAGE_KEY)
-    g = w.groupBy("topic", F.window("timestamp", window)).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.coalesce(F.sum(F.length("value")), F.lit(0)).cast("long").alias("bytes"))
-    return g.select("topic", F.col("window.start").alias("window_start"),
-                    F.col("window.end").alias("window_end"), "messages", "bytes")
+VOLUME_STORE = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()), T.StructField("messages", T.LongType()),
+    T.StructField("bytes", T.LongType()), T.StructField("part", T.LongType()),
+])
+HIGH_STORE = T.StructType([T.StructField("high", T.TimestampType()),
+                           T.StructField("part", T.LongType())])
+
+
+def windowed_volume(spark: SparkSession, log: DataFrame, output: str, checkpoint: str,
+                    window_minutes: int = 10, lateness: str = "10 minutes") -> DataFrame:
+    """Messages and bytes per topic and event-time window; messages more than
+    ``lateness`` behind the newest event time seen in earlier micro-batches are dropped.
+
+    Replays are dropped by the stream's dedup (state bounded by the same watermark).
+    Each micro-batch stores its own partial window counts under its batch id, and the
+    newest event time it saw; a replayed batch overwrites its own partials, so nothing
+    is counted twice. The result sums the partials per window.
+    """
+    partials = PartitionedStore(spark, f"{output}/partials", VOLUME_STORE)
+    high = PartitionedStore(spark, f"{output}/high", HIGH_STORE)
+    deduped = log.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+    step_us = window_minutes * 60 * 1_000_000
+    delay = F.expr(f"INTERVAL {lateness}")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        newest_before = high.read().where(F.col("part") < batch_id).agg(F.max("high")).first()[0]
+        kept = batch
+        if newest_before is not None:
+            kept = batch.where(F.col("timestamp") >= F.lit(newest_before) - delay)
+        start = F.timestamp_micros(F.floor(F.unix_micros("timestamp") / step_us) * step_us)
+        counts = kept.groupBy("topic", start.alias("window_start")).agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.coalesce(F.sum(F.length("value")), F.lit(0)).cast("long").alias("bytes"))
+        counts = counts.select(
+            "topic", "window_start",
+            (F.col("window_start") + F.expr(f"INTERVAL {window_minutes} MINUTES")).alias("window_end"),
+            "messages", "bytes", F.lit(batch_id).cast("long").alias("part"))
+        partials.merge(counts, batch_id, _replace)
+        newest = batch.agg(F.max("timestamp").alias("high")).select(
+            "high", F.lit(batch_id).cast("long").alias("part")).where(F.col("high").isNotNull())
+        high.merge(newest, batch_id, _replace)
+
+    run_to_end(start_batches(deduped, handle, checkpoint))
+    return (partials.read().groupBy("topic", "window_start", "window_end")
+            .agg(F.sum("messages").alias("messages"), F.sum("bytes").alias("bytes")))
 
 
 def latest_stops(spark: SparkSession, log: DataFrame, output: str, checkpoint: str) -> DataFrame:

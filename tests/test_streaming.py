@@ -79,7 +79,7 @@ def test_alert_stream_equals_batch_changes(spark, data_root, tmp_path):
     assert _rows(final, cols) == _rows(want, cols)
 
 
-def test_volume_stream_counts_on_time_windows_once(spark, tmp_path):
+def test_volume_stream_drops_late_messages_and_replays(spark, tmp_path):
     import datetime as dt
 
     import pyarrow as pa
@@ -101,12 +101,13 @@ def test_volume_stream_counts_on_time_windows_once(spark, tmp_path):
                 "timestamp": t0 + dt.timedelta(minutes=minutes), "timestampType": 0,
                 "key": None, "value": b"{}"}
 
-    # Second file: a replay of offset 1, an on-time message and a later one.
+    # Second file: a replay of offset 1, one message on time, one two hours late and a
+    # newer one.
     write(0, [msg(0, 0), msg(1, 5), msg(2, 45)])
-    write(1, [msg(1, 5), msg(3, 50), msg(5, 80)])
+    write(1, [msg(1, 5), msg(3, 50), msg(4, -120), msg(5, 80)])
     out = stream_jobs.topic_volume_stream(spark, str(tmp_path / "tables"),
                                           output=str(tmp_path / "out"),
                                           checkpoint=str(tmp_path / "ck"), files_per_trigger=1)
     got = {r["window_start"]: r["messages"] for r in out.collect()}
     assert got == {dt.datetime(2026, 3, 2, 8, 0): 2, dt.datetime(2026, 3, 2, 8, 40): 1,
-                   dt.datetime(2026, 3, 2, 8, 50): 1}
+                   dt.datetime(2026, 3, 2, 8, 50): 1, dt.datetime(2026, 3, 2, 9, 20): 1}
