@@ -1,14 +1,14 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Labels start as the node ids and repeatedly take the smallest label among a node's
-neighbours, then jump to the label of their label (pointer jumping), which
-roughly halves the remaining distance each round. At the fixed point every node
-carries the smallest node id of its component.
-
-Each round is a pair of joins and a min-aggregation (combined map-side); joins
-on a hub node or on the label of a giant component are split by Spark's adaptive
-skew-join handling. Each round's labels are checkpointed to the shared folder so
-the lineage stays one round deep, and a lost executor recomputes one round only.
+Each round rewires the edges with a *large star* and a *small star* step: every
+node hands its neighbours over to the smallest id it knows, first the larger
+neighbours, then the smaller ones. The number of rounds grows with the logarithm
+of a component's size, not with its length, so long chains settle in a few rounds.
+At the end every node points straight at the smallest id of its component.
+
+Minima are combined map-side, and the joins on a hub node are equi-joins that
+Spark's adaptive skew handling splits. Each round's edges are checkpointed to the
+shared folder, so a lost executor recomputes one round only.
 """
 
 from __future__ import annotations
@@ -19,33 +19,44 @@ from pyspark.sql import functions as F
 from feedframe.session import ensure_rdd_checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(id)`` and ``edges(src, dst)`` to ``(id, component)``.
 
     ``component`` is the smallest id (by the column's ordering) in the node's
     connected part; a node without edges is its own component. Edge ends must be
     nodes.
     """
-    spark = nodes.sparkSession
-    ensure_rdd_checkpoint_dir(spark)
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    e = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    e = e.checkpoint(eager=True)
-    labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nb = (e.join(labels.withColumnRenamed("id", "dst"), "dst")
-              .groupBy("src").agg(F.min("label").alias("m")))
-        step = (labels.join(nb.withColumnRenamed("src", "id"), "id", "left")
-                .select("id", F.col("label").alias("old"),
-                        F.least("label", F.coalesce("m", "label")).alias("label")))
-        hop = step.select(F.col("id").alias("_l"), F.col("label").alias("_ll"))
-        jumped = (step.join(hop, step["label"] == hop["_l"], "left")
-                  .select("id", "old", F.least("label", F.coalesce("_ll", "label")).alias("label")))
-        jumped = jumped.checkpoint(eager=True)
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.drop("old")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+    labels = component_labels(edges)
+    return (nodes.select("id").distinct().join(labels, "id", "left")
+            .select("id", F.coalesce("component", "id").alias("component")))
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``(id, component)`` of the nodes that have an edge and aren't the smallest of their part."""
+    ensure_rdd_checkpoint_dir(edges.sparkSession)
+    links = (edges.where(F.col("src") != F.col("dst"))
+             .select(F.greatest("src", "dst").alias("id"), F.least("src", "dst").alias("component"))
+             .distinct())
+    state = None
+    while True:
+        links = _small_star(_large_star(links)).checkpoint(eager=True)
+        before, state = state, links.agg(
+            F.count("*"), F.sum(F.xxhash64("id", "component").cast("decimal(20,0)"))).first()
+        if state == before:
+            return links
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Point each node's larger neighbours at the smallest of the node and its neighbours."""
+    both = links.union(links.select("component", "id")).toDF("u", "v")
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return (both.where(F.col("v") > F.col("u")).join(least, "u")
+            .select(F.col("v").alias("id"), F.col("m").alias("component")).distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Point each node and its smaller neighbours at the smallest of them."""
+    least = links.groupBy("id").agg(F.min("component").alias("m"))
+    moved = (links.join(least, "id").where(F.col("component") != F.col("m"))
+             .select(F.col("component").alias("id"), F.col("m").alias("component")))
+    return moved.union(least).toDF("id", "component").distinct()
