@@ -214,11 +214,12 @@ def labelled_pages() -> list[str]:
              "<main class='labelled-main'><section>{}</section></main>", "<div class='page'><article class='labelled-main'><div class='body'>{}</div></article></div>"]
     other = ["<div class='ad'>" + long + "</div>", f"<aside class='sidebar'><h3>Related</h3>{links}<p>{long}</p></aside>",
              f"<div class='cookie-notice'><p>{long}</p></div>", f"<section class='comments' id='comments'><h3>Comments</h3><div class='comment'><p>{long}</p></div><p>Agreed!</p></section>",
-             f"<form class='newsletter'><p>Subscribe to our letter.</p></form>", f"<div class='sponsored'><p>{long}</p></div>", f"<div id='related'><h4>More stories</h4>{links}</div>",
-             f"<div class='share'>Share this</div>", f"<div role='alert'>{long}</div>", f"<div class='comment-list'><ul><li>{long}</li><li>Thanks</li></ul></div>", f"<aside>{p}{p}</aside>", f"<form><p>{long}</p></form>"]
+             "<form class='newsletter'><p>Subscribe to our letter.</p></form>", f"<div class='sponsored'><p>{long}</p></div>", f"<div id='related'><h4>More stories</h4>{links}</div>",
+             "<div class='share'>Share this</div>", f"<div role='alert'>{long}</div>", f"<section id='comments'><h2>Comments</h2><p>{long}</p><p>{long}</p></section>",
+             f"<section class='related'><h2>More</h2><p>{long}</p></section>", f"<div class='comment-list'><ul><li>{long}</li><li>Thanks</li></ul></div>", f"<aside>{p}{p}</aside>", f"<form><p>{long}</p></form>"]
     pages = []
-    for i in range(72):
-        main, text, a, b = mains[i % 6], inside[(i + i // 6) % 6], other[i % 12], other[(5 * i + 3 + i // 12) % 12]
+    for i in range(168):
+        main, text, a, b = mains[i % 6], inside[(i + i // 6) % 6], other[i % 14], other[(5 * i + 3 + i // 14) % 14]
         nested = re.sub(r"^<(\w+)", r"<\1 data-x=''", b).replace("class='", "class='labelled-other ", 1) if "class='" in b[:40] else f"<div class='labelled-other widget'>{b}</div>"
         head = ["<nav>" + links + "</nav>", f"<header><p>Site name</p><nav>{links}</nav></header>", f"<div class='header'>Site name</div><div class='menu'>{links}</div>",
                 f"<header><h2>Site name</h2><p>{long}</p></header>"][i % 4]
