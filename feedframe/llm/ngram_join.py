@@ -37,11 +37,11 @@ from feedframe.llm.words import WHITE_SPACE, hash_words, mix, pieces, runs
 from feedframe.operators.graph import component_labels
 
 #: Sizes of one band grow by this factor.
-BAND_GROWTH = 1.3
+BAND_GROWTH = 1.4
 #: Units of agreement beyond the least number, so that empty segments can be left out.
 SPARE = 0.05
 #: Cost of comparing by chance, in signatures, and the share of text that unrelated documents have in common.
-CHANCE_COST, COMMON_SHARE = 100, 0.5
+CHANCE_COST, COMMON_SHARE = 30, 0.5
 SKETCH = [f"s{i}" for i in range(8)]
 
 
