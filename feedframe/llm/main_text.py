@@ -128,12 +128,16 @@ def own_features(tag: str, purpose: str) -> np.ndarray:
 
 
 def features(nodes: list[Node]) -> np.ndarray:
+    """Features of each node, and those that any element around it has."""
     rows = np.array([own_features(n.tag, n.purpose) for n in nodes])
+    around = np.zeros_like(rows)
+    for i, n in enumerate(nodes[1:], 1):
+        np.maximum(around[n.parent], rows[n.parent], out=around[i])
     for row, n in zip(rows, nodes):
         if n.tag == "#text":
             size = sum(map(len, n.text))
             row[-4:] = n.linked / max(1, size), size > 80, size < 20, size == 0
-    return rows
+    return np.hstack([rows, around])
 
 
 def marginals(local: np.ndarray, parents: list[int], agree: np.ndarray) -> np.ndarray:
@@ -209,20 +213,21 @@ def labelled_pages() -> list[str]:
     inside = [f"<h1>A headline</h1>{p}{p}<p>Short.</p>", f"<h2>Title</h2><p><b>Lead in bold.</b><br></p>{p}<ul><li>First point</li><li>{long}</li></ul>{p}",
               f"<p>Brief note.</p><blockquote>{p}</blockquote><h3>Part</h3>{p}<pre>x = 1</pre>", f"<h1>One</h1><p>Two words</p><p>{long} <a href='#'>link</a></p>",
               f"{p}<table><tr><td>Year</td><td>1990</td></tr></table><figure><figcaption>A picture of it</figcaption></figure>{long}", "<h1>Only a title</h1><p>Word.</p>"]
-    mains = ["<article class='labelled-main'>{}</article>", "<main><article class='post labelled-main'>{}</article></main>",
+    mains = ["<article class='labelled-main'>{}</article>", "<article class='story labelled-main'>{}</article>", "<main><article class='post labelled-main'>{}</article></main>",
              "<div id='content' class='labelled-main'>{}</div>", "<div class='entry-content labelled-main'>{}</div>",
              "<main class='labelled-main'><section>{}</section></main>", "<div class='page'><article class='labelled-main'><div class='body'>{}</div></article></div>"]
     other = ["<div class='ad'>" + long + "</div>", f"<aside class='sidebar'><h3>Related</h3>{links}<p>{long}</p></aside>",
              f"<div class='cookie-notice'><p>{long}</p></div>", f"<section class='comments' id='comments'><h3>Comments</h3><div class='comment'><p>{long}</p></div><p>Agreed!</p></section>",
              "<form class='newsletter'><p>Subscribe to our letter.</p></form>", f"<div class='sponsored'><p>{long}</p></div>", f"<div id='related'><h4>More stories</h4>{links}</div>",
              "<div class='share'>Share this</div>", f"<div role='alert'>{long}</div>", f"<section id='comments'><h2>Comments</h2><p>{long}</p><p>{long}</p></section>",
-             f"<section class='related'><h2>More</h2><p>{long}</p></section>", f"<div class='comment-list'><ul><li>{long}</li><li>Thanks</li></ul></div>", f"<aside>{p}{p}</aside>", f"<form><p>{long}</p></form>"]
+             f"<section class='related'><h2>More</h2><p>{long}</p></section>", f"<div class='comment-list'><ul><li>{long}</li><li>Thanks</li></ul></div>", f"<aside>{p}{p}</aside>", f"<form><p>{long}</p></form>", "<form><p>Sign in</p><label>Name</label></form>"]
     pages = []
-    for i in range(168):
-        main, text, a, b = mains[i % 6], inside[(i + i // 6) % 6], other[i % 14], other[(5 * i + 3 + i // 14) % 14]
-        nested = re.sub(r"^<(\w+)", r"<\1 data-x=''", b).replace("class='", "class='labelled-other ", 1) if "class='" in b[:40] else f"<div class='labelled-other widget'>{b}</div>"
+    for i in range(420):
+        main, text, a, b = mains[i % 7], inside[(i + i // 6) % 6], other[i % len(other)], other[(5 * i + 3 + i // len(other)) % len(other)]
+        nested = (b.replace("class='", "class='labelled-other ", 1) if "class='" in b.split(">")[0]
+                  else re.sub(r"^<(\w+)", r"<\1 class='labelled-other'", b))
         head = ["<nav>" + links + "</nav>", f"<header><p>Site name</p><nav>{links}</nav></header>", f"<div class='header'>Site name</div><div class='menu'>{links}</div>",
                 f"<header><h2>Site name</h2><p>{long}</p></header>"][i % 4]
         foot = ["<footer>&copy; The site &middot; " + long + "</footer>", f"<div id='footer'><p>{long}</p></div>", f"<footer>{links}<p>Imprint</p></footer>"][i // 3 % 3]
-        pages.append(f"<body>{head}{a if i % 2 else ''}{main.format(text + (nested if i % 3 == 0 else ''))}{'' if i % 2 else a}{b}{foot}</body>")
+        pages.append(f"<body>{head}{a if i % 2 else ''}{main.format(text + (nested if i % 4 else ''))}{'' if i % 2 else a}{b}{foot}</body>")
     return pages
