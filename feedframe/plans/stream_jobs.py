@@ -29,12 +29,12 @@ def _dirs(spark: SparkSession, name: str, output: str | None, checkpoint: str |
 def feed_ingest_stream(spark: SparkSession, tables_dir: str, output: str | None = None,
                        checkpoint: str | None = None,
                        files_per_trigger: int | None = None,
-                       dedup_horizon: str | None = "7 days") -> DataFrame:
+                       dedup_horizon: str | None = None) -> DataFrame:
     """Continuous ingest: each new fetch lands once, in its topic or in quarantine.
 
-    Repeated fetch ids are dropped across micro-batches. With ``dedup_horizon`` the
-    dedup state keeps fetch ids for that long behind the newest fetch time (rows later
-    than that are treated as too late); ``None`` keeps every fetch id forever.
+    Repeated fetch ids are dropped across micro-batches, however late they come, so the
+    state keeps every fetch id. With ``dedup_horizon``, such as "7 days", it keeps them
+    for that long behind the newest fetch time only, and later rows are lost.
     """
     out, ck = _dirs(spark, "feed_ingest_stream", output, checkpoint)
     fetches = stream_table(spark, tables_dir, "fetch_log", files_per_trigger)

@@ -7,7 +7,6 @@ session without that setting gets a private folder under the system temp dir.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -28,8 +27,7 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a shared folder (HDFS, S3, ...) for this cluster session")
     path = tempfile.mkdtemp(prefix="feedframe-")
-    spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd"))
+    spark.sparkContext.setCheckpointDir(path)  # later calls find this one
     return path
 
 
