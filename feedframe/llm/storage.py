@@ -15,14 +15,14 @@ BROADCAST_ROWS = 1_000_000
 FILTER_BITS = 26
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet under the session's shared folder and go on from the copy.
 
     The folder is new for each call. Later passes neither recompute ``df`` nor depend
     on the executors that made it.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

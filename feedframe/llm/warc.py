@@ -64,27 +64,29 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     cuts = (spark.read.option("lineSep", MAGIC).text(path)
             .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
                     F.monotonically_increasing_id().alias("row")))
-    cuts = cuts.withColumn("head", F.substring_index("value", END, 1))
-    narrow = stored(cuts.select("file", "block", "row", F.octet_length("value").alias("size"),
-                                (F.octet_length("head") + F.lit(len(END)) + _field(F.col("head"), "Content-Length").try_cast("long")
-                                 + len(END) + len(MAGIC)).alias("length")), "warc_cuts")
+    head = F.substring_index("value", END, 1)
+    # Stored, as another scan may split the files in other places and number the cuts anew.
+    cuts = stored(cuts.withColumns({
+        "size": F.octet_length("value"),
+        "length": (F.octet_length(head) + F.lit(len(END)) + _field(head, "Content-Length").try_cast("long") + len(END) + len(MAGIC))}),
+        "warc_cuts", compression="zstd")
     order = Window.partitionBy("file").orderBy("block", "row")
-    narrow = (narrow.withColumn("at", F.sum(F.col("size") + len(MAGIC)).over(order) - F.col("size") - len(MAGIC))
+    narrow = (cuts.select("file", "block", "row", "length", (F.sum(F.col("size") + len(MAGIC)).over(order) - F.col("size") - len(MAGIC)).alias("at"))
               .withColumn("next", F.col("at") + F.col("length")))
     # The text before the first mark is empty, so that each file's first record begins after one mark.
     narrow = stored(narrow.select("file", "block", "row", "at", "next"), "warc_candidates")
     starts = _reachable(narrow)
-    owner = F.last(F.when(F.col("start"), F.col("at")), ignorenulls=True).over(order)
-    placed = (narrow.join(starts.withColumn("start", F.lit(True)), ["file", "at"], "left")
-              .select("file", "block", "row", owner.alias("record"), F.col("start").isNotNull().alias("start")).where("record is not null"))
-    whole = placed.where("start").select("file", "block", "row", "record")
-    inner = stored(placed.where(~F.col("start")), "warc_inner_parts")
-    parts = cuts.select("file", "block", "row", "value")
-    # Only records with a mark inside have more than one part to put together.
-    more = (inner.join(parts, ["file", "block", "row"]).groupBy("file", "record")
-            .agg(F.sort_array(F.collect_list(F.struct("block", "row", "value"))).alias("more")))
-    text = F.concat("value", F.coalesce(F.concat(F.lit(MAGIC), F.array_join(F.transform("more", lambda p: p["value"]), MAGIC)), F.lit("")))
-    records = whole.join(parts, ["file", "block", "row"]).join(more, ["file", "record"], "left").select(text.alias("text"))
+    owner = F.last(F.when(F.col("start"), F.col("row")), ignorenulls=True).over(order)
+    inner = stored(narrow.join(starts.withColumn("start", F.lit(True)), ["file", "at"], "left")
+                   .select("row", owner.alias("record"), "start").where("start is null").select("row", "record"), "warc_inner_parts")
+    # Only records with a mark inside have parts to put together; all others stay in the task that reads them.
+    split = inner.where("record is not null")
+    split = stored(split.union(split.select("record", "record")).distinct(), "warc_split_records")
+    other = stored(inner.select("row").union(split.select("row")).distinct(), "warc_parts")
+    parts = (cuts.join(narrow_side(split), "row").groupBy("record")
+             .agg(F.sort_array(F.collect_list(F.struct("block", "row", "value"))).alias("parts")))
+    records = (cuts.join(narrow_side(other), "row", "left_anti").select(F.col("value").alias("text"))
+               .union(parts.select(F.array_join(F.transform("parts", lambda p: p["value"]), MAGIC))))
     head = F.substring_index("text", END, 1)
     records = records.select(head.alias("head"), F.expr(
         f"substring(text, length(substring_index(text, '\\r\\n\\r\\n', 2)) + {len(END) + 1})").alias("rest"))
