@@ -23,15 +23,13 @@ def utf8_text(value: str | Column) -> Column:
 def document_text(value: str | Column) -> Column:
     """Text to parse as a JSON document: the UTF-8 text of the bytes, null for a null
     value, and ``{}`` (a document of nulls) for bytes that are not UTF-8 and for text
-    whose last non-blank character does not close an object. The latter catches junk
-    after a complete document, which the JSON reader would otherwise ignore, at the
-    cost of one look at the end of the text."""
+    that is not exactly one JSON object. The JSON reader by itself would ignore what
+    follows a complete document, and take the first element of an array."""
     v = _c(value)
     text = v.cast("string")
-    tail = F.rtrim(text, F.lit(" \t\n\r"))
-    closes = tail.endswith("}") | (F.length(tail) == 0)
+    start = F.ltrim(text, F.lit(" \t\n\r"))
     return (F.when(v.isNull(), F.lit(None))
-            .when(_is_valid_utf8(text) & closes, text)
+            .when(_is_valid_utf8(text) & ((start == "") | (start.startswith("{") & one_value(text))), text)
             .otherwise(F.lit("{}")))
 
 
@@ -65,18 +63,28 @@ def blank(text: str | Column) -> Column:
     return _c(text).rlike(r"^\s*$")
 
 
+def one_value(text: str | Column) -> Column:
+    """True when the text is exactly one JSON value; strings in single quotes pass too.
+
+    ``[text,0]`` has two elements only if ``text`` is one value, or if it closes the array
+    itself. The latter is an error inside the object of ``[{"v":text},0]``.
+    """
+    t = _c(text)
+    listed = F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]"))) == 2
+    member = F.json_array_length(F.concat(F.lit('[{"v":'), t, F.lit("},0]"))) == 2
+    return F.coalesce(listed & member, F.lit(False))
+
+
 def is_json(text: str | Column) -> Column:
     """True when the text is exactly one JSON value, white space around it allowed.
 
-    The text is parsed as the first element of ``[text,0]``: a complete, strict parse
-    of that array has exactly two elements only when ``text`` holds one value and
-    nothing after it. ``try_parse_json`` adds strictness about quoting. Null text
-    gives false.
+    Objects may repeat a member name. ``try_parse_json`` refuses those, so that what it
+    refuses is read once more with the strict options. Null text gives false.
     """
     t = _c(text)
-    wrapped = F.concat(F.lit("["), t, F.lit(",0]"))
-    ok = (F.json_array_length(wrapped) == 2) & F.call_function("try_parse_json", t).isNotNull()
-    return F.coalesce(ok, F.lit(False))
+    listed = F.from_json(F.concat(F.lit("["), t, F.lit(",0]")), "array<string>", STRICT_JSON)
+    strict = F.call_function("try_parse_json", t).isNotNull() | (F.size(listed) == 2)
+    return F.coalesce(one_value(t) & strict, F.lit(False))
 
 
 def first_char(text: str | Column) -> Column:

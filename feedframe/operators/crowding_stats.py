@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedframe.functions.time import utc_date
+from feedframe.operators import crowding
 from feedframe.operators.crowding import (
     WEEKDAYS, latest_documents, message_profiles, profile_days)
 from feedframe.operators.joins import small_side
@@ -206,3 +208,33 @@ def level_anomalies(mp: DataFrame, lp: DataFrame, threshold: float = 0.1) -> Dat
                    & (F.abs(F.col("current") - F.col("median")) > threshold)).select(
         "topic", "day", "timeBand", "current", "median", "messages")
 
+
+
+def weekly_baseline(archive: DataFrame) -> DataFrame:
+    """Median level of each station, day and band over the weeks of a season, and of all
+    seasons (``season`` null).
+
+    ``archive(snapshot_id, station, captured_at, daysOfWeek)`` may hold several snapshots a
+    week; the latest one with days counts. Seasons start in March, June, September and
+    December.
+    """
+    bands = F.flatten(F.transform("daysOfWeek", lambda d: F.transform(
+        F.coalesce(d.timeBands, F.array().cast(archive.schema["daysOfWeek"].dataType.elementType["timeBands"].dataType)),
+        lambda b: F.struct(crowding._norm_day(d.dayOfWeek).alias("day"), b.timeBand.alias("timeBand"),
+                           b.percentageOfBaseLine.alias("level")))))
+    days = F.filter("daysOfWeek", lambda d: d.isNotNull())
+    weeks = (archive.where((F.size("daysOfWeek") > 0) & F.col("captured_at").isNotNull())
+             .withColumn("week", F.trunc(utc_date("captured_at"), "week")).withColumn("daysOfWeek", days)
+             .groupBy("station", "week")
+             .agg(F.max_by(bands, F.struct("captured_at", "snapshot_id")).alias("bands")))
+    rows = weeks.select("station", "week", F.posexplode("bands").alias("at", "band"))
+    levels = (rows.where(F.col("band.day").isin(*crowding.DAYS) & F.col("band.timeBand").isNotNull())
+              .groupBy("station", "week", "band.day", "band.timeBand")
+              .agg(F.min(F.struct("at", "band.level")).alias("first"))
+              .withColumn("level", F.col("first.level").cast("double"))
+              .where(F.col("level").isNotNull() & ~F.isnan("level")))
+    season = F.add_months(F.trunc(F.add_months("week", -2), "quarter"), 2)
+    keys = ["station", "day", "timeBand"]
+    return (levels.withColumn("season", season)
+            .groupingSets([[*keys, "season"], keys], *keys, "season")
+            .agg(F.count(F.lit(1)).alias("weeks"), F.median("level").alias("baseline")))

@@ -62,6 +62,57 @@ def feed_health_hourly(fetch_log: DataFrame) -> DataFrame:
     return a.groupBy("feed_id", "hour").agg(*health_figures(a))
 
 
+def poll_accounting(fetch_log: DataFrame, feeds: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per feed and UTC day: polls due, started, logged and delivered, and what is missing.
+
+    ``counts`` has what each polling process reports itself. A poll's day is that of its
+    scheduled instant, ``poll_id * poll_seconds`` after 1970-01-01.
+    """
+    reported = counts.dropDuplicates(["count_id"]).groupBy("feed_id", "day").agg(
+        F.sum("due").alias("due"), F.sum("started").alias("started"))
+    period = feeds.dropDuplicates(["feed_id"]).select("feed_id", "poll_seconds")
+    day = F.floor(F.col("poll_id") * F.col("poll_seconds") / 86_400).cast("int")
+    polls = (attempts(fetch_log).groupBy("feed_id", "poll_id")
+             .agg(F.max((F.col("class") == "json_ok").cast("int")).alias("ok"))
+             .join(period, "feed_id")
+             .select("feed_id", F.date_add(F.lit("1970-01-01").cast("date"), day).alias("day"), "ok")
+             .where(F.col("day").isNotNull()))
+    logged = polls.groupBy("feed_id", "day").agg(F.count(F.lit(1)).alias("logged"),
+                                                 F.sum("ok").alias("delivered"))
+    both = reported.join(logged, ["feed_id", "day"], "full").fillna(0, ["logged", "delivered"])
+    return both.select("feed_id", "day", "due", "started", "logged", "delivered",
+                       (F.col("due") - F.col("started")).alias("missed"),
+                       (F.col("started") - F.col("logged")).alias("unlogged"))
+
+
+def delivery_audit(fetch_log: DataFrame, send_log: DataFrame) -> DataFrame:
+    """One row per fetch with its sends and what became of it.
+
+    Response bodies become a flag in the scan and confirmed sends one row per fetch, so
+    that neither bodies nor lists of sends are shuffled.
+    """
+    fine = F.col("error").isNull() & F.col("status_code").isNotNull() & is_json("body")
+    fetched = fetch_log.select("fetch_id", "topic", fine.alias("fine")).dropDuplicates(["fetch_id"])
+    acked = F.col("acked_at").isNotNull()
+    to = F.when(acked, F.col("topic"))
+    sent = (send_log.select("send_id", "fetch_id", "topic", "acked_at").dropDuplicates(["send_id"])
+            .groupBy("fetch_id").agg(
+                F.count(F.lit(1)).alias("sends"), F.count("acked_at").alias("confirmed"),
+                F.min("acked_at").alias("first_ack"), F.min(to).alias("least"),
+                F.max(to).alias("greatest"), F.count(to).alias("named")))
+    both = fetched.join(sent, "fetch_id", "full").fillna(0, ["sends", "confirmed", "named"])
+    same = (F.col("least").eqNullSafe(F.col("topic")) & F.col("greatest").eqNullSafe(F.col("topic"))
+            & (F.col("topic").isNull() | (F.col("named") == F.col("confirmed"))))
+    status = (F.when(F.col("fine").isNull(), "unlogged")
+              .when(~F.col("fine") & (F.col("confirmed") > 0), "unexpected")
+              .when(~F.col("fine"), "rejected")
+              .when(F.col("confirmed") == 0, "lost")
+              .when(~same, "misrouted")
+              .when(F.col("confirmed") > 1, "repeated")
+              .otherwise("landed"))
+    return both.select("fetch_id", "topic", "sends", "confirmed", "first_ack", status.alias("status"))
+
+
 def poll_outcomes(a: DataFrame) -> DataFrame:
     """One row per (feed_id, poll_id): attempt numbers, attempt-1 class, success times."""
     ok = F.col("class") == "json_ok"

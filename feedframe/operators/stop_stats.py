@@ -253,7 +253,7 @@ def page_consistency(messages: DataFrame) -> DataFrame:
         F.sequence(F.lit(2), F.greatest(n, F.lit(2))),
         lambda i: F.element_at(dists, i - 1) <= F.element_at(dists, i)))
     total_txt = F.trim(F.col("doc.total"))
-    total = F.when(total_txt.rlike(r"^-?\d+$"), total_txt.try_cast("long"))
+    total = F.when(total_txt.rlike(r"^\d+$"), total_txt.try_cast("long"))
     out = d.select(
         *MESSAGE_KEY, F.size(sp).cast("int").alias("stops"), total.alias("total"),
         repeated.cast("int").alias("repeated_ids"), sorted_.alias("sorted"),

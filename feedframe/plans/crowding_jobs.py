@@ -90,3 +90,13 @@ def crowding_level_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def crowding_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations grouped into typical weekly crowding shapes."""
     return clusters.profile_clusters(_latest(spark, tables_dir))
+
+
+def crowding_day_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per crowding message: day names, declared peak bands and time bands as aligned arrays."""
+    return crowding.day_arrays(tables.crowding_messages(spark, tables_dir))
+
+
+def crowding_weekly_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical level per station, day and band, for each season and over all weeks."""
+    return crowding_stats.weekly_baseline(tables.read_table(spark, tables_dir, "crowding_archive"))

@@ -58,3 +58,15 @@ def poll_start_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delay between each poll's scheduled instant and its first request, per feed."""
     return fetches.poll_start_lag(tables.fetch_log(spark, tables_dir),
                                   tables.feeds(spark, tables_dir))
+
+
+def poll_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Polls that never started, were not logged, or delivered, per feed and day."""
+    return fetches.poll_accounting(tables.fetch_log(spark, tables_dir), tables.feeds(spark, tables_dir),
+                                   tables.read_table(spark, tables_dir, "poll_counts"))
+
+
+def delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fetched response traced to its confirmed sends."""
+    return fetches.delivery_audit(tables.fetch_log(spark, tables_dir),
+                                  tables.read_table(spark, tables_dir, "send_log"))

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from feedframe.functions.payload import fetch_class, is_json, payload_class, url_host
+from feedframe.functions.payload import fetch_class, is_json, parse_document, payload_class, url_host
 from feedframe.operators.sequence import with_next, with_previous, with_running
 
 
@@ -89,3 +89,13 @@ def test_url_host(spark):
     urls = ["https://API.Example.org/x?y=1", "http://h:8080/p", "https://h?q", "no-scheme"]
     df = spark.createDataFrame([(u,) for u in urls], "u string")
     assert [r[0] for r in df.select(url_host("u")).collect()] == ["api.example.org", "h", "h", None]
+
+
+def test_documents_are_exactly_one_object(spark):
+    """Texts made up for the test: a page with more behind it, in a list, or with repeated names."""
+    want = {'{"a":1}': 1, ' {"a":1}\n': 1, '{"a":1,"a":2}': 2, '{"a":1}{"b":1}': None, '{"a":1}}': None,
+            '{"a":1} junk}': None, '{"a":1},{"a":2}': None, '{"a":1}],[{}': None, '{"a":1},"v":{}': None, '[{"a":1}]': None}
+    df = spark.createDataFrame([(t,) for t in want], "t string")
+    got = df.select("t", parse_document(F.col("t").cast("binary"), "a int").alias("d"), is_json("t").alias("ok")).collect()
+    assert {r.t: r.d.a for r in got} == want
+    assert {r.t: r.ok for r in got} == {t: _python_is_json(t) for t in want}
