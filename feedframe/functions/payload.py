@@ -38,15 +38,26 @@ def document_text(value: str | Column) -> Column:
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_document(value: str | Column, schema) -> Column:
+def parse_document(value: str | Column, schema, items: str | None = None) -> Column:
     """The payload parsed as a JSON document with ``schema``.
 
     Null, empty or blank text gives null; bytes that are not UTF-8, or text that is not
     strict JSON or not an object, give a document of nulls. Keys match
     case-sensitively, unknown keys are ignored, and a wrongly typed value nulls only
-    its own field.
+    its own field. ``items`` names an array of objects in which an element that is no
+    object becomes a null slot; the JSON reader would null the whole array.
     """
-    return F.from_json(document_text(value), schema, STRICT_JSON)
+    text = document_text(value)
+    parsed = F.from_json(text, schema, STRICT_JSON)
+    if items is None:
+        return parsed
+    element = schema[items].dataType.elementType
+    listed = F.from_json(text, f"{items} array<variant>", STRICT_JSON)[items]
+    slots = F.transform(listed, lambda e: F.when(
+        F.schema_of_variant(e).startswith("OBJECT"), F.from_json(F.to_json(e), element, STRICT_JSON)))
+    # A lambda over one element keeps Spark from parsing once for each mention of the document.
+    return F.transform(F.array(parsed), lambda doc: F.when(
+        doc[items].isNull() & listed.isNotNull(), doc.withField(items, slots)).otherwise(doc))[0]
 
 
 def _is_valid_utf8(text: Column) -> Column:

@@ -38,7 +38,7 @@ PROFILE_TYPE = PROFILE.simpleString()
 def parse_profiles(messages: DataFrame, paths: Sequence[str] | None = None) -> DataFrame:
     """Add ``doc``: the payload parsed with the crowding schema (optionally pruned)."""
     schema = prune(CROWDING, list(paths)) if paths else CROWDING
-    return messages.withColumn("doc", parse_document("value", schema))
+    return messages.withColumn("doc", parse_document("value", schema, "daysOfWeek" if "daysOfWeek" in schema.names else None))
 
 
 def document_table(messages: DataFrame) -> DataFrame:

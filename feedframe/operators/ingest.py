@@ -43,6 +43,15 @@ def landed_rows(fetch_log: DataFrame, require_ok: bool = False, partitions: int
         o.alias("outcome"))
 
 
+def landed_polls(polls: DataFrame, require_ok: bool = False) -> DataFrame:
+    """Landed message rows for poll responses, which have no fetch id of their own.
+
+    A feed is polled once per poll number, so the two together identify the fetch.
+    """
+    fetch_id = F.shiftleft(F.col("poll_id").cast("long"), 31) + F.col("feed_id")
+    return landed_rows(polls.withColumn("fetch_id", fetch_id), require_ok)
+
+
 def ingest_result(landed: DataFrame) -> DataFrame:
     """The per-fetch view of a landed log: one row per fetch with its outcome and payload."""
     return landed.select(

@@ -50,7 +50,8 @@ def _cosine_block(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
     nb = np.sqrt(ma @ (b * b).T)
     shared = ma @ mb.T
     with np.errstate(divide="ignore", invalid="ignore"):
-        sim = np.where((shared > 0) & (na > 0) & (nb > 0), dot / (na * nb), np.nan)
+        # Rounded, as the last digits depend on a profile's place in the block: equal profiles must tie.
+        sim = np.where((shared > 0) & (na > 0) & (nb > 0), np.round(dot / (na * nb), 12), np.nan)
     lt, rt = list(left["topic"]), list(right["topic"])
     same = left is right
     rows = _top3(sim, shared, lt, rt, same)

@@ -35,7 +35,7 @@ def parse_pages(messages: DataFrame, stop_fields: Sequence[str] = (),
     """
     paths = [f"stopPoints.{f}" for f in stop_fields] + list(page_fields)
     schema = prune(STOP_PAGE, paths or ["stopPoints"])
-    return messages.withColumn("doc", parse_document("value", schema))
+    return messages.withColumn("doc", parse_document("value", schema, "stopPoints"))
 
 
 def stop_listing(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from feedframe.operators import crowding, ingest, stops
 from feedframe.operators.messages import distinct_messages
@@ -47,6 +48,19 @@ def feed_ingest_stream(spark: SparkSession, tables_dir: str, output: str | None
     return ingest.ingest_result(spark.read.parquet(out))
 
 
+def land_polls(polls: DataFrame, output: str, checkpoint: str,
+               processing_time: str | None = None) -> StreamingQuery:
+    """Start landing a stream of poll responses in the feeds' topics under ``output``.
+
+    ``polls`` comes from ``sources.poll.poll_stream``, which polls every feed on its
+    period, or from ``sources.http.fetch`` over a stream of requests. Rejected responses
+    go to the quarantine topic. Polling and landing are one query: a batch that fails is
+    polled again as a whole, and only one of its results is committed.
+    """
+    rows = ingest.landed_polls(polls).select(*ingest.LANDED_COLUMNS)
+    return start_append(rows, output, checkpoint, ["topic"], processing_time=processing_time)
+
+
 def stop_listing_stream(spark: SparkSession, tables_dir: str, output: str | None = None,
                         checkpoint: str | None = None,
                         files_per_trigger: int | None = None) -> DataFrame:

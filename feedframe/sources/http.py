@@ -17,7 +17,7 @@ import importlib
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime, timezone
 
 import pandas as pd
@@ -65,19 +65,25 @@ def call(transport: Transport, topic: str, url: str, timeout: float,
 
 
 def fetch(endpoints: DataFrame, transport: str = DEFAULT_TRANSPORT, timeout: float = 10.0,
-          on_error: str = "row", tasks: int | None = None) -> DataFrame:
-    """Responses for a table of ``(topic, url)`` endpoints, fetched on executors."""
+          on_error: str = "row", tasks: int | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Responses for a table or stream of ``(topic, url)`` endpoints, fetched on executors.
+
+    Columns of the endpoints named in ``keep`` come first, as they are.
+    """
+    kept = endpoints.select(*keep)
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fn = load_transport(transport)
         for pdf in batches:
             rows = [call(fn, t, u, timeout, on_error) for t, u in zip(pdf["topic"], pdf["url"])]
-            yield pd.DataFrame(rows, columns=["topic", "url", "fetched_at", "status_code",
-                                              "elapsed_ms", "body", "error"])
+            responses = pd.DataFrame(rows, columns=["topic", "url", "fetched_at", "status_code",
+                                                    "elapsed_ms", "body", "error"])
+            yield pd.concat([pdf[list(keep)].reset_index(drop=True), responses], axis=1)
 
-    eps = endpoints.select("topic", "url")
+    eps = endpoints.select("topic", "url", *keep)
     if tasks:
         eps = eps.repartition(tasks, "url")
-    return eps.mapInPandas(run, RESPONSE_SCHEMA)
+    columns = [f"{f.name} {f.dataType.simpleString()}" for f in kept.schema.fields]
+    return eps.mapInPandas(run, ", ".join([*columns, RESPONSE_SCHEMA]))
 
 
 def fetch_once(spark: SparkSession, endpoints: DataFrame, output: str,

@@ -70,6 +70,15 @@ def test_level_anomalies(spark, tables_dir):
         assert abs(got[k][1] - want[k][1]) < 1e-9 and got[k][2] == want[k][2]
 
 
+def test_equal_profiles_rank_by_topic_name(spark):
+    from feedframe.operators.similarity import profile_similarity
+    rows = [(f"t{i:03}", "MON", f"b{j}", 0.1 * (j * j % 7) + 0.013 * j) for i in range(24) for j in range(50)]
+    ranked = profile_similarity(spark.createDataFrame(rows, "topic string, day string, timeBand string, level float")).collect()
+    assert len(ranked) == 72
+    for r in ranked:
+        assert r.other_topic == [f"t{i:03}" for i in range(4) if f"t{i:03}" != r.topic][r["rank"] - 1]
+
+
 def test_profile_similarity(spark, tables_dir):
     lp = brute.latest_profile(_log(tables_dir))
     vec = defaultdict(dict)

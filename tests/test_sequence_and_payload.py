@@ -8,8 +8,10 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedframe.functions.payload import fetch_class, is_json, parse_document, payload_class, url_host
+from feedframe.operators.topics import semantic_digest
 from feedframe.operators.sequence import with_next, with_previous, with_running
 
 
@@ -99,3 +101,24 @@ def test_documents_are_exactly_one_object(spark):
     got = df.select("t", parse_document(F.col("t").cast("binary"), "a int").alias("d"), is_json("t").alias("ok")).collect()
     assert {r.t: r.d.a for r in got} == want
     assert {r.t: r.ok for r in got} == {t: _python_is_json(t) for t in want}
+
+
+def test_elements_that_are_no_objects_keep_their_slot(spark):
+    """Pages made up for the test, with texts and numbers among the stops."""
+    want = {'{"n":1,"s":["x",{"a":1},null,3,"{\\"a\\":2}",{"a":"y"}]}': (1, [None, 1, None, None, None, None], 2),
+            '{"n":1,"s":[{"a":1}]}': (1, [1], 1), '{"n":1,"s":[]}': (1, [], 0), '{"n":1,"s":"x"}': (1, None, None), '{"n":1}': (1, None, None)}
+    df = spark.createDataFrame([(t,) for t in want], "t string")
+    schema = T.StructType().add("n", "integer").add("s", T.ArrayType(T.StructType().add("a", "integer")))
+    for r in df.select("t", parse_document(F.col("t").cast("binary"), schema, "s").alias("d")).collect():
+        slots = r.d.s if r.d.s is None else [x and x.a for x in r.d.s]
+        filled = r.d.s if r.d.s is None else sum(x is not None for x in r.d.s)
+        assert (r.d.n, slots, filled) == want[r.t]
+
+
+def test_numbers_compare_by_value(spark):
+    same = [['{"a":100}', '{"a":1e2}', '{"a": 1.0E+2}'], ["[10000000]", "[1e7]"], ["-0.00000015", "-1.5e-7"], ["[0]", "[-0.0]", "[0e0]"]]
+    other = ['{"a":"1e2"}', '{"a":"100"}', "[1e300]", "[1e301]"]
+    df = spark.createDataFrame([(t,) for t in [*sum(same, []), *other]], "t string")
+    got = {r.t: r.d for r in df.select("t", semantic_digest(F.col("t").cast("binary")).alias("d")).collect()}
+    assert all(len({got[t] for t in texts}) == 1 for texts in same)
+    assert len(set(got.values())) == len(same) + len(other)
