@@ -6,6 +6,9 @@ most words place by place follow one template; the places where they differ are
 variable fields. A place's word belongs to a template if enough documents have it there,
 and shorter lines need more documents, as they recur by chance.
 
+Short lines also go with their neighbours: a run of lines whose leaves follow each other
+in an earlier document too, and whose words were all there before, counts as one passage.
+
 The first document with a template keeps its line, and all others lose theirs. A
 document that is mostly made of such lines is a copy and goes as a whole.
 
@@ -44,43 +47,96 @@ def leaves(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return text, place, leaf, hashes, bounds
 
 
+def passages(text: np.ndarray, leaf: np.ndarray, size: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First line, last line and hash of the shortest runs of two or more lines with so many ``words``.
+
+    Each line begins one run and ends one, where its text is long enough. Any longer run
+    is thus covered by runs inside it. Blank lines must be left out before.
+    """
+    upto = np.concatenate(([0], np.cumsum(size)))
+    line = np.arange(len(size))
+    first = np.concatenate((line, np.searchsorted(upto, upto[1:] - words, side="right") - 1))
+    last = np.concatenate((np.searchsorted(upto, upto[:-1] + words) - 1, line))
+    inside = (first >= 0) & (last < len(size)) & (first < last)
+    first, last = first[inside], last[inside]
+    first, last = np.unique(np.stack((first, last))[:, text[first] == text[last]], axis=1)
+    total = np.full(len(first), words, np.uint64)
+    for i in range((last - first).max(initial=-1) + 1):
+        more = first + i <= last
+        total[more] = mix(total[more] * np.uint64(31) + leaf[first[more] + i])
+    return first, last, total
+
+
 def repeated_lines(documents: DataFrame, evidence: int = 40, share: float = 0.8) -> DataFrame:
-    """``doc_id, line, n_words`` of the lines to drop, counted from 0.
+    """``doc_id, dropped, seen``: numbers of the lines to drop, and of all that earlier documents had.
 
-    A word belongs to a template if at least ``evidence / words of the line`` documents, and
-    two, have it at its place. A line goes if at least ``share`` of its words do and were
-    there in a document with a smaller doc_id. Blank lines always stay.
+    Lines are counted from 0. A line was seen if at least ``share`` of its words were at
+    their places in a document with a smaller doc_id. It goes if that holds for words which
+    at least ``evidence / words of the line`` documents, and two, have there, or if it is in
+    a run of seen lines with ``evidence`` words that an earlier document has as well. Blank
+    lines always stay. Documents that lose no line are left out.
     """
     docs = documents.select("doc_id", "text").where("doc_id is not null")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
-    def leaf_rows(batches):
+    def key_rows(batches):
         for batch, texts in pieces(batches, "text"):
             text, _, leaf, _, bounds = leaves(texts)
             filled = np.diff(bounds) > 0
-            yield pa.record_batch([batch.column("doc_id").take(pa.array(text[filled])), pa.array(leaf[filled].view(np.int64))], ["doc_id", "leaf"])
+            text, leaf = text[filled], leaf[filled]
+            first, _, run = passages(text, leaf, np.diff(bounds)[filled], evidence)
+            yield pa.record_batch([batch.column("doc_id").take(pa.array(np.concatenate((text, text[first])))),
+                                   pa.array(np.concatenate((leaf, run)).view(np.int64))], ["doc_id", "key"])
 
-    shared = (docs.mapInArrow(leaf_rows, f"doc_id {kind}, leaf long").groupBy("leaf")
-              .agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("leaf"))
+    shared = (docs.mapInArrow(key_rows, f"doc_id {kind}, key long").groupBy("key")
+              .agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("key"))
     known = hash_filter(shared)
 
-    def word_rows(batches):
+    def field_rows(batches):
+        """A row for each word of a line, and one for each run with its last line and number of lines."""
         for batch, texts in pieces(batches, "text"):
             text, place, leaf, hashes, bounds = leaves(texts)
             size = np.diff(bounds)
-            chosen = np.flatnonzero((size > 0) & maybe_in(leaf, known.value))
+            filled = np.flatnonzero(size > 0)
+            chosen = filled[maybe_in(leaf[filled], known.value)]
             line = np.repeat(chosen, size[chosen])
             at = np.arange(len(line)) - np.repeat(np.cumsum(size[chosen]) - size[chosen], size[chosen])
             field = mix(leaf[line] + mix(hashes[bounds[line] + at] + at.astype(np.uint64)))
-            yield pa.record_batch([batch.column("doc_id").take(pa.array(text[line])), pa.array(place[line].astype(np.int32)),
-                                   pa.array(size[line].astype(np.int32)), pa.array(field.view(np.int64))], ["doc_id", "line", "n_words", "field"])
-
-    words = stored(docs.mapInArrow(word_rows, f"doc_id {kind}, line int, n_words int, field long"), "line_words")
-    fields = (words.groupBy("field").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"), F.first("n_words").alias("size"))
-              .where((F.col("first") < F.col("last")) & (F.col("n") * F.col("size") >= evidence)).select("field", "first"))
-    later = words.join(narrow_side(stored(fields, "line_fields")), "field").where(F.col("first") < F.col("doc_id"))
-    return (later.groupBy("doc_id", "line").agg(F.count("*").alias("found"), F.first("n_words").alias("n_words"))
-            .where(F.col("found") >= share * F.col("n_words")).select("doc_id", "line", "n_words"))
+            first, last, run = passages(text[filled], leaf[filled], size[filled], evidence)
+            common = maybe_in(run, known.value)
+            first, last, run = first[common], last[common], run[common]
+            begin = np.concatenate((line, filled[first]))
+            yield pa.record_batch([batch.column("doc_id").take(pa.array(text[begin])), pa.array(place[begin].astype(np.int32)),
+                                   pa.array(np.concatenate((np.full(len(line), -1), place[filled[last]])).astype(np.int32)),
+                                   pa.array(np.concatenate((size[line], last - first + 1)).astype(np.int32)),
+                                   pa.array(np.concatenate((field, run)).view(np.int64))], ["doc_id", "line", "last", "size", "field"])
+
+    rows = stored(docs.mapInArrow(field_rows, f"doc_id {kind}, line int, last int, size int, field long"), "line_words")
+    fields = (rows.groupBy("field").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("b"), F.count("*").alias("n"), F.first("size").alias("size"))
+              .where("first < b").select("field", "first", (F.col("n") * F.col("size") >= evidence).alias("common")))
+    later = rows.join(narrow_side(stored(fields, "line_fields")), "field").where(F.col("first") < F.col("doc_id"))
+    found = (later.groupBy("doc_id", "line", "last").agg(F.count("*").alias("n"), F.count_if("common").alias("n_common"), F.first("size").alias("size"))
+             .where((F.col("last") >= 0) | (F.col("n") >= share * F.col("size")))
+             .select("doc_id", F.struct("line", "last", "size", (F.col("n_common") >= share * F.col("size")).alias("common")).alias("found")))
+
+    def judged(batches):
+        for batch in batches:
+            lines = [_judge(*(np.array([r[k] for r in own]) for k in ("line", "last", "size", "common"))) for own in batch.column("found").to_pylist()]
+            yield pa.record_batch([batch.column("doc_id"), *(pa.array([x[i] for x in lines], pa.list_(pa.int32())) for i in (0, 1))], ["doc_id", "dropped", "seen"])
+
+    return (found.groupBy("doc_id").agg(F.collect_list("found").alias("found"))
+            .mapInArrow(judged, f"doc_id {kind}, dropped array<int>, seen array<int>").where(F.size("dropped") > 0))
+
+
+def _judge(line: np.ndarray, last: np.ndarray, size: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lines to drop and lines seen of one document, from its seen lines (``last`` is -1) and shared runs."""
+    single = last < 0
+    order = np.argsort(line[single])
+    seen, gone = line[single][order], common[single][order]
+    begin, end = np.searchsorted(seen, line[~single]), np.searchsorted(seen, last[~single], side="right")
+    whole = end - begin == size[~single]
+    edges = np.bincount(begin[whole], minlength=len(seen) + 1) - np.bincount(end[whole], minlength=len(seen) + 1)
+    return seen[gone | (np.cumsum(edges)[:-1] > 0)], seen
 
 
 def without_repeated_lines(documents: DataFrame, least_left: float = 0.25, **options) -> DataFrame:
@@ -91,7 +147,7 @@ def without_repeated_lines(documents: DataFrame, least_left: float = 0.25, **opt
     and empty texts, are returned as they are. Rows with the same doc_id count as one
     document and lose the same lines; rows without a doc_id are left alone.
     """
-    dropped = stored(repeated_lines(documents, **options).groupBy("doc_id").agg(F.collect_set("line").alias("_dropped")), "repeated_lines")
+    dropped = stored(repeated_lines(documents, **options).select("doc_id", F.col("dropped").alias("_dropped")), "repeated_lines")
     left = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_dropped", i)), "\n")
     return (documents.join(dropped, "doc_id", "left").withColumn("_left", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(left))
             .where(F.col("_dropped").isNull() | (F.length("_left") >= least_left * F.length("text")))

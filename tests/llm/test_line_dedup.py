@@ -17,3 +17,13 @@ def test_repeated_lines(spark):
     assert 100 not in got
     assert [got[i] for i in (101, 102, 103, 104, 105, None)] == [None, "", "\n\n", "short line", "short line", docs[1][1]]
     assert without_repeated_lines(rows.limit(0)).collect() == []
+
+
+def test_passage_in_short_lines(spark):
+    verse = [f"verse {chr(97 + i)} has {chr(98 + i)}x words" for i in range(12)]
+    filler = [" ".join(f"{c}{chr(97 + k)}own" for k in range(26)) for c in "stuvw"]
+    docs = [(1, [filler[0], *verse]), (2, [*verse[:6], "", *verse[6:], filler[1]]), (3, [filler[2], *verse[:4], filler[3]]),
+            (4, [*verse, ""]), (5, [verse[7], verse[2], filler[4], verse[9], verse[5], verse[0], verse[11], verse[3], verse[8], verse[1]])]
+    rows = spark.createDataFrame([(i, "\n".join(t)) for i, t in docs], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in without_repeated_lines(rows).collect()}
+    assert got == {1: "\n".join(docs[0][1]), 2: "\n" + filler[1], 3: "\n".join(docs[2][1]), 5: "\n".join(docs[4][1])}
