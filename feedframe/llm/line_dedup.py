@@ -10,7 +10,7 @@ Short lines also go with their neighbours: a run of lines whose leaves follow ea
 in an earlier document too, and whose words were all there before, counts as one passage.
 
 The first document with a template keeps its line, and all others lose theirs. A
-document that is mostly made of such lines is a copy and goes as a whole.
+document goes as a whole only if it loses lines and has none of its own.
 
 Leaves are counted first. Only lines of leaves with several documents are taken apart,
 and their words are counted with partial sums, so that a line of a million documents is
@@ -139,16 +139,18 @@ def _judge(line: np.ndarray, last: np.ndarray, size: np.ndarray, common: np.ndar
     return seen[gone | (np.cumsum(edges)[:-1] > 0)], seen
 
 
-def without_repeated_lines(documents: DataFrame, least_left: float = 0.25, **options) -> DataFrame:
+def without_repeated_lines(documents: DataFrame, **options) -> DataFrame:
     """``documents`` without the lines of ``repeated_lines`` and without documents made of them.
 
-    All columns stay; only ``text`` changes. A document that would keep less than
-    ``least_left`` of its characters goes. Documents without repeated lines, among them null
-    and empty texts, are returned as they are. Rows with the same doc_id count as one
-    document and lose the same lines; rows without a doc_id are left alone.
+    All columns stay; only ``text`` changes. A document that loses lines goes as a whole if
+    every other line of it is blank or was seen in earlier documents. Documents without
+    repeated lines, among them null and empty texts, are returned as they are. Rows with the
+    same doc_id count as one document and lose the same lines; rows without a doc_id are
+    left alone.
     """
-    dropped = stored(repeated_lines(documents, **options).select("doc_id", F.col("dropped").alias("_dropped")), "repeated_lines")
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("_dropped", i)), "\n")
-    return (documents.join(dropped, "doc_id", "left").withColumn("_left", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(left))
-            .where(F.col("_dropped").isNull() | (F.length("_left") >= least_left * F.length("text")))
-            .withColumn("text", F.col("_left")).select(*documents.columns))
+    found = stored(repeated_lines(documents, **options).select("doc_id", F.col("dropped").alias("_dropped"), F.col("seen").alias("_seen")), "repeated_lines")
+    lines = F.split("text", "\n")
+    left = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("_dropped", i)), "\n")
+    own = F.exists(F.filter(lines, lambda x, i: ~F.array_contains("_seen", i)), lambda x: x.rlike(r"[^ \t-\r]"))
+    return (documents.join(found, "doc_id", "left").where(F.col("_dropped").isNull() | own)
+            .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(left)).select(*documents.columns))

@@ -27,3 +27,9 @@ def test_passage_in_short_lines(spark):
     rows = spark.createDataFrame([(i, "\n".join(t)) for i, t in docs], "doc_id long, text string")
     got = {r.doc_id: r.text for r in without_repeated_lines(rows).collect()}
     assert got == {1: "\n".join(docs[0][1]), 2: "\n" + filler[1], 3: "\n".join(docs[2][1]), 5: "\n".join(docs[4][1])}
+
+
+def test_own_lines_of_a_partial_copy_stay(spark):
+    passage = " ".join(f"l{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(400))
+    rows = spark.createDataFrame([(1, passage), (2, f"{passage}\nA note of its own"), (3, passage)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in without_repeated_lines(rows).collect()} == {1: passage, 2: "A note of its own"}
