@@ -68,7 +68,7 @@ def _occurrences(text: Column, characters: str) -> Column:
 
 
 def quality_verdicts(documents: DataFrame, min_words: int = 50, max_repeat_percent: int = 50,
-                     cutoff: float = 400.0, min_group: int = 200) -> DataFrame:
+                     cutoff: float = 40.0, min_group: int = 200) -> DataFrame:
     """One row per row of ``documents(doc_id, text, lang, source)`` with its counts and verdict.
 
     ``base_failed``: fewer than ``min_words`` words, or more than ``max_repeat_percent``
@@ -117,7 +117,7 @@ def _robust_fit(rows: DataFrame, min_group: int) -> DataFrame:
         near = rows.join(fit, "group").withColumn("distance", _distance())
         half = near.groupBy("group").agg(F.percentile_approx("distance", 0.5, 10_000).alias("half"))
         if step == STEPS:
-            return narrow_side(stored(fit.join(half.withColumn("scale", F.greatest(F.col("half") / CHI2_MEDIAN, F.lit(0.1))), "group")
+            return narrow_side(stored(fit.join(half.withColumn("scale", F.greatest(F.col("half") / CHI2_MEDIAN, F.lit(1.0))), "group")
                                       .drop("half"), "quality_fit"))
         closest = near.join(narrow_side(stored(half, "quality_half")), "group").where("distance <= half")
         moments = closest.groupBy("group").agg(

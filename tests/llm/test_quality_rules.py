@@ -42,3 +42,17 @@ def test_verdicts(spark):
     assert len(got) == len(docs)
     assert {r.doc_id for r in got if not r.kept} == {i for i in range(900) if i % 10 == 3} | {1000, 1001}
     assert quality_verdicts(rows.limit(0)).collect() == []
+
+
+def test_junk_among_varied_texts(spark):
+    rng = random.Random(5)
+    docs = []
+    for i in range(800):
+        words = ["".join(rng.choices("abcdefgh", k=rng.randrange(2, 9))) for _ in range(200)]
+        for k in rng.sample(range(200), rng.randrange(60)):  # texts with few or many marks
+            words[k] += rng.choice("|!")
+        at = rng.randrange(30)
+        words[100:100 + at] = words[:at]
+        docs.append((i, " ".join(w + "%%%" if i % 10 == 3 else w for w in words), "en", "s"))
+    got = quality_verdicts(spark.createDataFrame(docs, "doc_id int, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in got if not r.kept} == {i for i in range(800) if i % 10 == 3}
