@@ -75,7 +75,8 @@ def quality_verdicts(documents: DataFrame, min_words: int = 50, max_repeat_perce
     of them in three-word windows that occur twice or more. ``kept``: neither that nor
     ``distance`` (squared, scaled to chi-square) over ``cutoff``. Sources with fewer
     than ``min_group`` documents of a language are pooled within the language, and small
-    languages with each other; if even those are too few, only the base rules apply.
+    languages with each other; if even those are too few, they are compared with all
+    documents. Languages that are pooled count word lengths from their own median.
     Null languages and sources are groups like others. Null, empty and blank texts fail
     the base rules. Repeated rows are judged alike, and columns other than the four
     named are ignored.
@@ -99,26 +100,41 @@ def quality_verdicts(documents: DataFrame, min_words: int = 50, max_repeat_perce
         good = good.join(narrow_side(large), key, "left_anti") if key == "own" else good
     rows = rows.withColumn("group", F.when(F.col("own_large"), F.xxhash64("own", F.lit(1)))
                            .when(F.col("language_large"), F.xxhash64("language", F.lit(2))).otherwise(F.lit(0)))
-    fit = _robust_fit(rows.where(~F.col("base_failed")).select("group", *SPREAD), min_group)
+    usual = stored(rows.where(~F.col("base_failed")).groupBy("language").agg(F.percentile_approx("word_length", 0.5).alias("usual")), "quality_languages")
+    rows = rows.join(narrow_side(usual), "language", "left")
+    pooled = F.coalesce(F.col("word_length") - F.col("usual"), F.lit(0.0))
+    good = rows.where(~F.col("base_failed"))
+    rows = rows.withColumn("word_length", F.when(F.col("group") == 0, pooled).otherwise(F.col("word_length")))
+    members = rows.where(~F.col("base_failed")).select("group", *SPREAD)
+    if members.where("group = 0").limit(min_group).count() < min_group:
+        everything = good.withColumn("word_length", pooled).select(F.lit(0).cast("long").alias("group"), *SPREAD)
+        members = members.where("group <> 0").unionByName(everything)
+    fit = _robust_fit(stored(members, "quality_members"), min_group)
     return (rows.join(fit, "group", "left").withColumn("distance", _distance() / F.col("scale"))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)).alias("kept"), "distance"))
 
 
 def _robust_fit(rows: DataFrame, min_group: int) -> DataFrame:
-    """Per group: mean (``m_*``), Cholesky factor of the covariance (``l_*_*``), and scale of the distances."""
+    """Per group: mean (``m_*``), Cholesky factor of the covariance (``l_*_*``), and scale of the distances.
+
+    Groups under ``min_group`` rows have their medians and the least spreads.
+    """
     names = list(SPREAD)
     start = rows.groupBy("group").agg(F.count("*").alias("n"), *(F.percentile_approx(c, 0.5).alias(f"m_{c}") for c in names))
     # The first distances are taken from the medians, each statistic in units of its least spread.
-    fit = start.where(F.col("n") >= min_group).select("group", *(f"m_{c}" for c in names), *(
-        F.lit(SPREAD[a] if a == b else 0.0).alias(f"l_{a}_{b}") for i, a in enumerate(names) for b in names[:i + 1]))
+    start = stored(start.select("group", "n", *(f"m_{c}" for c in names), *(
+        F.lit(SPREAD[a] if a == b else 0.0).alias(f"l_{a}_{b}") for i, a in enumerate(names) for b in names[:i + 1])), "quality_start")
+    small = start.where(F.col("n") < min_group).drop("n").withColumn("scale", F.lit(1.0))
+    fit = start.where(F.col("n") >= min_group).drop("n")
     for step in range(STEPS + 1):
         fit = narrow_side(stored(fit, "quality_fit"))
         near = rows.join(fit, "group").withColumn("distance", _distance())
         half = near.groupBy("group").agg(F.percentile_approx("distance", 0.5, 10_000).alias("half"))
         if step == STEPS:
-            return narrow_side(stored(fit.join(half.withColumn("scale", F.greatest(F.col("half") / CHI2_MEDIAN, F.lit(1.0))), "group")
-                                      .drop("half"), "quality_fit"))
+            # The least spreads are in the covariance already, so texts that hardly vary don't narrow the distances further.
+            scaled = fit.join(half.withColumn("scale", F.greatest(F.col("half") / CHI2_MEDIAN, F.lit(1.0))), "group").drop("half")
+            return narrow_side(stored(scaled.unionByName(small), "quality_fit"))
         closest = near.join(narrow_side(stored(half, "quality_half")), "group").where("distance <= half")
         moments = closest.groupBy("group").agg(
             *(F.avg(c).alias(f"m_{c}") for c in names),

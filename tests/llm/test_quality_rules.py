@@ -56,3 +56,17 @@ def test_junk_among_varied_texts(spark):
         docs.append((i, " ".join(w + "%%%" if i % 10 == 3 else w for w in words), "en", "s"))
     got = quality_verdicts(spark.createDataFrame(docs, "doc_id int, text string, lang string, source string")).collect()
     assert {r.doc_id for r in got if not r.kept} == {i for i in range(800) if i % 10 == 3}
+
+
+def test_small_groups_are_judged(spark):
+    rng = random.Random(6)
+
+    def text(least, end=" "):
+        return end.join("".join(rng.choices("abcdefgh", k=rng.randrange(least, least + 7))) for _ in range(200))
+
+    rare = [(1000 + i, text(12, "%%% " if i == 3 else " "), "rare", "s") for i in range(9)]  # a language of long words
+    for n in (90, 400):
+        docs = [(i, text(2, "%%% " if i % 10 == 3 else " "), "en", "s") for i in range(n)] + rare
+        got = quality_verdicts(spark.createDataFrame(docs, "doc_id int, text string, lang string, source string")).collect()
+        assert {r.doc_id for r in got if not r.kept} == {i for i in range(n) if i % 10 == 3} | {1003}
+        assert all(r.distance is not None for r in got)
