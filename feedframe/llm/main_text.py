@@ -31,7 +31,7 @@ BLOCKS = frozenset("""address article aside blockquote body button caption cente
 figure footer form frameset h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol optgroup option p pre search section
 select summary table tbody td tfoot th thead tr ul""".split())
 #: Their text is never shown as text of the page.
-SKIPPED = frozenset("script style template noscript iframe svg textarea title head select button object audio video canvas math".split())
+SKIPPED = frozenset("script style template noscript iframe svg textarea title head select button object audio video canvas".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: An open element ends where one of these begins.
 ENDS = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr"},

@@ -42,3 +42,8 @@ def test_odd_pages(spark):
     got = {r.page_id: r for r in extracted_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert len(got) == 6 and got[1].text == "" and got[5].text == "a < b &am" and got[5].n_chars == 9
     assert extracted_pages(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
+def test_formula_in_a_sentence():
+    formula = "<math><mi>x</mi><mo>=</mo><mn>2</mn></math>"
+    assert main_text(f"<body><article><p>{P} So {formula} holds.</p><p>{P}</p></article></body>") == f"{P} So x=2 holds.\n{P}"
