@@ -12,13 +12,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedframe.llm.collocations import collocations
 from feedframe.llm.decontamination import contamination
+from feedframe.llm.importance import importance_ranks
 from feedframe.llm.line_dedup import without_repeated_lines
 from feedframe.llm.main_text import extracted_pages
 from feedframe.llm.ngram_join import Similarity, jaccard_classes
 from feedframe.llm.pieces_model import encoded_documents
 from feedframe.llm.quality_model import quality_scores
 from feedframe.llm.quality_rules import quality_verdicts
+from feedframe.llm.simhash import simhash_classes
 from feedframe.llm.token_store import read_tokens, write_tokens
 from feedframe.llm.toxicity import toxicity_scores
 from feedframe.llm.warc import read_archives, write_archives
@@ -81,3 +84,18 @@ def line_deduplication(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def text_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_verdicts(read_table(spark, tables_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations(read_table(spark, tables_dir, "documents"))
+
+
+def simhash_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classes of documents whose SimHash fingerprints differ in at most three bits."""
+    return simhash_classes(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn so that their words are spread as in the benchmark texts."""
+    return importance_ranks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

@@ -9,8 +9,10 @@ that makes them larger.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 PIECE_BYTES = 2 << 20
@@ -47,11 +49,20 @@ def _power_table(n: int) -> np.ndarray:
     return _powers
 
 
-def hash_words(texts: list[bytes], separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the lower-cased words of all texts in order, and where each text's begin.
+class Words(NamedTuple):
+    """The lower-cased words of some texts, in order. Text ``i`` has the words ``bounds[i]`` to ``bounds[i + 1]``.
 
-    Text ``i`` has the words ``hashes[bounds[i]:bounds[i + 1]]``.
+    Word ``j`` is ``data[begin[j]:end[j]]``, where ``data`` has all texts with a space around each.
     """
+
+    data: np.ndarray
+    begin: np.ndarray
+    end: np.ndarray
+    hashes: np.ndarray
+    bounds: np.ndarray
+
+
+def find_words(texts: list[bytes], separators: np.ndarray) -> Words:
     data = np.frombuffer(b" " + b" ".join(texts).lower() + b" ", np.uint8)
     power, inverse = _power_table(len(data))
     gap = separators[data]
@@ -60,7 +71,37 @@ def hash_words(texts: list[bytes], separators: np.ndarray) -> tuple[np.ndarray,
     sums = np.cumsum(_BYTE_VALUES[data] * power[:len(data)])
     hashes = mix((sums[last] - sums[before]) * inverse[before + 1])
     ends = np.cumsum([len(t) + 1 for t in texts])
-    return hashes, np.concatenate(([0], np.searchsorted(before, ends))).astype(np.int64)
+    bounds = np.concatenate(([0], np.searchsorted(before, ends))).astype(np.int64)
+    return Words(data, before + 1, last + 1, hashes, bounds)
+
+
+def hash_words(texts: list[bytes], separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the lower-cased words of all texts in order, and where each text's begin.
+
+    Text ``i`` has the words ``hashes[bounds[i]:bounds[i + 1]]``.
+    """
+    words = find_words(texts, separators)
+    return words.hashes, words.bounds
+
+
+def spaced(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """All words one after another, each followed by one space, and where each begins.
+
+    The words ``i`` to ``j`` with single spaces are ``spaced[offsets[i]:offsets[j + 1] - 1]``.
+    """
+    offsets = np.concatenate(([0], np.cumsum(words.end - words.begin + 1)))
+    source = np.repeat(words.begin - offsets[:-1], np.diff(offsets)) + np.arange(offsets[-1])
+    joined = words.data[source]
+    joined[offsets[1:] - 1] = 0x20
+    return joined, offsets
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each key the number of its value, and where each value occurs first."""
+    number, values = pd.factorize(keys)
+    first = np.empty(len(values), np.int64)
+    first[number[::-1]] = np.arange(len(keys))[::-1]
+    return number, first
 
 
 def runs(hashes: np.ndarray, k: int) -> np.ndarray:
