@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _c(col: str | Column) -> Column:
@@ -38,26 +39,58 @@ def document_text(value: str | Column) -> Column:
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_document(value: str | Column, schema, items: str | None = None) -> Column:
+def parse_document(value: str | Column, schema: T.StructType | str) -> Column:
     """The payload parsed as a JSON document with ``schema``.
 
     Null, empty or blank text gives null; bytes that are not UTF-8, or text that is not
     strict JSON or not an object, give a document of nulls. Keys match
     case-sensitively, unknown keys are ignored, and a wrongly typed value nulls only
-    its own field. ``items`` names an array of objects in which an element that is no
-    object becomes a null slot; the JSON reader would null the whole array.
+    its own field. In an array of objects, at any depth, an element that is no object
+    becomes a null slot.
     """
     text = document_text(value)
     parsed = F.from_json(text, schema, STRICT_JSON)
-    if items is None:
+    if not _object_arrays(schema):
         return parsed
-    element = schema[items].dataType.elementType
-    listed = F.from_json(text, f"{items} array<variant>", STRICT_JSON)[items]
-    slots = F.transform(listed, lambda e: F.when(
-        F.schema_of_variant(e).startswith("OBJECT"), F.from_json(F.to_json(e), element, STRICT_JSON)))
     # A lambda over one element keeps Spark from parsing once for each mention of the document.
     return F.transform(F.array(parsed), lambda doc: F.when(
-        doc[items].isNull() & listed.isNotNull(), doc.withField(items, slots)).otherwise(doc))[0]
+        doc.isNotNull() & _lacks_array(doc, schema), _parse_elements(text, schema)).otherwise(doc))[0]
+
+
+def _object_arrays(schema: T.StructType | str) -> dict[str, T.StructType]:
+    """The element types of the arrays of objects directly in ``schema``."""
+    return {f.name: f.dataType.elementType for f in getattr(schema, "fields", ())
+            if isinstance(f.dataType, T.ArrayType) and isinstance(f.dataType.elementType, T.StructType)}
+
+
+def _lacks_array(doc: Column, schema: T.StructType) -> Column:
+    """True when an array of objects is null at some depth: missing, or dropped by the JSON
+    reader, which nulls the whole array for one element that is no object."""
+    found = F.lit(False)
+    for name, element in _object_arrays(schema).items():
+        found |= doc[name].isNull()
+        if _object_arrays(element):
+            found |= F.exists(doc[name], lambda e: e.isNotNull() & _lacks_array(e, element))
+    return found
+
+
+def _parse_elements(text: Column, schema: T.StructType) -> Column:
+    """``text`` parsed with each element of its arrays of objects read by itself."""
+    arrays = _object_arrays(schema)
+    texts = T.ArrayType(T.StringType())
+    loose = T.StructType([T.StructField(f.name, texts if f.name in arrays else f.dataType) for f in schema.fields])
+
+    def slots(doc: Column, name: str) -> Column:
+        # Text alone doesn't tell an object from a string that holds one.
+        kinds = F.from_json(text, T.StructType([T.StructField(name, T.ArrayType(T.VariantType()))]), STRICT_JSON)[name]
+        return F.transform(doc[name], lambda e, i: F.when(
+            F.coalesce(F.schema_of_variant(F.get(kinds, i)).startswith("OBJECT"), e.startswith("{")), _parse_elements(e, arrays[name])))
+
+    parsed = F.from_json(text, loose, STRICT_JSON)
+    if not arrays:
+        return parsed
+    return F.transform(F.array(parsed), lambda doc: F.struct(*[
+        (slots(doc, f.name) if f.name in arrays else doc[f.name]).alias(f.name) for f in schema.fields]))[0]
 
 
 def _is_valid_utf8(text: Column) -> Column:

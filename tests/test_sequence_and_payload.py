@@ -109,7 +109,7 @@ def test_elements_that_are_no_objects_keep_their_slot(spark):
             '{"n":1,"s":[{"a":1}]}': (1, [1], 1), '{"n":1,"s":[]}': (1, [], 0), '{"n":1,"s":"x"}': (1, None, None), '{"n":1}': (1, None, None)}
     df = spark.createDataFrame([(t,) for t in want], "t string")
     schema = T.StructType().add("n", "integer").add("s", T.ArrayType(T.StructType().add("a", "integer")))
-    for r in df.select("t", parse_document(F.col("t").cast("binary"), schema, "s").alias("d")).collect():
+    for r in df.select("t", parse_document(F.col("t").cast("binary"), schema).alias("d")).collect():
         slots = r.d.s if r.d.s is None else [x and x.a for x in r.d.s]
         filled = r.d.s if r.d.s is None else sum(x is not None for x in r.d.s)
         assert (r.d.n, slots, filled) == want[r.t]
