@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedframe.functions.json_values import json_digest
 from feedframe.functions.payload import is_error_body, is_json, payload_class, utf8_text
 from feedframe.functions.time import seconds_between, utc_date, utc_hour
 from feedframe.operators.joins import small_side
@@ -152,39 +153,6 @@ def latest_snapshot(log: DataFrame) -> DataFrame:
         (F.regexp_like(payload, F.lit(r"^\s*\{")) & is_error_body(payload)).alias("is_error"))
 
 
-#: A string, a number, or what lies between them.
-JSON_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.]*(?:E-?[0-9]+)?|[^"0-9-]+'
-
-
-def semantic_digest(value: str | Column = "value") -> Column:
-    """Digest under which two payloads are equal when they are equal as JSON values
-    (object members unordered, escapes resolved, numbers by value); other payloads
-    compare by bytes. Null stays null."""
-    v = F.col(value) if isinstance(value, str) else value
-    text = utf8_text(v)
-    wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
-    canon = _plain_numbers(F.to_json(F.call_function("try_parse_json", text)))
-    one_value = F.coalesce(F.json_array_length(wrapped) == 2, F.lit(False))
-    return (F.when(v.isNull(), F.lit(None))
-            .when(one_value & canon.isNotNull(), F.sha2(F.concat(F.lit("j"), canon), 256))
-            .otherwise(F.sha2(F.concat(F.lit(b"b"), v), 256)))
-
-
-def _plain_numbers(canon: Column) -> Column:
-    """Compact JSON text with numbers such as 100.0 and 1.0E7 written as 100 and 10000000.
-
-    Only numbers given with an exponent come out of the JSON writer in that form. Those
-    beyond 20 digits before the point or 18 after it stay as they are."""
-    tokens = F.regexp_extract_all(canon, F.lit(JSON_TOKEN), F.lit(0))
-
-    def plain(token: Column) -> Column:
-        number = F.when(token.rlike(r"^-?[0-9].*(\.0$|E)"), token.try_cast("decimal(38,18)"))
-        exact = number.cast("double") == token.try_cast("double")
-        return F.when(exact, F.regexp_replace(number.cast("string"), r"\.?0+$", "")).otherwise(token)
-
-    return F.when(canon.rlike(r"[0-9](\.0[,}\]]|\.0$|E-?[0-9])"), F.array_join(F.transform(tokens, plain), "")).otherwise(canon)
-
-
 def changed_snapshots(log: DataFrame) -> DataFrame:
     """Messages whose payload differs in meaning from the previous message of the topic.
 
@@ -194,7 +162,7 @@ def changed_snapshots(log: DataFrame) -> DataFrame:
     over many tasks.
     """
     m = log.where(F.col("timestampType") != -1).select(
-        *MESSAGE_KEY, "timestamp", semantic_digest().alias("digest"))
+        *MESSAGE_KEY, "timestamp", json_digest(F.col("value")).alias("digest"))
     m = materialize(distinct_messages(m))
     order = ["timestamp", "partition", "offset"]
     p = with_previous(m, ["topic"], order, ["digest"], hour_bucket("timestamp"))

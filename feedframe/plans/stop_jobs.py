@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedframe.operators import network, stop_stats, stops
+from feedframe.operators import change_feed, network, stop_stats, stops
 from feedframe.session import run_dir
 from feedframe.sinks import write_table
 from feedframe.sources import tables
@@ -132,3 +132,8 @@ def distinct_stops_daily_approx(spark: SparkSession, tables_dir: str) -> DataFra
 def stop_line_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences where the set of lines serving a stop changed, with lines added and removed."""
     return stop_stats.stop_line_changes(tables.stop_messages(spark, tables_dir))
+
+
+def stop_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops inserted, updated and deleted by each page of a stop topic."""
+    return change_feed.stop_changes(tables.stop_messages(spark, tables_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedframe.functions.payload import fetch_class, is_json, parse_document, payload_class, url_host
-from feedframe.operators.topics import semantic_digest
+from feedframe.functions.json_values import json_digest
 from feedframe.operators.sequence import with_next, with_previous, with_running
 
 
@@ -119,6 +119,6 @@ def test_numbers_compare_by_value(spark):
     same = [['{"a":100}', '{"a":1e2}', '{"a": 1.0E+2}'], ["[10000000]", "[1e7]"], ["-0.00000015", "-1.5e-7"], ["[0]", "[-0.0]", "[0e0]"]]
     other = ['{"a":"1e2"}', '{"a":"100"}', "[1e300]", "[1e301]"]
     df = spark.createDataFrame([(t,) for t in [*sum(same, []), *other]], "t string")
-    got = {r.t: r.d for r in df.select("t", semantic_digest(F.col("t").cast("binary")).alias("d")).collect()}
+    got = {r.t: r.d for r in df.select("t", json_digest(F.col("t").cast("binary")).alias("d")).collect()}
     assert all(len({got[t] for t in texts}) == 1 for texts in same)
     assert len(set(got.values())) == len(same) + len(other)
