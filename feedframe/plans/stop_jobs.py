@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedframe.operators import change_feed, network, stop_stats, stops
+from feedframe.operators import change_feed, line_changes, network, stop_stats, stops
 from feedframe.session import run_dir
 from feedframe.sinks import write_table
 from feedframe.sources import tables
@@ -137,3 +137,8 @@ def stop_line_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stop_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stops inserted, updated and deleted by each page of a stop topic."""
     return change_feed.stop_changes(tables.stop_messages(spark, tables_dir))
+
+
+def line_fewest_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fewest changes between every two lines that the current network joins."""
+    return line_changes.fewest_changes(line_shared_stops(spark, tables_dir))
