@@ -209,14 +209,12 @@ def level_anomalies(mp: DataFrame, lp: DataFrame, threshold: float = 0.1) -> Dat
         "topic", "day", "timeBand", "current", "median", "messages")
 
 
-
-def weekly_baseline(archive: DataFrame) -> DataFrame:
-    """Median level of each station, day and band over the weeks of a season, and of all
-    seasons (``season`` null).
+def weekly_levels(archive: DataFrame) -> DataFrame:
+    """``station, week, day, timeBand, level``: one row for each level of a station's weekly profiles.
 
     ``archive(snapshot_id, station, captured_at, daysOfWeek)`` may hold several snapshots a
-    week; the latest one with days counts. Seasons start in March, June, September and
-    December.
+    week; the latest one with days counts. ``week`` is a Monday. Of a repeated band the first
+    counts; null and NaN levels are left out.
     """
     bands = F.flatten(F.transform("daysOfWeek", lambda d: F.transform(
         F.coalesce(d.timeBands, F.array().cast(archive.schema["daysOfWeek"].dataType.elementType["timeBands"].dataType)),
@@ -228,13 +226,18 @@ def weekly_baseline(archive: DataFrame) -> DataFrame:
              .groupBy("station", "week")
              .agg(F.max_by(bands, F.struct("captured_at", "snapshot_id")).alias("bands")))
     rows = weeks.select("station", "week", F.posexplode("bands").alias("at", "band"))
-    levels = (rows.where(F.col("band.day").isin(*crowding.DAYS) & F.col("band.timeBand").isNotNull())
-              .groupBy("station", "week", "band.day", "band.timeBand")
-              .agg(F.min(F.struct("at", "band.level")).alias("first"))
-              .withColumn("level", F.col("first.level").cast("double"))
-              .where(F.col("level").isNotNull() & ~F.isnan("level")))
+    return (rows.where(F.col("band.day").isin(*crowding.DAYS) & F.col("band.timeBand").isNotNull())
+            .groupBy("station", "week", "band.day", "band.timeBand")
+            .agg(F.min(F.struct("at", "band.level")).alias("first"))
+            .select("station", "week", "day", "timeBand", F.col("first.level").cast("double").alias("level"))
+            .where(F.col("level").isNotNull() & ~F.isnan("level")))
+
+
+def weekly_baseline(archive: DataFrame) -> DataFrame:
+    """Median level of each station, day and band over the weeks of a season, and of all
+    seasons (``season`` null). Seasons start in March, June, September and December."""
     season = F.add_months(F.trunc(F.add_months("week", -2), "quarter"), 2)
     keys = ["station", "day", "timeBand"]
-    return (levels.withColumn("season", season)
+    return (weekly_levels(archive).withColumn("season", season)
             .groupingSets([[*keys, "season"], keys], *keys, "season")
             .agg(F.count(F.lit(1)).alias("weeks"), F.median("level").alias("baseline")))

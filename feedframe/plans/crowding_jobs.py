@@ -6,10 +6,12 @@ and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedframe.operators import clusters, crowding, crowding_stats, similarity
+from feedframe.operators import clusters, crowding, crowding_series, crowding_stats, similarity
 from feedframe.session import run_dir
 from feedframe.sinks import write_table
 from feedframe.sources import tables
@@ -100,3 +102,13 @@ def crowding_day_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
 def crowding_weekly_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typical level per station, day and band, for each season and over all weeks."""
     return crowding_stats.weekly_baseline(tables.read_table(spark, tables_dir, "crowding_archive"))
+
+
+def crowding_forecast(spark: SparkSession, tables_dir: str, from_week: date | None = None) -> DataFrame:
+    """Expected level of each station, day and band for four weeks, learned from the weeks before."""
+    return crowding_series.forecast(tables.read_table(spark, tables_dir, "crowding_archive"), from_week)
+
+
+def crowding_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When the level of a station, day and band shifted lastingly."""
+    return crowding_series.level_shifts(tables.read_table(spark, tables_dir, "crowding_archive"))
