@@ -34,22 +34,24 @@ def _cells(points: DataFrame, size: float) -> DataFrame:
                          F.floor(z / size).alias("cz"))
 
 
-def pairs_within(left: DataFrame, right: DataFrame, radius_m: float) -> DataFrame:
+def pairs_within(left: DataFrame, right: DataFrame, radius_m: float,
+                 alike: Sequence[str] = ()) -> DataFrame:
     """Pairs (left id, right id, distance_m) with distance at most ``radius_m``.
 
     Both inputs have ``id``, ``lat``, ``lon``; pairs of a point with itself are dropped.
+    Only points with equal values in the columns ``alike`` are paired.
     """
     size = max(radius_m, 1.0)
     offs = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c"))
                      for a, b, c in OFFSETS])
-    lc = _cells(left.select("id", "lat", "lon"), size)
-    lc = lc.select("id", "lat", "lon", "cx", "cy", "cz", F.explode(offs).alias("o")).select(
-        "id", "lat", "lon", (F.col("cx") + F.col("o.a")).alias("cx"),
+    lc = _cells(left.select("id", "lat", "lon", *alike), size)
+    lc = lc.select("id", "lat", "lon", *alike, "cx", "cy", "cz", F.explode(offs).alias("o")).select(
+        "id", "lat", "lon", *alike, (F.col("cx") + F.col("o.a")).alias("cx"),
         (F.col("cy") + F.col("o.b")).alias("cy"), (F.col("cz") + F.col("o.c")).alias("cz"))
-    rc = _cells(right.select("id", "lat", "lon"), size).select(
+    rc = _cells(right.select("id", "lat", "lon", *alike), size).select(
         F.col("id").alias("rid"), F.col("lat").alias("rlat"), F.col("lon").alias("rlon"),
-        "cx", "cy", "cz")
-    j = lc.join(rc, ["cx", "cy", "cz"]).where(F.col("id") != F.col("rid"))
+        *alike, "cx", "cy", "cz")
+    j = lc.join(rc, [*alike, "cx", "cy", "cz"]).where(F.col("id") != F.col("rid"))
     d = haversine_m(F.col("lat"), F.col("lon"), F.col("rlat"), F.col("rlon"))
     return j.select("id", "rid", d.alias("distance_m")).where(F.col("distance_m") <= radius_m)
 

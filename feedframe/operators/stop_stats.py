@@ -192,18 +192,19 @@ def stop_status_changes(messages: DataFrame) -> DataFrame:
 
 
 TRACKED = ["commonName", "indicator", "stopType", "stationNaptan", "status", "line_ids"]
+TRACKED_FIELDS = [*TRACKED[:-1], "lines.id"]
+
+
+def tracked(stop: Column) -> Column:
+    """The attributes of a parsed stop whose changes the history keeps."""
+    return F.struct(*[stop[a].alias(a) for a in TRACKED[:-1]],
+                    stops.sorted_ids(stop["lines"].getField("id")).alias("line_ids"))
 
 
 def stop_history(messages: DataFrame) -> DataFrame:
     """Versions of each stop: maximal runs of occurrences with equal tracked attributes."""
-    occ = _ordered_occurrences(messages, ["commonName", "indicator", "stopType",
-                                          "stationNaptan", "status", "lines.id"])
-    s = F.col("stop")
-    occ = occ.select("naptanId", *ORDER, F.struct(
-        s.commonName.alias("commonName"), s.indicator.alias("indicator"),
-        s.stopType.alias("stopType"), s.stationNaptan.alias("stationNaptan"),
-        s.status.alias("status"), stops.sorted_ids(s.lines.getField("id")).alias("line_ids"))
-        .alias("attrs"))
+    occ = _ordered_occurrences(messages, TRACKED_FIELDS)
+    occ = occ.select("naptanId", *ORDER, tracked(F.col("stop")).alias("attrs"))
     bucket = hour_bucket("timestamp")
     p = with_previous(materialize(occ), ["naptanId"], ORDER, ["attrs"], bucket)
     new = F.col("prev").isNull() | ~F.col("attrs").eqNullSafe(F.col("prev.attrs"))

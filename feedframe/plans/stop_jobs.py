@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedframe.operators import change_feed, line_changes, network, stop_stats, stops
+from feedframe.operators import change_feed, line_changes, network, stop_identity, stop_stats, stops
 from feedframe.session import run_dir
 from feedframe.sinks import write_table
 from feedframe.sources import tables
@@ -142,3 +142,8 @@ def stop_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_fewest_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fewest changes between every two lines that the current network joins."""
     return line_changes.fewest_changes(line_shared_stops(spark, tables_dir))
+
+
+def stop_state_at_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fetched stop against the state that the landed history gave for it at that moment."""
+    return stop_identity.state_at_fetch(tables.fetch_log(spark, tables_dir), stop_history(spark, tables_dir))
