@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Callable
 from decimal import Decimal
 from functools import lru_cache
 
@@ -35,20 +36,25 @@ def _number(text: str) -> int | float | str:
     return f"\0{'-' * sign}{plain or 0}e{exponent + len(digits) - len(plain) if plain else 0}"
 
 
-def read_json(value: bytes | str | None) -> object:
+def read_json(value: bytes | str | None, number: Callable[[str], object] | None = None) -> object:
     """The value of a text that is exactly one JSON value; ``ValueError`` for any other, null included.
 
-    Of a repeated member the last counts.
+    Of a repeated member the last counts. ``number`` makes something else of each number's text.
     """
     if value is None:
         raise ValueError("no text")
     text = value if isinstance(value, str) else bytes(value).decode("utf-8")
     try:
-        return json.loads(text, parse_float=_number, parse_constant=_refuse)
+        return json.loads(text, parse_float=number or _number, parse_int=number, parse_constant=_refuse)
     except RecursionError as error:
         raise ValueError("nested too deeply") from error
 
 
+def valid_text(text: str) -> str:
+    """The text with a ``?`` for each half of a surrogate pair, which JSON escapes can hold but UTF-8 can't."""
+    return text.encode("utf-8", "replace").decode()
+
+
 def canonical(value: object) -> str:
     """Text that is equal for equal values of ``read_json``."""
     return json.dumps(value, sort_keys=True, separators=(",", ":"))

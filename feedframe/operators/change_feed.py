@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedframe.functions.json_values import canonical, read_json
+from feedframe.functions.json_values import canonical, read_json, valid_text
 from feedframe.functions.payload import STRICT_JSON
 from feedframe.operators.messages import distinct_messages, pick_messages
 from feedframe.operators.sequence import hour_bucket, with_previous
@@ -43,7 +43,7 @@ def page_keys(value: bytes | None) -> tuple[list[str], list[int]] | None:
         naptan_id = stop.get("naptanId") if isinstance(stop, dict) else None
         if isinstance(naptan_id, str) and naptan_id not in first:
             digest = hashlib.sha256(canonical(stop).encode()).hexdigest()[:DIGEST_CHARS]
-            first[naptan_id] = digest + naptan_id, position
+            first[naptan_id] = digest + valid_text(naptan_id), position
     found = sorted(first.values())
     return [key for key, _ in found], [position for _, position in found]
 

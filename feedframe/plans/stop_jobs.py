@@ -7,8 +7,9 @@ Each job takes ``(spark, tables_dir)``, where ``tables_dir`` holds ``topic_log.p
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedframe.operators import change_feed, line_changes, network, stop_identity, stop_stats, stops
+from feedframe.operators import change_feed, line_changes, network, stop_identity, stop_sketches, stop_stats, stops
 from feedframe.session import run_dir
 from feedframe.sinks import write_table
 from feedframe.sources import tables
@@ -147,3 +148,15 @@ def line_fewest_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stop_state_at_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each fetched stop against the state that the landed history gave for it at that moment."""
     return stop_identity.state_at_fetch(tables.fetch_log(spark, tables_dir), stop_history(spark, tables_dir))
+
+
+def distinct_stops_trailing(spark: SparkSession, tables_dir: str, days: int = 3, output: str | None = None) -> DataFrame:
+    """For each day with stop pages, about how many stops the ``days`` days up to it had.
+
+    The daily sketches are stored under ``output``; later runs can add to them.
+    """
+    out = output or run_dir(spark, "stop_sketches")
+    write_table(stop_sketches.daily_sketches(tables.stop_messages(spark, tables_dir)), out)
+    stored = spark.read.parquet(out)
+    spans = stored.select(F.date_sub("day", days - 1).alias("first_day"), F.col("day").alias("last_day")).distinct()
+    return stop_sketches.distinct_stops(stored, spans)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedframe.operators import messages, topics
+from feedframe.operators.schemaless import SchemalessTable
 from feedframe.operators.severity import severity_codes as _severity_codes
 from feedframe.operators.schema_drift import schema_drift as _schema_drift
 from feedframe.session import run_dir
@@ -113,3 +114,11 @@ def payload_quality(spark: SparkSession, tables_dir: str,
 def topic_payload_sizes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic and day: message count and payload size percentiles."""
     return topics.payload_sizes_daily(tables.topic_log(spark, tables_dir))
+
+
+def schemaless_feed_table(spark: SparkSession, tables_dir: str, topic: str = "severity",
+                          output: str | None = None) -> DataFrame:
+    """All records of a feed without an agreed schema, kept as a typed table, as JSON objects."""
+    table = SchemalessTable(spark, output or run_dir(spark, "schemaless_feed_table"))
+    table.load(tables.topic_log(spark, tables_dir).where(F.col("topic") == topic))
+    return table.as_json()
