@@ -60,24 +60,25 @@ def _member(value: object) -> tuple[str | None, str | None, int, int]:
     return "boolean" if isinstance(value, bool) else "other", valid_text(_text(value)), 0, 0
 
 
-def records_of(value: bytes | None) -> list[dict | None]:
-    """The members of each element of a JSON array; None for elements that are no object."""
+def records_of(value: bytes | None) -> list[dict | None] | None:
+    """The members of each element of a JSON array; None for elements that are no object, and for other texts."""
     try:
         found = read_json(value, number=_Number)
     except ValueError:
-        return []
-    return [{valid_text(k): _member(v) for k, v in r.items()} if isinstance(r, dict) else None
-            for r in (found if isinstance(found, list) else [])]
+        return None
+    if not isinstance(found, list):
+        return None
+    return [{valid_text(k): _member(v) for k, v in r.items()} if isinstance(r, dict) else None for r in found]
 
 
 @F.pandas_udf(T.ArrayType(MEMBERS))
-def _records(values: pd.Series) -> pd.Series:
+def array_records(values: pd.Series) -> pd.Series:
     return values.map(records_of)
 
 
 def message_records(messages: DataFrame) -> DataFrame:
     """One row per record, a JSON object directly inside a message's top-level array."""
-    found = distinct_messages(messages.select("topic", "partition", "offset", "timestamp", _records("value").alias("records")))
+    found = distinct_messages(messages.select("topic", "partition", "offset", "timestamp", array_records("value").alias("records")))
     return (found.select("partition", "offset", "timestamp", F.posexplode("records").alias("position", "members"))
             .where("members is not null"))
 

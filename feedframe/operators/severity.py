@@ -1,9 +1,8 @@
 """Severity codes: the latest severity message, which has no agreed schema, as rows.
 
-The payload is read as a ``VARIANT`` (Spark's semi-structured JSON type), so each
-member's JSON type can be checked before it is typed: strings stay strings only
-when they are JSON strings, and the severity level is taken from a JSON integer
-or a string of digits.
+Each member comes with its JSON kind, so it can be checked before it is typed: strings count
+only when they are JSON strings, and the severity level is taken from a JSON integer or a
+string of digits.
 """
 
 from __future__ import annotations
@@ -11,51 +10,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedframe.functions.payload import is_json, utf8_text
-from feedframe.operators.messages import latest_keys, pick_messages
+from feedframe.operators.schemaless import array_records
 
-INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
+def _string(member: Column) -> Column:
+    return F.when(member.kind == "string", member.text)
 
-def _variant(text: Column) -> Column:
-    return F.call_function("try_parse_json", text)
 
-
-def _member(v: Column, name: str) -> Column:
-    return F.call_function("try_variant_get", v, F.lit(f"$.{name}"), F.lit("variant"))
-
-
-def _type(v: Column) -> Column:
-    return F.call_function("schema_of_variant", v)
-
-
-def _string_member(v: Column, name: str) -> Column:
-    m = _member(v, name)
-    text = F.call_function("variant_get", m, F.lit("$"), F.lit("string"))
-    return F.when(_type(m) == "STRING", text)
-
-
-def _int_member(v: Column, name: str) -> Column:
-    m = _member(v, name)
-    as_text = F.call_function("try_variant_get", m, F.lit("$"), F.lit("string"))
-    digits = F.trim(as_text)
-    return (F.when(_type(m).isin(*INTEGER_TYPES),
-                   F.call_function("try_variant_get", m, F.lit("$"), F.lit("int")))
-            .when((_type(m) == "STRING") & digits.rlike(r"^[0-9]+$"), digits.try_cast("int")))
+def _integer(member: Column) -> Column:
+    text = F.trim(member.text)
+    digits = ((member.kind == "number") & text.rlike("^-?[0-9]+$")) | ((member.kind == "string") & text.rlike("^[0-9]+$"))
+    return F.when(digits, text.try_cast("int"))
 
 
 def severity_codes(log: DataFrame, topic: str = "severity") -> DataFrame:
     """One typed row per JSON-object element of the topic's latest array message."""
-    m = log.where((F.col("topic") == topic) & (F.col("timestampType") == 0))
-    text = utf8_text("value")
-    arr = F.call_function("try_variant_get", _variant(text), F.lit("$"), F.lit("array<variant>"))
-    latest = pick_messages(m, latest_keys(m, when=is_json(text) & arr.isNotNull()))
-    elems = latest.select(F.posexplode(
-        F.call_function("try_variant_get", _variant(utf8_text("value")), F.lit("$"),
-                        F.lit("array<variant>"))).alias("position", "e"))
-    objs = elems.where(_type(F.col("e")).startswith("OBJECT"))
-    e = F.col("e")
-    return objs.select(F.col("position").cast("int"),
-                       _string_member(e, "modeName").alias("modeName"),
-                       _int_member(e, "severityLevel").alias("severityLevel"),
-                       _string_member(e, "description").alias("description"))
+    arrays = (log.where((F.col("topic") == topic) & (F.col("timestampType") == 0))
+              .select("timestamp", "partition", "offset", array_records("value").alias("records")))
+    order = F.when(F.col("records").isNotNull(), F.struct("timestamp", "partition", "offset"))
+    elements = (arrays.groupBy().agg(F.max_by("records", order).alias("records"))
+                .select(F.posexplode("records").alias("position", "members")).where("members is not null"))
+
+    def member(name: str) -> Column:
+        return F.element_at("members", F.lit(name))
+
+    return elements.select(F.col("position").cast("int"), _string(member("modeName")).alias("modeName"),
+                           _integer(member("severityLevel")).alias("severityLevel"),
+                           _string(member("description")).alias("description"))

@@ -15,6 +15,7 @@ from feedframe.operators.upserts import StopDimension
 from feedframe.session import run_dir
 from feedframe.sinks import write_table
 from feedframe.sources import tables
+from feedframe.sources.topics import parquet_log, write_parquet_log
 
 
 def land_fetches(spark: SparkSession, fetch_log: DataFrame, log_path: str,
@@ -64,11 +65,8 @@ def stop_latest_publish(spark: SparkSession, tables_dir: str, log_path: str | No
                         topic: str = "stops-latest") -> DataFrame:
     """Publish each stop's latest state as a keyed JSON message to ``topic``."""
     path = log_path or f"{run_dir(spark, 'stop_latest_publish')}/log"
-    latest = stops.stop_latest(tables.stop_messages(spark, tables_dir))
-    msgs = latest_messages(latest)
-    envelope = msgs.select(F.lit(topic).alias("topic"), F.col("key").cast("binary").alias("key"),
-                           F.col("value").cast("binary").alias("value"))
-    write_table(envelope, path, mode="overwrite", partition_by=["topic"])
-    stored = spark.read.parquet(path).where(F.col("topic") == topic)
+    latest = latest_messages(stops.stop_latest(tables.stop_messages(spark, tables_dir)))
+    write_parquet_log(latest.select(F.lit(topic).alias("topic"), "key", "value"), path)
+    stored = parquet_log(spark, path).where(F.col("topic") == topic)
     return stored.select(F.col("key").cast("string").alias("key"),
                          F.col("value").cast("string").alias("value"))

@@ -81,7 +81,7 @@ def topic_retention_purge(spark: SparkSession, tables_dir: str, retention_days:
     out = output or run_dir(spark, "topic_retention_purge")
     kept = topics.retention_kept(tables.topic_log(spark, tables_dir), retention_days)
     write_table(kept, out, mode="overwrite", partition_by=["topic"])
-    return spark.read.parquet(out).select("topic", "partition", "offset", "timestamp")
+    return spark.read.schema(kept.schema).parquet(out).select("topic", "partition", "offset", "timestamp")
 
 
 def topic_log_export(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -93,7 +93,7 @@ def topic_log_export(spark: SparkSession, tables_dir: str, output: str | None =
     out = output or run_dir(spark, "topic_log_export")
     rows = topics.export_rows(tables.topic_log(spark, tables_dir))
     write_table(rows, out, mode="overwrite", partition_by=["topic", "date"], dynamic=True)
-    return spark.read.parquet(out).select(
+    return spark.read.schema(rows.schema).parquet(out).select(
         "topic", "date", "partition", "offset", "timestamp", "timestampType", "key", "value",
         "payload_text")
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedframe.schemas import ENVELOPE, ENVELOPE_COLUMNS
 from feedframe.sinks import write_table
+from feedframe.streaming.runner import is_dir
 
 
 def kafka_log(spark: SparkSession, bootstrap: str, topics: str, streaming: bool = False,
@@ -34,7 +35,7 @@ def parquet_log(spark: SparkSession, path: str, streaming: bool = False) -> Data
     """A landed Parquet log (a folder, optionally partitioned by topic)."""
     if streaming:
         return spark.readStream.schema(ENVELOPE).parquet(path).select(*ENVELOPE_COLUMNS)
-    return spark.read.parquet(path).select(*ENVELOPE_COLUMNS)
+    return spark.read.schema(ENVELOPE).parquet(path).select(*ENVELOPE_COLUMNS)
 
 
 def write_kafka(messages: DataFrame, bootstrap: str) -> None:
@@ -44,6 +45,13 @@ def write_kafka(messages: DataFrame, bootstrap: str) -> None:
 
 
 def write_parquet_log(messages: DataFrame, path: str) -> None:
-    """Append envelope rows to a Parquet log partitioned by topic."""
-    env = messages.select(*[F.col(c) for c in ENVELOPE_COLUMNS])
-    write_table(env, path, mode="append", partition_by=["topic"])
+    """Append ``(topic, key, value)`` rows to a Parquet log partitioned by topic.
+
+    Each row becomes a message with the present time and an offset beyond all stored ones.
+    """
+    spark = messages.sparkSession
+    last = parquet_log(spark, path).agg(F.max("offset")).first()[0] if is_dir(spark, path) else None
+    offset = F.monotonically_increasing_id() + F.lit(0 if last is None else last + 1)
+    envelope = messages.select("topic", F.lit(0).alias("partition"), offset.alias("offset"), F.current_timestamp().alias("timestamp"),
+                               F.lit(0).alias("timestampType"), F.col("key").cast("binary"), F.col("value").cast("binary"))
+    write_table(envelope.select(*ENVELOPE_COLUMNS), path, mode="append", partition_by=["topic"])
