@@ -1,7 +1,7 @@
 """Drop lines that follow a template which earlier documents already had.
 
 Lines are parsed like log messages, by a tree of fixed depth: first by their number of
-words, then by their leading words, with digits made equal. Lines of one leaf that share
+words, then by their leading words, in which all digits are equal. Lines of one leaf that share
 most words place by place follow one template; the places where they differ are its
 variable fields. A place's word belongs to a template if enough documents have it there,
 and shorter lines need more documents, as they recur by chance.
@@ -34,15 +34,19 @@ DIGITS = re.compile(rb"[0-9]+")
 
 
 def leaves(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The lines of all texts: text, place in it, leaf, and their words' hashes with bounds."""
-    lines = [DIGITS.sub(b"0", t).split(b"\n") for t in texts]
+    """The lines of all texts: text, place in it, leaf, and their words' hashes with bounds.
+
+    Digits are equal in the leaf only. Lines with other numbers thus meet, but don't count as the same.
+    """
+    lines = [t.split(b"\n") for t in texts]
     text = np.repeat(np.arange(len(texts)), [len(x) for x in lines])
     place = np.concatenate([np.arange(len(x)) for x in lines])
     hashes, bounds = hash_words([x for own in lines for x in own], WHITE_SPACE)
+    leading, begin = hash_words([DIGITS.sub(b"0", b" ".join(x.split(None, LEADING)[:LEADING])) for own in lines for x in own], WHITE_SPACE)
     size = np.diff(bounds)
     leaf = size.astype(np.uint64)
     for i in range(LEADING):
-        word = np.where(size > i, hashes[np.minimum(bounds[:-1] + i, max(0, len(hashes) - 1))] if len(hashes) else 0, np.uint64(i))
+        word = np.where(size > i, leading[np.minimum(begin[:-1] + i, max(0, len(leading) - 1))] if len(leading) else 0, np.uint64(i))
         leaf = mix(leaf * np.uint64(31) + word)
     return text, place, leaf, hashes, bounds
 

@@ -33,3 +33,11 @@ def test_own_lines_of_a_partial_copy_stay(spark):
     passage = " ".join(f"l{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(400))
     rows = spark.createDataFrame([(1, passage), (2, f"{passage}\nA note of its own"), (3, passage)], "doc_id long, text string")
     assert {r.doc_id: r.text for r in without_repeated_lines(rows).collect()} == {1: passage, 2: "A note of its own"}
+
+
+def test_tables_of_other_numbers_stay(spark):
+    """Tables with the same layout and words, but other numbers, are no copies."""
+    table = lambda k: "\n".join(["Station readings"] + [" ".join(f"{(i * 37 + j * 11 + k * 101) % 997}.{k}" for j in range(12)) for i in range(9)])
+    docs = {i: table(i) for i in range(4)} | {9: table(2)}
+    rows = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in without_repeated_lines(rows).collect()} == {i: docs[i] for i in range(4)}
