@@ -34,7 +34,7 @@ WORD_AND_MARKS = re.compile(rb"([a-z]+)([^a-z0-9'\x80-\xff]+)")
 
 @functools.cache
 def word_ids(path: str) -> WordCache:
-    """Ids, as little-endian 32-bit numbers, of lower-cased words without white space.
+    """Ids, as little-endian 32-bit numbers, of words without white space.
 
     For tokenizers that ignore case and drop white space, so that words don't depend on
     their neighbours.
@@ -50,6 +50,13 @@ def word_ids(path: str) -> WordCache:
     return cache
 
 
+def _words(text: bytes) -> list[bytes]:
+    """Words in lower case, but for those that may hold a special token such as ``<|end|>``: these depend on case."""
+    if b"<|" not in text:
+        return text.lower().split()
+    return [w if b"<|" in w else w.lower() for w in text.split()]
+
+
 def planes(ids: np.ndarray) -> list[bytes]:
     """The compressed byte planes of each block, in order."""
     pack = zstandard.ZstdCompressor(level=1).compress
@@ -74,7 +81,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_path: str, end_id: i
     def chunks(batches):
         ids_of, part, start = word_ids(tokenizer_path), TaskContext.get().partitionId(), 0
         for batch, texts in pieces(batches, "text"):
-            rows = [b"".join(map(ids_of.__getitem__, t.lower().split())) + end for t in texts]
+            rows = [b"".join(map(ids_of.__getitem__, _words(t))) + end for t in texts]
             sizes = np.array([len(r) // 4 for r in rows])
             ids = np.frombuffer(b"".join(rows), "<u4")
             yield pa.record_batch([pa.array([part]), pa.array([start]), pa.array([batch.column("doc_id").to_pylist()]),

@@ -12,7 +12,7 @@ from feedframe.llm.token_store import read_tokens, write_tokens
 from feedframe.session import run_dir
 
 TEXTS = [None, "", " ", "  a  b\n\n c ", "The cat's hat, it's <|endoftext|> 12!?", "▁x▁", "é́ ß ﬁ İ", "日本語 テキスト 𝄞", "a b\x0bc\x1cd",
-         "word... WORD!! word's 'tis", "x" * 5000, "tab\tand\r\nbreak"]
+         "word... WORD!! word's 'tis", "x" * 5000, "tab\tand\r\nbreak", "A <|ENDOFTEXT|> b", "X<|endoftext|>Y <|StartOfText|>"]
 
 
 def rows(spark):
