@@ -21,6 +21,8 @@ MAGIC = "WARC/1.0\r\n"
 END = "\r\n\r\n"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 RECORDS_PER_FILE = 4096
+#: Names the kind of revisit in which the payload is the same.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 
 
 def write_archives(pages: DataFrame, path: str, least_bytes: int = 1000) -> None:
@@ -38,12 +40,13 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 1000) -> None
     rows = rows.join(narrow_side(repeated), "digest", "left")
     revisit = F.col("first").isNotNull() & (F.col("first") != F.col("page_id"))
     uri = F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A")
+    written = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     head = F.concat(
         F.lit(MAGIC), F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
-        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.col("page_id").cast("string"), F.lit(">"),
+        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.col("page_id").cast("string"), F.lit(">\r\nWARC-Date: "), written,
         F.coalesce(F.concat(F.lit("\r\nWARC-Target-URI: "), uri), F.lit("")),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), "digest", F.lit("\r\nX-Payload-Length: "), F.col("bytes").cast("string"),
-        F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("first").cast("string"), F.lit(">"))).otherwise(""),
+        F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("first").cast("string"), F.lit(f">\r\nWARC-Profile: {SAME_PAYLOAD}"))).otherwise(""),
         F.lit("\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: "))
     body = F.concat(F.lit(HTTP), F.when(revisit, "").otherwise(F.col("html")))
     (rows.select(F.concat(head, F.octet_length(body).cast("string"), F.lit(END), body))

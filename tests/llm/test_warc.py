@@ -1,6 +1,7 @@
 """Archives written and read back; payloads made up to look like records."""
 
 import hashlib
+import re
 
 from feedframe.llm.warc import END, MAGIC, read_archives, write_archives
 from feedframe.session import run_dir
@@ -14,6 +15,9 @@ def test_round_trip(spark):
     rows = spark.createDataFrame([(*p, 1) for p in pages], "page_id long, url string, html string, digest int").repartition(3)
     path = run_dir(spark, "warc")
     write_archives(rows, path)
+    records = [t for r in spark.read.text(path, wholetext=True).collect() for t in r.value.split("WARC-Record-ID: <urn:page:1")[1:]]
+    assert records and all(re.match(r"\d*>\r\nWARC-Date: 20\d\d-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", t) for t in records)
+    assert any("\r\nWARC-Profile: http" in t for t in records)
     got = {r.page_id: r for r in read_archives(spark, path).collect()}
     assert len(got) == len(pages)
     for page, _, html in pages:
