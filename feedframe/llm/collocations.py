@@ -33,6 +33,10 @@ SEPARATORS = BREAKS.copy()
 SEPARATORS[[0x20, 0x09]] = True
 
 
+#: Bytes of text in work at a time. Each needs some hundred bytes of memory.
+AT_ONCE = 1 << 19
+
+
 @dataclass(frozen=True)
 class Phrases:
     """Phrases of 2 to ``longest`` words that occur ``least`` times; the ``top`` of each language."""
@@ -56,7 +60,7 @@ class _Runs:
 
 
 def _with_lang(batches):
-    for batch, texts in pieces(batches, "text"):
+    for batch, texts in pieces(batches, "text", AT_ONCE):
         yield texts, batch.column("lang").to_pylist()
 
 

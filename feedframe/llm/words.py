@@ -113,13 +113,13 @@ def runs(hashes: np.ndarray, k: int) -> np.ndarray:
     return mix(total)
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Each batch in slices of about PIECE_BYTES of text, with the texts as bytes (null: empty)."""
+def pieces(batches: Iterator[pa.RecordBatch], column: str, most: int = PIECE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Each batch in slices of about ``most`` bytes of text, with the texts as bytes (null: empty)."""
     for batch in batches:
         texts = [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
         begin = size = 0
         for i, t in enumerate(texts):
             size += len(t)
-            if size >= PIECE_BYTES or i == len(texts) - 1:
+            if size >= most or i == len(texts) - 1:
                 yield batch.slice(begin, i + 1 - begin), texts[begin:i + 1]
                 begin, size = i + 1, 0
