@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedframe.llm.storage import hash_filter, maybe_in, narrow_side, stored
+from feedframe.llm.storage import hash_filter, maybe_in, stored
 from feedframe.llm.words import WHITE_SPACE, hash_words, mix, pieces
 
 LEADING = 3
@@ -115,10 +115,10 @@ def repeated_lines(documents: DataFrame, evidence: int = 40, share: float = 0.8)
                                    pa.array(np.concatenate((size[line], last - first + 1)).astype(np.int32)),
                                    pa.array(np.concatenate((field, run)).view(np.int64))], ["doc_id", "line", "last", "size", "field"])
 
-    rows = stored(docs.mapInArrow(field_rows, f"doc_id {kind}, line int, last int, size int, field long"), "line_words")
-    fields = (rows.groupBy("field").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("b"), F.count("*").alias("n"), F.first("size").alias("size"))
-              .where("first < b").select("field", "first", (F.col("n") * F.col("size") >= evidence).alias("common")))
-    later = rows.join(narrow_side(stored(fields, "line_fields")), "field").where(F.col("first") < F.col("doc_id"))
+    # Read from the texts twice and joined by a shuffle at every size: the rows grow with the texts.
+    rows = docs.mapInArrow(field_rows, f"doc_id {kind}, line int, last int, size int, field long")
+    fields = rows.groupBy("field").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = rows.join(fields, "field").where(F.col("first") < F.col("doc_id")).withColumn("common", F.col("n") * F.col("size") >= evidence)
     found = (later.groupBy("doc_id", "line", "last").agg(F.count("*").alias("n"), F.count_if("common").alias("n_common"), F.first("size").alias("size"))
              .where((F.col("last") >= 0) | (F.col("n") >= share * F.col("size")))
              .select("doc_id", F.struct("line", "last", "size", (F.col("n_common") >= share * F.col("size")).alias("common")).alias("found")))
