@@ -148,7 +148,7 @@ def simhash_classes(documents: DataFrame, radius: int = 3, n: int = 3) -> DataFr
 
     rows = stored(docs.mapInArrow(printed, f"doc_id {kind}, fingerprint long"), "fingerprints")
     prints = stored(rows.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("id"), F.max("doc_id").alias("last")), "distinct_fingerprints")
-    labels = component_labels(fingerprint_links(prints.select("id", "fingerprint"), radius))
+    labels = component_labels(stored(fingerprint_links(prints.select("id", "fingerprint"), radius), "fingerprint_links"))
     shared = (prints.join(labels, "id", "left").where("component is not null or id < last")
               .select("fingerprint", F.coalesce("component", "id").alias("component")))
     return (rows.join(narrow_side(stored(shared, "shared_fingerprints")), "fingerprint", "left")
