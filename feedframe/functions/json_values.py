@@ -73,10 +73,21 @@ def _json_digest(values: pd.Series) -> pd.Series:
     return values.map(_digest)
 
 
+#: Digests by the payloads' bytes, as most payloads repeat for hours. Emptied when full.
+_digests: dict[bytes, str] = {}
+_MOST_DIGESTS = 100_000
+
+
 def _digest(value: bytes | None) -> str | None:
     if value is None:
         return None
-    try:
-        return "j" + hashlib.sha256(canonical(read_json(value)).encode()).hexdigest()
-    except ValueError:
-        return "b" + hashlib.sha256(value).hexdigest()
+    own = hashlib.sha256(value)
+    if own.digest() not in _digests:
+        if len(_digests) >= _MOST_DIGESTS:
+            _digests.clear()
+        try:
+            found = "j" + hashlib.sha256(canonical(read_json(value)).encode()).hexdigest()
+        except ValueError:
+            found = "b" + own.hexdigest()
+        _digests[own.digest()] = found
+    return _digests[own.digest()]
