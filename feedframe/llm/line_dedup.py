@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedframe.llm.storage import hash_filter, maybe_in, stored
+from feedframe.llm.storage import hash_filter, maybe_in, split_by_id, stored
 from feedframe.llm.words import WHITE_SPACE, hash_words, mix, pieces
 
 LEADING = 3
@@ -118,7 +118,7 @@ def repeated_lines(documents: DataFrame, evidence: int = 40, share: float = 0.8)
     # Read from the texts twice and joined by a shuffle at every size: the rows grow with the texts.
     rows = docs.mapInArrow(field_rows, f"doc_id {kind}, line int, last int, size int, field long")
     fields = rows.groupBy("field").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = rows.join(fields, "field").where(F.col("first") < F.col("doc_id")).withColumn("common", F.col("n") * F.col("size") >= evidence)
+    later = rows.join(fields.hint("merge"), "field").where(F.col("first") < F.col("doc_id")).withColumn("common", F.col("n") * F.col("size") >= evidence)
     found = (later.groupBy("doc_id", "line", "last").agg(F.count("*").alias("n"), F.count_if("common").alias("n_common"), F.first("size").alias("size"))
              .where((F.col("last") >= 0) | (F.col("n") >= share * F.col("size")))
              .select("doc_id", F.struct("line", "last", "size", (F.col("n_common") >= share * F.col("size")).alias("common")).alias("found")))
@@ -153,8 +153,10 @@ def without_repeated_lines(documents: DataFrame, **options) -> DataFrame:
     left alone.
     """
     found = stored(repeated_lines(documents, **options).select("doc_id", F.col("dropped").alias("_dropped"), F.col("seen").alias("_seen")), "repeated_lines")
+    maybe, others = split_by_id(documents, found)
     lines = F.split("text", "\n")
     left = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("_dropped", i)), "\n")
     own = F.exists(F.filter(lines, lambda x, i: ~F.array_contains("_seen", i)), lambda x: x.rlike(r"[^ \t-\r]"))
-    return (documents.join(found, "doc_id", "left").where(F.col("_dropped").isNull() | own)
-            .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(left)).select(*documents.columns))
+    changed = (maybe.join(found.hint("merge"), "doc_id", "left").where(F.col("_dropped").isNull() | own)
+               .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(left)))
+    return others.unionByName(changed.select(*documents.columns))

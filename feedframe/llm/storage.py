@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,3 +55,25 @@ def maybe_in(hashes: np.ndarray, filled: np.ndarray) -> np.ndarray:
     """Which of the hashes may be in the table that the filter was made of."""
     slot = hashes >> np.uint64(64 - FILTER_BITS)
     return (filled[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+
+
+def split_by_id(documents: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose doc_id may be among ``ids``, and the rows whose doc_id is not.
+
+    A join with ``ids`` then has to shuffle the first part only, and few others with it.
+    Rows without a doc_id may be in either part.
+    """
+    known = hash_filter(ids.select(F.xxhash64("doc_id").alias("hash")))
+
+    @F.pandas_udf("boolean")
+    def listed(hashes: pd.Series) -> pd.Series:
+        return pd.Series(maybe_in(hashes.to_numpy().view(np.uint64), known.value))
+
+    return documents.where(listed(F.xxhash64("doc_id"))), documents.where(~listed(F.xxhash64("doc_id")))
+
+
+def without_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """``documents`` whose doc_id is not among those of ``ids``; rows without a doc_id stay."""
+    ids = stored(ids.select("doc_id").distinct(), "dropped_ids")
+    maybe, others = split_by_id(documents, ids)
+    return others.unionByName(maybe.join(ids.hint("merge"), "doc_id", "left_anti").select(*documents.columns))
