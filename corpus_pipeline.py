@@ -8,6 +8,7 @@ most one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedframe.llm.decontamination import contamination
 from feedframe.llm.jobs import tokenizer_file
@@ -15,14 +16,18 @@ from feedframe.llm.line_dedup import without_repeated_lines
 from feedframe.llm.ngram_join import jaccard_classes
 from feedframe.llm.pieces_model import encoded_documents
 from feedframe.llm.quality_rules import quality_verdicts
-from feedframe.llm.storage import stored
+from feedframe.llm.storage import stored, without_ids
 from feedframe.sources.tables import read_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
-    kept = quality_verdicts(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Documents that the quality rules keep.
+
+    Of rows with the same doc_id all stay if one is kept. Rows without a doc_id go, as no
+    verdict can be told to be theirs.
+    """
+    kept = quality_verdicts(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
+    return without_ids(docs.where("doc_id is not null"), kept.where("not kept"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,14 +37,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each class of near copies."""
-    copies = jaccard_classes(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return without_ids(docs, jaccard_classes(docs).where("component_id <> doc_id"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
-    leaked = contamination(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated").select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+    return without_ids(docs, contamination(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
