@@ -61,13 +61,13 @@ class StopDimension:
         self.store = PartitionedStore(spark, path, STORE_SCHEMA)
         self.buckets = buckets
 
-    def merge_latest(self, latest: DataFrame, batch_id: int) -> None:
+    def merge_latest(self, latest: DataFrame) -> None:
         """Merge rows shaped like ``latest_with_order`` output."""
         rows = latest.withColumn("part", hash_part("naptanId", self.buckets))
-        self.store.merge(rows.select(*STORE_SCHEMA.fieldNames()), batch_id, keep_latest)
+        self.store.merge(rows.select(*STORE_SCHEMA.fieldNames()), keep_latest)
 
-    def merge(self, messages: DataFrame, batch_id: int) -> None:
-        self.merge_latest(latest_with_order(messages), batch_id)
+    def merge(self, messages: DataFrame) -> None:
+        self.merge_latest(latest_with_order(messages))
 
     def current(self) -> DataFrame:
         return self.store.read().select(*LATEST_COLUMNS)

@@ -56,8 +56,8 @@ def stop_dimension_upsert(spark: SparkSession, tables_dir: str, store: str | Non
     msgs = tables.stop_messages(spark, tables_dir)
     slot = F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(batches))
     order = list(range(batches))[::-1]
-    for batch_id, b in enumerate(order + order[:1]):
-        dim.merge(msgs.where(slot == b), batch_id)
+    for b in order + order[:1]:
+        dim.merge(msgs.where(slot == b))
     return dim.current()
 
 

@@ -32,7 +32,7 @@ VOLUME_STORE = T.StructType([
     T.StructField("bytes", T.LongType()), T.StructField("part", T.LongType()),
 ])
 HIGH_STORE = T.StructType([T.StructField("high", T.TimestampType()),
-                           T.StructField("part", T.LongType())])
+                           T.StructField("batch", T.LongType()), T.StructField("part", T.LongType())])
 
 
 def windowed_volume(spark: SparkSession, log: DataFrame, output: str, checkpoint: str,
@@ -52,7 +52,7 @@ def windowed_volume(spark: SparkSession, log: DataFrame, output: str, checkpoint
     delay = F.expr(f"INTERVAL {lateness}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        newest_before = high.read().where(F.col("part") < batch_id).agg(F.max("high")).first()[0]
+        newest_before = high.read().where(F.col("batch") < batch_id).agg(F.max("high")).first()[0]
         kept = batch
         if newest_before is not None:
             kept = batch.where(F.col("timestamp") >= F.lit(newest_before) - delay)
@@ -64,10 +64,17 @@ def windowed_volume(spark: SparkSession, log: DataFrame, output: str, checkpoint
             "topic", "window_start",
             (F.col("window_start") + F.expr(f"INTERVAL {window_minutes} MINUTES")).alias("window_end"),
             "messages", "bytes", F.lit(batch_id).cast("long").alias("part"))
-        partials.merge(counts, batch_id, _replace)
+        partials.merge(counts, _replace)
         newest = batch.agg(F.max("timestamp").alias("high")).select(
-            "high", F.lit(batch_id).cast("long").alias("part")).where(F.col("high").isNotNull())
-        high.merge(newest, batch_id, _replace)
+            "high", F.lit(batch_id).cast("long").alias("batch"), F.lit(0).cast("long").alias("part"))
+
+        def add(old: DataFrame, new: DataFrame) -> DataFrame:
+            """One row for all earlier batches and one for this, which may be replayed."""
+            earlier = old.where(F.col("batch") < batch_id).groupBy("part").agg(
+                F.max("high").alias("high"), F.max("batch").alias("batch"))
+            return new.unionByName(earlier)
+
+        high.merge(newest.where(F.col("high").isNotNull()), add)
 
     run_to_end(start_batches(deduped, handle, checkpoint))
     return (partials.read().groupBy("topic", "window_start", "window_end")
@@ -78,7 +85,7 @@ def latest_stops(spark: SparkSession, log: DataFrame, output: str, checkpoint: s
     dim = StopDimension(spark, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        dim.merge_latest(latest_with_order(batch), batch_id)
+        dim.merge_latest(latest_with_order(batch))
 
     run_to_end(start_batches(log, handle, checkpoint))
     return dim.current()
@@ -116,9 +123,9 @@ def profile_alerts(spark: SparkSession, log: DataFrame, output: str, checkpoint:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         mp = crowding.message_profiles(batch).withColumn("part", F.col("topic"))
-        new = history.append_new(mp.select(*PROFILE_STORE.fieldNames()), MESSAGE_KEY, batch_id)
+        new = history.append_new(mp.select(*PROFILE_STORE.fieldNames()), MESSAGE_KEY)
         since = small_side(new.groupBy("topic").agg(F.min("timestamp").alias("since")))
-        hist = history.read().join(since.withColumnRenamed("topic", "part"), "part")
+        hist = history.touched_by(new).join(since.withColumnRenamed("topic", "part"), "part")
         recent = hist.where(F.col("timestamp") >= F.col("since"))
         older = hist.where(F.col("timestamp") < F.col("since"))
         before = latest_keys(older.select(*MESSAGE_KEY, "timestamp"))
@@ -133,7 +140,7 @@ def profile_alerts(spark: SparkSession, log: DataFrame, output: str, checkpoint:
                     .select(*ALERT_STORE.fieldNames()))
             return kept.unionByName(fresh)
 
-        alerts.merge(found, batch_id, combine)
+        alerts.merge(found, combine)
 
     run_to_end(start_batches(log, handle, checkpoint))
     return alerts.read().drop("part")
@@ -168,11 +175,10 @@ def hourly_health(spark: SparkSession, fetches: DataFrame, output: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         a = fetch_attempts(batch).withColumn("hour", utc_hour("fetched_at"))
         a = a.withColumn("part", F.floor(F.unix_seconds("hour") / 3600).cast("long"))
-        store.append_new(a.select(*ATTEMPT_STORE.fieldNames()), ["fetch_id"], batch_id)
-        touched = a.select("part").distinct()
-        rows = store.read().join(touched, "part", "left_semi")
+        new = store.append_new(a.select(*ATTEMPT_STORE.fieldNames()), ["fetch_id"])
+        rows = store.touched_by(new)
         figures = rows.groupBy("feed_id", "hour", "part").agg(*health_figures(rows))
-        hourly.merge(figures.select(*HEALTH_STORE.fieldNames()), batch_id, _replace)
+        hourly.merge(figures.select(*HEALTH_STORE.fieldNames()), _replace)
 
     run_to_end(start_batches(fetches, handle, checkpoint))
     return hourly.read().drop("part")
