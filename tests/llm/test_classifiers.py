@@ -28,3 +28,19 @@ def test_held_out_accuracy(spark):
         assert sum(r.predicted == truth[r.doc_id] for r in held_out) >= 0.95 * len(held_out) > 100
         assert {r.score for r in score(docs, labels.limit(0)).collect()} == {0.5}
         assert score(docs.limit(0), labels).collect() == []
+
+
+def test_only_a_pair_of_terms_is_telling(spark):
+    """Made-up texts are toxic if they have both of two words or neither; each alone says nothing."""
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=rng.randrange(2, 7))) for _ in range(400)]
+    docs, labels = [], []
+    for i in range(2000):
+        zonk, plim = rng.random() < 0.5, rng.random() < 0.5
+        words = rng.choices(vocabulary, k=rng.randrange(20, 90)) + ["zonk"] * zonk + ["plim"] * plim
+        rng.shuffle(words)
+        docs.append((i, " ".join(words)))
+        labels.append((i, int(zonk == plim)))
+    got = toxicity_scores(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    held_out = [r for r in got.collect() if r.held_out]
+    assert sum(r.predicted == labels[r.doc_id][1] for r in held_out) >= 0.9 * len(held_out) > 250
