@@ -12,7 +12,8 @@ segment survives one difference and so counts twice. ``Band`` picks the cheaper
 2. A second pass over the texts keeps each document's repeated signatures and a
    512-bit parity sketch, whose Hamming distance never exceeds the sets' difference.
 3. In each bucket, every set is compared with the most connected one only. That joins
-   large groups of near copies without listing their pairs.
+   large groups of near copies without listing their pairs. Buckets are rows of two
+   numbers; sketches are looked up for the pairs that are left.
 4. What is still in different parts is compared pairwise within its bucket, but only
    against sets outside the bucket's main part.
 5. Pairs that the sketches can't rule out are verified on the full sets.
@@ -32,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedframe.llm.storage import hash_filter, maybe_in, narrow_side, stored
+from feedframe.llm.storage import filter_bits, hash_filter, maybe_in, narrow_side, split_by_id, stored
 from feedframe.llm.words import WHITE_SPACE, hash_words, mix, pieces, runs
 from feedframe.operators.graph import component_labels
 
@@ -167,10 +168,10 @@ def jaccard_classes(documents: DataFrame, rule: Similarity = Similarity()) -> Da
                 yield pa.record_batch([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(nodes))],
                                       ["signature", "node"])
 
-    repeated = (docs.select("text").mapInArrow(all_signatures, "signature long, node long")
-                .groupBy("signature").agg(F.min("node").alias("a"), F.max("node").alias("b"))
-                .where("a < b").select("signature"))
-    known = hash_filter(repeated)
+    repeated = stored(docs.select("text").mapInArrow(all_signatures, "signature long, node long")
+                      .groupBy("signature").agg(F.min("node").alias("a"), F.max("node").alias("b"))
+                      .where("a < b").select("signature"), "ngram_join_signatures")
+    known = hash_filter(repeated, filter_bits(repeated.count()))
 
     def described(batches):
         for batch, texts in pieces(batches, "text"):
@@ -191,11 +192,12 @@ def jaccard_classes(documents: DataFrame, rule: Similarity = Similarity()) -> Da
     candidates = stored(described_docs.where("shared is not null and doc_id is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc"), *(F.first(c).alias(c) for c in ("n_shingles", "shared", *SKETCH))), "ngram_join_candidates")
     members = (candidates.withColumn("weight", F.size("shared") / F.col("n_shingles"))
-               .select("doc", "n_shingles", "weight", *SKETCH, F.explode("shared").alias("signature")))
+               .select("doc", "weight", F.explode("shared").alias("signature")))
+    sketches = candidates.select("doc", "n_shingles", *SKETCH)
 
-    links = _verified(docs, _hub_pairs(members, rule), words, percent)
+    links = _verified(docs, _hub_pairs(members, sketches, rule), words, percent)
     parts = component_labels(links).select(F.col("id").alias("doc"), "component")
-    more = _verified(docs, _pairs_between_parts(members, parts, rule), words, percent)
+    more = _verified(docs, _pairs_between_parts(members, sketches, parts, rule), words, percent)
     parts = component_labels(links.union(more))
 
     first = (described_docs.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("id"))
@@ -215,44 +217,55 @@ def _may_link(rule: Similarity, one: str, other: str):
     return (100 + rule.percent) * apart <= (100 - rule.percent) * sizes
 
 
-def _hub_pairs(members: DataFrame, rule: Similarity) -> DataFrame:
-    """Each set with the most connected set of its buckets.
+def _hub_pairs(members: DataFrame, sketches: DataFrame, rule: Similarity) -> DataFrame:
+    """Each set (``src``) with the most connected set of its buckets (``dst``).
 
     A text that others were copied from shares more of its segments than any copy
     does, so that it comes first in all of them.
     """
-    whole = F.struct("doc", "n_shingles", *SKETCH)
-    hubs = members.groupBy("signature").agg(F.max_by(whole, F.struct("weight", "doc")).alias("hub"))
-    return (members.alias("m").join(hubs.select("signature", "hub.*").alias("h"), "signature")
-            .where((F.col("m.doc") != F.col("h.doc")) & _may_link(rule, "m", "h"))
-            .select(F.greatest("m.doc", "h.doc").alias("src"), F.least("m.doc", "h.doc").alias("dst")).distinct())
+    hubs = (members.groupBy("signature").agg(F.max(F.struct("weight", "doc")).alias("hub"), F.min("doc").alias("a"), F.max("doc").alias("b"))
+            .where("a < b").select("signature", F.col("hub.doc").alias("dst")))
+    pairs = (members.select("signature", F.col("doc").alias("src")).join(hubs, "signature")
+             .where("src <> dst").select("src", "dst").distinct())
+    return (pairs.join(sketches.alias("m"), F.col("src") == F.col("m.doc")).join(sketches.alias("h"), F.col("dst") == F.col("h.doc"))
+            .where(_may_link(rule, "m", "h")).select("src", "dst").distinct())
 
 
-def _pairs_between_parts(members: DataFrame, parts: DataFrame, rule: Similarity) -> DataFrame:
+def _pairs_between_parts(members: DataFrame, sketches: DataFrame, parts: DataFrame, rule: Similarity) -> DataFrame:
     """Pairs of one bucket that aren't connected yet."""
     members = members.join(narrow_side(parts), "doc", "left").withColumn("part", F.coalesce("component", "doc")).drop("component")
-    mixed = (members.groupBy("signature").agg(F.max_by("part", F.struct("weight", "doc")).alias("main"),
-                                              F.min("part").alias("a"), F.max("part").alias("b")).where("a < b"))
-    rows = members.join(mixed.select("signature", "main"), "signature")
+    mixed = (members.groupBy("signature").agg(F.max(F.struct("weight", "doc", "part")).alias("hub"),
+                                              F.min("part").alias("a"), F.max("part").alias("b"))
+             .where("a < b").select("signature", F.col("hub.part").alias("main")))
+    rows = members.drop("weight").join(mixed, "signature").join(sketches, "doc")
     return (rows.where("part <> main").alias("o").join(rows.alias("m"), "signature")
             .where((F.col("o.part") != F.col("m.part")) & _may_link(rule, "o", "m"))
             .select(F.greatest("o.doc", "m.doc").alias("src"), F.least("o.doc", "m.doc").alias("dst")).distinct())
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs that are linked, by their full n-gram sets."""
+    """The pairs that are linked, by their full n-gram sets.
+
+    Sets are larger than texts. They are made where the texts are read and sent once, the
+    one of ``src`` for each of its pairs, to the task that has the set of ``dst``.
+    """
     pairs = stored(pairs, "ngram_join_pairs")
-    ends = pairs.select(F.col("src").alias("doc_id")).union(pairs.select("dst")).distinct()
+    ends = pairs.select(F.col("src").alias("doc_id")).union(pairs.select("dst"))
+    docs, _ = split_by_id(docs, ends)
+    doc_type = docs.schema["doc_id"].dataType.simpleString()
 
     def full_sets(batches):
         for batch, texts in pieces(batches, "text"):
             sets = [g.view(np.int64) for g in gram_sets(texts, words)]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["doc", "grams"])
+            yield pa.record_batch([batch.column("src"), batch.column("dst"), pa.array(sets, pa.list_(pa.int64()))], ["src", "dst", "grams"])
 
-    doc_type = docs.schema["doc_id"].dataType.simpleString()
-    sets = stored(docs.join(narrow_side(stored(ends, "ngram_join_ends")), "doc_id")
-                  .mapInArrow(full_sets, f"doc {doc_type}, grams array<long>").dropDuplicates(["doc"]), "ngram_join_full_sets")
-    both = (pairs.join(sets.toDF("src", "a"), "src").join(sets.toDF("dst", "b"), "dst")
-            .withColumn("common", F.size(F.array_intersect("a", "b"))))
+    def sets_of(column: str, pairs: DataFrame) -> DataFrame:
+        return (docs.join(narrow_side(pairs), F.col("doc_id") == F.col(column)).select("src", "dst", "text")
+                .mapInArrow(full_sets, f"src {doc_type}, dst {doc_type}, grams array<long>"))
+
+    a = sets_of("src", pairs).withColumnRenamed("grams", "a")
+    hubs = pairs.select("dst").distinct().select(F.col("dst").alias("src"), "dst")
+    b = sets_of("dst", stored(hubs, "ngram_join_ends")).select("dst", F.col("grams").alias("b")).dropDuplicates(["dst"])
+    both = a.join(b.hint("merge"), "dst").withColumn("common", F.size(F.array_intersect("a", "b")))
     return stored(both.where(100 * F.col("common") >= percent * (F.size("a") + F.size("b") - F.col("common")))
                   .select("src", "dst"), "ngram_join_links")
