@@ -29,6 +29,8 @@ Transport = Callable[[str, float], tuple[int, str]]
 RESPONSE_SCHEMA = ("topic string, url string, fetched_at timestamp, status_code int, "
                    "elapsed_ms int, body string, error string")
 DEFAULT_TRANSPORT = "feedframe.sources.http:urllib_transport"
+#: Characters of URLs and bodies after which responses leave the Python worker.
+FRAME_CHARS = 4 << 20
 
 
 def urllib_transport(url: str, timeout: float) -> tuple[int, str]:
@@ -64,6 +66,25 @@ def call(transport: Transport, topic: str, url: str, timeout: float,
             "elapsed_ms": int((time.monotonic() - start) * 1000), "body": body, "error": error}
 
 
+def response_frames(endpoints: Iterator[pd.DataFrame], transport: Transport, timeout: float,
+                    on_error: str = "row", keep: Sequence[str] = (),
+                    most: int = FRAME_CHARS) -> Iterator[pd.DataFrame]:
+    """The responses of all endpoints in frames of about ``most`` characters.
+
+    A worker thus holds a few bodies at a time, however many endpoints it is given at once.
+    """
+    for pdf in endpoints:
+        rows, begin, size = [], 0, 0
+        for i, (topic, url) in enumerate(zip(pdf["topic"], pdf["url"]), 1):
+            rows.append(call(transport, topic, url, timeout, on_error))
+            size += len(url or "") + len(rows[-1]["body"] or "")
+            if size >= most or i == len(pdf):
+                responses = pd.DataFrame(rows, columns=["topic", "url", "fetched_at", "status_code",
+                                                        "elapsed_ms", "body", "error"])
+                yield pd.concat([pdf[list(keep)].iloc[begin:i].reset_index(drop=True), responses], axis=1)
+                rows, begin, size = [], i, 0
+
+
 def fetch(endpoints: DataFrame, transport: str = DEFAULT_TRANSPORT, timeout: float = 10.0,
           on_error: str = "row", tasks: int | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Responses for a table or stream of ``(topic, url)`` endpoints, fetched on executors.
@@ -72,12 +93,7 @@ def fetch(endpoints: DataFrame, transport: str = DEFAULT_TRANSPORT, timeout: flo
     """
     kept = endpoints.select(*keep)
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fn = load_transport(transport)
-        for pdf in batches:
-            rows = [call(fn, t, u, timeout, on_error) for t, u in zip(pdf["topic"], pdf["url"])]
-            responses = pd.DataFrame(rows, columns=["topic", "url", "fetched_at", "status_code",
-                                                    "elapsed_ms", "body", "error"])
-            yield pd.concat([pdf[list(keep)].reset_index(drop=True), responses], axis=1)
+        yield from response_frames(batches, load_transport(transport), timeout, on_error, keep)
 
     eps = endpoints.select("topic", "url", *keep)
     if tasks:
