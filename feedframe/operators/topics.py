@@ -193,22 +193,28 @@ def payload_quality(classified: DataFrame) -> DataFrame:
                     F.col("_f.offset").alias("first_offset")))
 
 
-def export_rows(log: DataFrame, spread_per_day: int = 16) -> DataFrame:
+def export_rows(log: DataFrame, task_bytes: int = 32 << 20) -> DataFrame:
     """The deduplicated log with an event ``date`` and the payload as text, laid out for
     a write partitioned by topic and date.
 
     One shuffle serves both the dedup and the file layout: rows are clustered by
-    (topic, date, salt), where the salt is a hash of the message key modulo
-    ``spread_per_day``. Copies of a message share all three, so dedup runs inside
-    each task; a busy topic-day is written by up to ``spread_per_day`` tasks instead
-    of one, and each task writes few (topic, date) folders.
+    (topic, date, salt), where the salt is a hash of the message key modulo the number
+    of ``task_bytes`` in that topic-day's payloads. Copies of a message share all three,
+    so dedup runs inside each task. Tasks grow in number with the log, not in size, and
+    each writes few (topic, date) folders.
     """
     d = log.select(
         "topic",
         F.when(F.col("timestampType") == 0, utc_date("timestamp")).alias("date"),
-        "partition", "offset", "timestamp", "timestampType", "key", "value",
-        F.pmod(F.xxhash64("partition", "offset"), F.lit(spread_per_day)).alias("_salt"))
-    d = d.repartition("topic", "date", "_salt")
+        "partition", "offset", "timestamp", "timestampType", "key", "value")
+    parts = F.ceil(F.coalesce(F.sum(F.length("value")), F.lit(0)) / task_bytes)
+    days = small_side(d.groupBy(F.col("topic").alias("_topic"), F.col("date").alias("_date")).agg(
+        F.greatest(parts, F.lit(1)).alias("_spread"), F.sum(F.length("value")).alias("_bytes")))
+    tasks = 1 + (days.agg(F.sum("_bytes")).first()[0] or 0) // task_bytes
+    d = (d.join(days, F.col("topic").eqNullSafe(F.col("_topic")) & F.col("date").eqNullSafe(F.col("_date")))
+         .withColumn("_salt", F.pmod(F.xxhash64("partition", "offset"), F.col("_spread")))
+         .drop("_topic", "_date", "_spread", "_bytes"))
+    d = d.repartition(tasks, "topic", "date", "_salt")
     d = d.dropDuplicates(["topic", "date", "_salt", "partition", "offset"])
     return d.select("topic", "date", "partition", "offset", "timestamp", "timestampType", "key",
                     "value", utf8_text("value").alias("payload_text"))

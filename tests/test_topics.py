@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
+from pyspark.sql import functions as F
+
+from feedframe.operators import topics
 from feedframe.plans import topic_jobs
+from feedframe.schemas import ENVELOPE
 from tests import brute
 from tests.conftest import naive
 
@@ -82,6 +88,15 @@ def test_export_is_idempotent(spark, tables_dir, tmp_path):
     assert first == len(brute.distinct_messages(_log(tables_dir)))
 
 
+def test_export_spreads_a_busy_day_by_its_size(spark):
+    at = datetime(2024, 5, 1, 10)
+    rows = spark.createDataFrame([("stops-a", 0, i % 200, at, 0, None, b"x" * 1000) for i in range(400)], ENVELOPE)
+    got = topics.export_rows(rows, task_bytes=5_000).withColumn("task", F.spark_partition_id())
+    sizes = [r["count"] for r in got.groupBy("task").count().collect()]
+    assert sum(sizes) == 200
+    assert len(sizes) > 20 and max(sizes) < 30
+
+
 def test_payload_sizes_daily(spark, tables_dir):
     import math
     from collections import defaultdict
