@@ -12,9 +12,10 @@ in an earlier document too, and whose words were all there before, counts as one
 The first document with a template keeps its line, and all others lose theirs. A
 document goes as a whole only if it loses lines and has none of its own.
 
-Leaves are counted first. Only lines of leaves with several documents are taken apart,
-and their words are counted with partial sums, so that a line of a million documents is
-a few rows per task.
+Leaves are counted first. Lines of a leaf that has the same words everywhere are copies
+and count as a whole. Only lines of leaves with several documents and different words are
+taken apart, and their words are counted with partial sums, so that a line of a million
+documents is a few rows per task.
 """
 
 from __future__ import annotations
@@ -51,6 +52,12 @@ def leaves(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return text, place, leaf, hashes, bounds
 
 
+def placed(hashes: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Hash of each word together with its place in its line, for lines of so many words."""
+    at = np.arange(len(hashes)) - np.repeat(np.cumsum(size) - size, size)
+    return mix(hashes + at.astype(np.uint64))
+
+
 def passages(text: np.ndarray, leaf: np.ndarray, size: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First line, last line and hash of the shortest runs of two or more lines with so many ``words``.
 
@@ -71,41 +78,45 @@ def passages(text: np.ndarray, leaf: np.ndarray, size: np.ndarray, words: int) -
     return first, last, total
 
 
-def repeated_lines(documents: DataFrame, evidence: int = 40, share: float = 0.8) -> DataFrame:
-    """``doc_id, dropped, seen``: numbers of the lines to drop, and of all that earlier documents had.
+def shared_fields(docs: DataFrame, evidence: int) -> DataFrame:
+    """``doc_id, line, last, size, words, field``: what lines and runs may have in common with other documents.
 
-    Lines are counted from 0. A line was seen if at least ``share`` of its words were at
-    their places in a document with a smaller doc_id. It goes if that holds for words which
-    at least ``evidence / words of the line`` documents, and two, have there, or if it is in
-    a run of seen lines with ``evidence`` words that an earlier document has as well. Blank
-    lines always stay. Documents that lose no line are left out.
+    A line whose leaf has variants gives a row for each of its words, any other line one row
+    for all its ``words``. Their ``last`` is -1. A run gives one row with its last line, and
+    the number of its lines as ``size``.
     """
-    docs = documents.select("doc_id", "text").where("doc_id is not null")
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def key_rows(batches):
         for batch, texts in pieces(batches, "text"):
-            text, _, leaf, _, bounds = leaves(texts)
-            filled = np.diff(bounds) > 0
-            text, leaf = text[filled], leaf[filled]
-            first, _, run = passages(text, leaf, np.diff(bounds)[filled], evidence)
+            text, _, leaf, hashes, bounds = leaves(texts)
+            size = np.diff(bounds)
+            sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(placed(hashes, size))))
+            filled = size > 0
+            text, leaf, content = text[filled], leaf[filled], (sums[bounds[1:]] - sums[bounds[:-1]])[filled]
+            first, _, run = passages(text, leaf, size[filled], evidence)
             yield pa.record_batch([batch.column("doc_id").take(pa.array(np.concatenate((text, text[first])))),
-                                   pa.array(np.concatenate((leaf, run)).view(np.int64))], ["doc_id", "key"])
+                                   pa.array(np.concatenate((leaf, run)).view(np.int64)),
+                                   pa.array(np.concatenate((content, np.zeros(len(run), np.uint64))).view(np.int64))], ["doc_id", "key", "content"])
 
-    shared = (docs.mapInArrow(key_rows, f"doc_id {kind}, key long").groupBy("key")
-              .agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("key"))
-    known = hash_filter(shared)
+    shared = stored(docs.mapInArrow(key_rows, f"doc_id {kind}, key long, content long").groupBy("key")
+                    .agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), (F.min("content") < F.max("content")).alias("varied"))
+                    .where("a < b").select("key", "varied"), "shared_lines")
+    known, varied = hash_filter(shared.select("key")), hash_filter(shared.where("varied").select("key"))
 
     def field_rows(batches):
-        """A row for each word of a line, and one for each run with its last line and number of lines."""
         for batch, texts in pieces(batches, "text"):
             text, place, leaf, hashes, bounds = leaves(texts)
             size = np.diff(bounds)
             filled = np.flatnonzero(size > 0)
             chosen = filled[maybe_in(leaf[filled], known.value)]
-            line = np.repeat(chosen, size[chosen])
-            at = np.arange(len(line)) - np.repeat(np.cumsum(size[chosen]) - size[chosen], size[chosen])
-            field = mix(leaf[line] + mix(hashes[bounds[line] + at] + at.astype(np.uint64)))
+            apart = maybe_in(leaf[chosen], varied.value)
+            whole, taken = chosen[~apart], np.zeros(len(size), bool)
+            taken[chosen[apart]] = True
+            words = np.repeat(taken, size)
+            line = np.concatenate((np.repeat(np.arange(len(size)), size)[words], whole))
+            field = np.concatenate((mix(leaf[line[:len(line) - len(whole)]] + placed(hashes, size)[words]), leaf[whole]))
+            weight = np.concatenate((np.ones(len(line) - len(whole), np.int64), size[whole]))
             first, last, run = passages(text[filled], leaf[filled], size[filled], evidence)
             common = maybe_in(run, known.value)
             first, last, run = first[common], last[common], run[common]
@@ -113,13 +124,28 @@ def repeated_lines(documents: DataFrame, evidence: int = 40, share: float = 0.8)
             yield pa.record_batch([batch.column("doc_id").take(pa.array(text[begin])), pa.array(place[begin].astype(np.int32)),
                                    pa.array(np.concatenate((np.full(len(line), -1), place[filled[last]])).astype(np.int32)),
                                    pa.array(np.concatenate((size[line], last - first + 1)).astype(np.int32)),
-                                   pa.array(np.concatenate((field, run)).view(np.int64))], ["doc_id", "line", "last", "size", "field"])
+                                   pa.array(np.concatenate((weight, np.ones(len(run), np.int64))).astype(np.int32)),
+                                   pa.array(np.concatenate((field, run)).view(np.int64))], ["doc_id", "line", "last", "size", "words", "field"])
+
+    return docs.mapInArrow(field_rows, f"doc_id {kind}, line int, last int, size int, words int, field long")
 
+
+def repeated_lines(documents: DataFrame, evidence: int = 40, share: float = 0.8) -> DataFrame:
+    """``doc_id, dropped, seen``: numbers of the lines to drop, and of all that earlier documents had.
+
+    Lines are counted from 0. A line was seen if at least ``share`` of its words were at
+    their places in a document with a smaller doc_id. It goes if that holds for words which
+    at least ``evidence / words of the line`` documents, and two, have there, or if it is in
+    a run of seen lines with ``evidence`` words that an earlier document has as well. Blank
+    lines always stay. Documents that lose no line are left out.
+    """
+    docs = documents.select("doc_id", "text").where("doc_id is not null")
+    kind = docs.schema["doc_id"].dataType.simpleString()
     # Read from the texts twice and joined by a shuffle at every size: the rows grow with the texts.
-    rows = docs.mapInArrow(field_rows, f"doc_id {kind}, line int, last int, size int, field long")
+    rows = shared_fields(docs, evidence)
     fields = rows.groupBy("field").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     later = rows.join(fields.hint("merge"), "field").where(F.col("first") < F.col("doc_id")).withColumn("common", F.col("n") * F.col("size") >= evidence)
-    found = (later.groupBy("doc_id", "line", "last").agg(F.count("*").alias("n"), F.count_if("common").alias("n_common"), F.first("size").alias("size"))
+    found = (later.groupBy("doc_id", "line", "last").agg(F.sum("words").alias("n"), F.sum(F.when(F.col("common"), F.col("words")).otherwise(0)).alias("n_common"), F.first("size").alias("size"))
              .where((F.col("last") >= 0) | (F.col("n") >= share * F.col("size")))
              .select("doc_id", F.struct("line", "last", "size", (F.col("n_common") >= share * F.col("size")).alias("common")).alias("found")))
 

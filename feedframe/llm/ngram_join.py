@@ -16,7 +16,8 @@ segment survives one difference and so counts twice. ``Band`` picks the cheaper
    numbers; sketches are looked up for the pairs that are left.
 4. What is still in different parts is compared pairwise within its bucket, but only
    against sets outside the bucket's main part.
-5. Pairs that the sketches can't rule out are verified on the full sets.
+5. Pairs that the sketches can't rule out are compared by longer ones, which grow with
+   the sets, and then verified on the full sets.
 
 No candidate is left out, so the classes are exact, up to collisions of 64-bit hashes.
 """
@@ -145,6 +146,24 @@ def sketch(grams: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def long_sketch(grams: np.ndarray) -> bytes:
+    """Parity bits as in ``sketch``, but two to four for each n-gram."""
+    bits = 64 << (len(grams) // 32).bit_length()
+    odd = np.bincount((mix(grams + np.uint64(5)) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def least_difference(one: bytes, other: bytes) -> int:
+    """At least so many n-grams are in only one of the sets with these long sketches.
+
+    The halves of a sketch, added up, are the sketch of half the length.
+    """
+    a, b = sorted((np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)), key=len)
+    while len(b) > len(a):
+        b = b[:len(b) // 2] ^ b[len(b) // 2:]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def jaccard_classes(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``documents(doc_id, text)``.
 
@@ -247,25 +266,42 @@ def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> Da
     """The pairs that are linked, by their full n-gram sets.
 
     Sets are larger than texts. They are made where the texts are read and sent once, the
-    one of ``src`` for each of its pairs, to the task that has the set of ``dst``.
+    one of ``src`` for each of its pairs, to the task that has the set of ``dst``. Long
+    sketches, a small part of that size, go the same way before and leave few pairs.
     """
     pairs = stored(pairs, "ngram_join_pairs")
     ends = pairs.select(F.col("src").alias("doc_id")).union(pairs.select("dst"))
     docs, _ = split_by_id(docs, ends)
     doc_type = docs.schema["doc_id"].dataType.simpleString()
 
+    def sketches(batches):
+        for batch, texts in pieces(batches, "text"):
+            sets = list(gram_sets(texts, words))
+            yield pa.record_batch([batch.column("src"), batch.column("dst"), pa.array([len(g) for g in sets], pa.int64()),
+                                   pa.array([long_sketch(g) for g in sets], pa.binary())], ["src", "dst", "size", "sketch"])
+
     def full_sets(batches):
         for batch, texts in pieces(batches, "text"):
             sets = [g.view(np.int64) for g in gram_sets(texts, words)]
             yield pa.record_batch([batch.column("src"), batch.column("dst"), pa.array(sets, pa.list_(pa.int64()))], ["src", "dst", "grams"])
 
-    def sets_of(column: str, pairs: DataFrame) -> DataFrame:
-        return (docs.join(narrow_side(pairs), F.col("doc_id") == F.col(column)).select("src", "dst", "text")
-                .mapInArrow(full_sets, f"src {doc_type}, dst {doc_type}, grams array<long>"))
-
-    a = sets_of("src", pairs).withColumnRenamed("grams", "a")
-    hubs = pairs.select("dst").distinct().select(F.col("dst").alias("src"), "dst")
-    b = sets_of("dst", stored(hubs, "ngram_join_ends")).select("dst", F.col("grams").alias("b")).dropDuplicates(["dst"])
-    both = a.join(b.hint("merge"), "dst").withColumn("common", F.size(F.array_intersect("a", "b")))
-    return stored(both.where(100 * F.col("common") >= percent * (F.size("a") + F.size("b") - F.col("common")))
+    def close(batches):
+        for batch in batches:
+            columns = (batch.column(c).to_pylist() for c in ("a_size", "b_size", "a_sketch", "b_sketch"))
+            yield batch.select(["src", "dst"]).filter(pa.array(
+                [(100 + percent) * least_difference(a, b) <= (100 - percent) * (m + n) for m, n, a, b in zip(*columns)], pa.bool_()))
+
+    def side_by_side(pairs: DataFrame, made, columns: str) -> DataFrame:
+        """``src, dst`` with what is ``made`` of both texts, as columns that begin with ``a_`` and ``b_``."""
+        def made_of(column: str, pairs: DataFrame, name: str) -> DataFrame:
+            rows = (docs.join(narrow_side(pairs), F.col("doc_id") == F.col(column)).select("src", "dst", "text")
+                    .mapInArrow(made, f"src {doc_type}, dst {doc_type}, {columns}"))
+            return rows.toDF("src", "dst", *(f"{name}_{c}" for c in rows.columns[2:]))
+
+        hubs = stored(pairs.select("dst").distinct().select(F.col("dst").alias("src"), "dst"), "ngram_join_ends")
+        return made_of("src", pairs, "a").join(made_of("dst", hubs, "b").drop("src").dropDuplicates(["dst"]).hint("merge"), "dst")
+
+    pairs = stored(side_by_side(pairs, sketches, "size long, sketch binary").mapInArrow(close, f"src {doc_type}, dst {doc_type}"), "ngram_join_close_pairs")
+    both = side_by_side(pairs, full_sets, "grams array<long>").withColumn("common", F.size(F.array_intersect("a_grams", "b_grams")))
+    return stored(both.where(100 * F.col("common") >= percent * (F.size("a_grams") + F.size("b_grams") - F.col("common")))
                   .select("src", "dst"), "ngram_join_links")

@@ -1,6 +1,6 @@
 """Lines shared by made-up documents: templates with variable fields, copies, and odd rows."""
 
-from feedframe.llm.line_dedup import without_repeated_lines
+from feedframe.llm.line_dedup import shared_fields, without_repeated_lines
 
 
 def test_repeated_lines(spark):
@@ -41,3 +41,12 @@ def test_tables_of_other_numbers_stay(spark):
     docs = {i: table(i) for i in range(4)} | {9: table(2)}
     rows = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
     assert {r.doc_id: r.text for r in without_repeated_lines(rows).collect()} == {i: docs[i] for i in range(4)}
+
+
+def test_copied_lines_count_as_a_whole(spark):
+    """Only a line with variants is taken apart into words."""
+    copied, varied = (" ".join(f"{c}{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300)) for c in "cv")
+    docs = [(i, f"{copied}\n{varied} {'xyz'[i]}") for i in range(3)]
+    rows = shared_fields(spark.createDataFrame(docs, "doc_id long, text string"), 40).where("last < 0").groupBy("doc_id", "line").agg({"words": "sum", "*": "count"})
+    assert sorted(map(tuple, rows.select("doc_id", "line", "sum(words)", "count(1)").collect())) == [
+        x for i in range(3) for x in ((i, 0, 300, 1), (i, 1, 301, 301))]
