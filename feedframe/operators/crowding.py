crowding_change_alerts_stream: move digests, not every profile

Symptom: The alert stream shuffled the full weekly profile of every message twice, some 13 times the bytes of the log it read, and a run over the larger log went over 3000 MB of executor memory.
Evidence: On a topic log of 12.5 MB, dropping replayed messages wrote 81 MB of shuffle data and the search for already stored messages another 81 MB, though only 160 of 5,312 messages changed a profile.
Fix: Messages are stored with a digest of their profile, and each distinct profile of a topic is stored once, read from one message. The two profiles of a change are compared in one task instead of being joined band by band. The history has a new layout: an output folder of an earlier version needs a fresh output and checkpoint folder.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 793 -> 451 s, shuffle 1.79 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.29 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 369 -> 104 MB; at 6 GB of input CPU 3109 -> 1850 s, shuffle 10.46 -> 0.04 GB, spill 3.25 -> 0.00 GB, read 1.84 -> 1.93 GB, longest task 132 -> 135 s, peak JVM execution memory of a task 1074 -> 104 MB; with hot keys, at 1 GB of input CPU 700 -> 472 s, shuffle 1.79 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.29 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 369 -> 104 MB.

@@ -13,7 +13,7 @@ needs no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -155,11 +155,18 @@ def latest_profile(messages: DataFrame) -> DataFrame:
                        "p.timeBand", "p.band_index", "p.level")
 
 
-def message_profiles(messages: DataFrame) -> DataFrame:
-    """Every usable profile message with its cleaned profile array ``profile``."""
+def message_profiles(messages: DataFrame,
+                     digest: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Every usable profile message with its cleaned profile array ``profile``.
+
+    With ``digest``, a function of that array, the messages have its result as ``digest``
+    in place of the profile, and no profile is shuffled to find replayed copies.
+    """
     m = messages.where(F.col("timestampType") == 0)
     d = parse_profiles(m)
-    narrow = d.select(*MESSAGE_KEY, "timestamp", profile(F.col("doc")).alias("profile"),
+    cleaned = profile(F.col("doc"))
+    narrow = d.select(*MESSAGE_KEY, "timestamp",
+                      digest(cleaned).alias("digest") if digest else cleaned.alias("profile"),
                       F.col("doc.daysOfWeek").isNotNull().alias("_usable"))
     # Filtering after the dedup keeps the parse in the parallel stage: a filter on
     # the parsed document would be moved below the scan's redistribution.

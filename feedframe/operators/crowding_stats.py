@@ -7,6 +7,8 @@ message with its cleaned profile array).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,41 +118,53 @@ def level_quantiles(lp: DataFrame, accuracy: int = 1_000) -> DataFrame:
             .select("day", "timeBand", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
 
 
+def profile_entries(profile: Column) -> Column:
+    """The part of a cleaned profile that is compared: its (day, band, level) entries."""
+    return F.transform(profile, lambda p: F.struct(p.day.alias("day"), p.timeBand.alias("timeBand"),
+                                                   p.level.alias("level")))
+
+
 def profile_digest(profile: Column) -> Column:
     """Digest of a cleaned profile as a set of (day, band, level) entries."""
-    entries = F.transform(profile, lambda p: F.struct(p.day, p.timeBand, p.level))
-    return F.xxhash64(F.array_sort(entries))
+    return F.xxhash64(F.array_sort(profile_entries(profile)))
+
+
+def distinct_profiles(messages: DataFrame, keys: DataFrame) -> DataFrame:
+    """``topic, digest, entries`` of the messages in ``keys``, each of which has its own digest."""
+    found = message_profiles(pick_messages(messages, keys))
+    return found.select("topic", profile_digest(F.col("profile")).alias("digest"),
+                        profile_entries(F.col("profile")).alias("entries"))
 
 
 def profile_changes(messages: DataFrame, first_changes: bool = True) -> DataFrame:
     """Messages whose profile differs from the previous message of the same topic.
 
     Only a digest of each profile travels through the ordered scan; the band-level
-    comparison re-reads just the changed messages and their predecessors from the
-    log (a broadcast semi-join), so the full profiles are not shuffled.
+    comparison re-reads one message for each profile that came or went from the log
+    (a broadcast semi-join), so the full profiles are not shuffled.
     """
     mp = message_profiles(messages)
-    return changes(mp, lambda keys: message_profiles(pick_messages(messages, keys)),
-                   first_changes)
+    digests = mp.select(*MESSAGE_KEY, "timestamp", profile_digest(F.col("profile")).alias("digest"))
+    return changes(digests, lambda keys: distinct_profiles(messages, keys), first_changes)
 
 
-def stored_profile_changes(history: DataFrame, first_changes: bool = True) -> DataFrame:
-    """``profile_changes`` over a stored table of message profiles."""
-    def lookup(keys: DataFrame) -> DataFrame:
-        return history.join(small_side(keys.distinct()), MESSAGE_KEY, "left_semi")
-    return changes(history, lookup, first_changes)
+def stored_profile_changes(history: DataFrame, profiles: DataFrame,
+                           first_changes: bool = True) -> DataFrame:
+    """``profile_changes`` over stored digests of messages and the profiles they stand for."""
+    return changes(history, lambda keys: profiles, first_changes)
 
 
-def changes(mp: DataFrame, profiles_of, first_changes: bool = True) -> DataFrame:
-    """Change rows from message profiles ``mp`` (key, timestamp, profile).
+def changes(digests: DataFrame, profiles_of: Callable[[DataFrame], DataFrame],
+            first_changes: bool = True) -> DataFrame:
+    """Change rows from the profile digests of messages (key, timestamp, digest).
 
     Messages are ordered per topic by (timestamp, partition, offset) in hour buckets,
-    so a hot topic spreads over tasks. ``profiles_of(keys)`` returns the profiles of
-    the given message keys. With ``first_changes`` the first message of each topic
-    counts as a change (all its bands changed).
+    so a hot topic spreads over tasks. ``profiles_of(keys)`` returns the profiles
+    (topic, digest, entries) of the given messages, one for each digest, and may return
+    others. With ``first_changes`` the first message of each topic counts as a change
+    (all its bands changed).
     """
-    d = materialize(mp.select(*MESSAGE_KEY, "timestamp",
-                              profile_digest(F.col("profile")).alias("digest")))
+    d = materialize(digests.select(*MESSAGE_KEY, "timestamp", "digest"))
     order = ["timestamp", "partition", "offset"]
     p = with_previous(d, ["topic"], order, ["partition", "offset", "digest"],
                       hour_bucket("timestamp"))
@@ -158,36 +172,27 @@ def changes(mp: DataFrame, profiles_of, first_changes: bool = True) -> DataFrame
         changed = p.where(F.col("prev").isNull() | (F.col("digest") != F.col("prev.digest")))
     else:
         changed = p.where(F.col("prev").isNotNull() & (F.col("digest") != F.col("prev.digest")))
-    # A first message has no predecessor; -1 stands for "none" so joins on the pair
-    # key stay plain equi-joins.
-    pairs = small_side(changed.select(
-        *MESSAGE_KEY, "timestamp",
-        F.coalesce(F.col("prev.partition"), F.lit(-1)).alias("prev_partition"),
-        F.coalesce(F.col("prev.offset"), F.lit(-1).cast("long")).alias("prev_offset")))
-    keys = pairs.select(*MESSAGE_KEY).unionByName(pairs.select(
-        "topic", F.col("prev_partition").alias("partition"),
-        F.col("prev_offset").alias("offset")).where(F.col("offset") >= 0))
-    picked = profiles_of(keys)
-    bands = picked.select(*MESSAGE_KEY, F.explode("profile").alias("p")).select(
-        *MESSAGE_KEY, "p.day", "p.timeBand", "p.level")
-    pair_key = [*MESSAGE_KEY, "prev_partition", "prev_offset"]
-    keys_only = pairs.select(*pair_key)
-    cur = keys_only.join(bands, MESSAGE_KEY).select(
-        *pair_key, "day", "timeBand", F.col("level").alias("cur"), F.lit(1).alias("in_cur"))
-    old = keys_only.join(bands.select(
-        "topic", F.col("partition").alias("prev_partition"), F.col("offset").alias("prev_offset"),
-        "day", "timeBand", F.col("level").alias("old"), F.lit(1).alias("in_old")),
-        ["topic", "prev_partition", "prev_offset"])
-    both = cur.join(old, [*pair_key, "day", "timeBand"], "full_outer")
-    differs = (F.col("in_cur").isNull() | F.col("in_old").isNull()
-               | ~F.col("cur").eqNullSafe(F.col("old")))
-    diffs = both.groupBy(*pair_key).agg(
+    pairs = small_side(changed)
+    # Each change needs two profiles: its own (new) and the one before, which a first message lacks.
+    own = F.struct(F.lit(True).alias("new"), "digest", F.struct("partition", "offset").alias("at"))
+    before = F.struct(F.lit(False).alias("new"), F.col("prev.digest").alias("digest"),
+                      F.struct("prev.partition", "prev.offset").alias("at"))
+    sides = pairs.select(*MESSAGE_KEY, "timestamp", F.inline(F.array(own, before)))
+    sides = sides.where(F.col("digest").isNotNull())
+    keys = sides.groupBy("topic", "digest").agg(F.min("at").alias("at")).select("topic", "at.*")
+    # Both profiles of a change move to one task whole; all that follows happens there.
+    both = (sides.drop("at").join(profiles_of(keys), ["topic", "digest"])
+            .repartition(*MESSAGE_KEY))
+    bands = both.select(*MESSAGE_KEY, "timestamp", "new", F.explode_outer("entries").alias("e"))
+    levels = bands.groupBy(*MESSAGE_KEY, "timestamp", "e.day", "e.timeBand").agg(
+        F.count(F.lit(1)).alias("in"),
+        F.max(F.when(F.col("new"), F.col("e.level"))).alias("cur"),
+        F.max(F.when(~F.col("new"), F.col("e.level"))).alias("old"))
+    differs = F.col("timeBand").isNotNull() & (
+        (F.col("in") < 2) | ~F.col("cur").eqNullSafe(F.col("old")))
+    return levels.groupBy(*MESSAGE_KEY, "timestamp").agg(
         F.count_if(differs).alias("changed_bands"),
         F.max(F.abs(F.col("cur").cast("double") - F.col("old").cast("double"))).alias("max_shift"))
-    out = pairs.join(diffs, pair_key, "left")
-    return out.select(*MESSAGE_KEY, "timestamp",
-                      F.coalesce("changed_bands", F.lit(0)).cast("long").alias("changed_bands"),
-                      "max_shift")
 
 
 def level_anomalies(mp: DataFrame, lp: DataFrame, threshold: float = 0.1) -> DataFrame:

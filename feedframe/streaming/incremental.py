@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from feedframe.functions.time import utc_hour
 from feedframe.operators import crowding
-from feedframe.operators.crowding_stats import stored_profile_changes
+from feedframe.operators.crowding_stats import (
+    distinct_profiles, profile_digest, stored_profile_changes)
 from feedframe.operators.fetches import attempts as fetch_attempts
 from feedframe.operators.fetches import health_figures
 from feedframe.operators.joins import small_side
@@ -91,10 +92,16 @@ def latest_stops(spark: SparkSession, log: DataFrame, output: str, checkpoint: s
     return dim.current()
 
 
-PROFILE_STORE = T.StructType([
+DIGEST_STORE = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
-    T.StructField("profile", crowding.PROFILE),
+    T.StructField("digest", T.LongType()), T.StructField("part", T.StringType()),
+])
+PROFILE_STORE = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("digest", T.LongType()),
+    T.StructField("entries", T.ArrayType(T.StructType([
+        T.StructField("day", T.StringType()), T.StructField("timeBand", T.StringType()),
+        T.StructField("level", T.FloatType())]))),
     T.StructField("part", T.StringType()),
 ])
 ALERT_STORE = T.StructType([
@@ -112,18 +119,29 @@ def _replace(old: DataFrame, new: DataFrame) -> DataFrame:
 def profile_alerts(spark: SparkSession, log: DataFrame, output: str, checkpoint: str) -> DataFrame:
     """Alert rows for profile changes, kept current as messages stream in.
 
-    Each micro-batch appends its message profiles to a history store partitioned by
-    topic. For every topic it touches, alerts are recomputed from the batch's
-    earliest message onwards, together with the one stored message just before it,
-    so a late message corrects the alerts around it while older alerts stay as they
-    are. The work per batch follows the batch, not the length of the history.
+    Each micro-batch appends the digests of its messages' profiles to a history store
+    partitioned by topic, and each profile that its topic has not had yet to a second
+    one: most messages repeat a profile. For every topic it touches, alerts are
+    recomputed from the batch's earliest message onwards, together with the one stored
+    message just before it, so a late message corrects the alerts around it while older
+    alerts stay as they are. The work per batch follows the batch, not the length of the
+    history.
     """
-    history = PartitionedStore(spark, f"{output}/profiles", PROFILE_STORE)
+    history = PartitionedStore(spark, f"{output}/digests", DIGEST_STORE)
+    profiles = PartitionedStore(spark, f"{output}/distinct_profiles", PROFILE_STORE)
     alerts = PartitionedStore(spark, f"{output}/alerts", ALERT_STORE)
 
+    def store_profiles(batch: DataFrame, new: DataFrame) -> None:
+        """Store the batch's profiles that are not stored yet, each read from one message."""
+        known = profiles.touched_by(new).select("topic", "digest")
+        keys = (new.join(known, ["topic", "digest"], "left_anti").groupBy("topic", "digest")
+                .agg(F.min(F.struct("partition", "offset")).alias("at")).select("topic", "at.*"))
+        profiles.append(distinct_profiles(batch, keys).withColumn("part", F.col("topic")))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        mp = crowding.message_profiles(batch).withColumn("part", F.col("topic"))
-        new = history.append_new(mp.select(*PROFILE_STORE.fieldNames()), MESSAGE_KEY)
+        mp = crowding.message_profiles(batch, profile_digest).withColumn("part", F.col("topic"))
+        new = history.append_new(mp.select(*DIGEST_STORE.fieldNames()), MESSAGE_KEY)
+        store_profiles(batch, new)
         since = small_side(new.groupBy("topic").agg(F.min("timestamp").alias("since")))
         hist = history.touched_by(new).join(since.withColumnRenamed("topic", "part"), "part")
         recent = hist.where(F.col("timestamp") >= F.col("since"))
@@ -131,8 +149,8 @@ def profile_alerts(spark: SparkSession, log: DataFrame, output: str, checkpoint:
         before = latest_keys(older.select(*MESSAGE_KEY, "timestamp"))
         window = recent.unionByName(older.join(small_side(before.select(*MESSAGE_KEY)),
                                                MESSAGE_KEY, "left_semi"))
-        found = stored_profile_changes(window.select(*MESSAGE_KEY, "timestamp", "profile"),
-                                       first_changes=False)
+        found = stored_profile_changes(window.select(*MESSAGE_KEY, "timestamp", "digest"),
+                                       profiles.touched_by(new).drop("part"), first_changes=False)
         found = found.withColumn("part", F.col("topic")).select(*ALERT_STORE.fieldNames())
 
         def combine(old: DataFrame, fresh: DataFrame) -> DataFrame:

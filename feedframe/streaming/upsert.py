@@ -25,7 +25,7 @@ from feedframe.sinks import write_table
 
 
 class PartitionedStore:
-    """Use one store either with ``merge`` or with ``append_new``."""
+    """Use one store either with ``merge`` or with ``append_new`` and ``append``."""
 
     def __init__(self, spark: SparkSession, path: str, schema, part: str = "part"):
         self.spark = spark
@@ -108,10 +108,14 @@ class PartitionedStore:
         self._remove_replaced()
         batch = self._staged(rows.dropDuplicates(key))
         fresh = batch.join(self.touched_by(batch).select(*key), key, "left_anti")
-        write_table(fresh.select(*self.schema.fieldNames()), self._data(), mode="append",
-                    partition_by=[self.part])
+        self.append(fresh)
         return batch
 
+    def append(self, rows: DataFrame) -> None:
+        """Append rows that the caller knows to be new."""
+        write_table(rows.select(*self.schema.fieldNames()), self._data(), mode="append",
+                    partition_by=[self.part])
+
 
 def _number(version: str) -> int:
     return int(version.rsplit("=", 1)[1])

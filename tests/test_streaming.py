@@ -3,8 +3,11 @@ restart, and compare the final stored result with the batch job."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,6 +15,10 @@ from feedframe.plans import crowding_jobs, fetch_jobs, ingest_jobs, stop_jobs, s
 from feedframe.operators import crowding_stats
 from feedframe.sources import tables
 
+LOG = pa.schema([("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64()),
+                 ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32()),
+                 ("key", pa.binary()), ("value", pa.binary())])
+
 
 def _split_tables(src: str, dst: str, parts: int = 3, present: int | None = None) -> None:
     """Write each table of ``src`` as a folder of ``parts`` files in row order, keeping
@@ -79,21 +86,44 @@ def test_alert_stream_equals_batch_changes(spark, data_root, tmp_path):
     assert _rows(final, cols) == _rows(want, cols)
 
 
-def test_volume_stream_drops_late_messages_and_replays(spark, tmp_path):
-    import datetime as dt
+def test_alerts_store_each_profile_once(spark, tmp_path):
+    """Made-up profiles: repeated, replayed, late, without days, and one that comes back."""
+    folder = tmp_path / "tables" / "topic_log.parquet"
+    folder.mkdir(parents=True)
+
+    def doc(**levels):
+        bands = [{"timeBand": b, "percentageOfBaseLine": x} for b, x in levels.items()]
+        return json.dumps({"daysOfWeek": [{"dayOfWeek": "MON", "timeBands": bands}] if bands else []})
 
-    import pyarrow as pa
+    def run(i, *messages):
+        rows = [{"topic": "crowding-x", "partition": 0, "offset": offset,
+                 "timestamp": dt.datetime(2026, 3, 2, 8, minute, tzinfo=dt.timezone.utc),
+                 "timestampType": 0, "key": None, "value": value and value.encode()}
+                for offset, minute, value in messages]
+        path = folder / f"part-{i}.parquet"
+        pq.write_table(pa.Table.from_pylist(rows, LOG), str(path))
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+        out = stream_jobs.crowding_change_alerts_stream(
+            spark, str(tmp_path / "tables"), output=str(tmp_path / "out"),
+            checkpoint=str(tmp_path / "ck"), files_per_trigger=1)
+        return sorted((r.offset, r.changed_bands, r.max_shift) for r in out.collect())
+
+    first, second = doc(a=1, b=2), doc(a=1, b=3)
+    assert run(0, (0, 0, first), (1, 10, first), (2, 20, second), (2, 20, second),
+               (3, 25, None), (4, 26, "<html>")) == [(2, 1, 1.0)]
+    assert run(1, (0, 0, first), (5, 5, doc(a=5)), (6, 30, doc()), (7, 40, first)) == [
+        (1, 2, 4.0), (2, 1, 1.0), (5, 2, 4.0), (6, 2, None), (7, 2, None)]
+    assert spark.read.parquet(str(tmp_path / "out/distinct_profiles/data")).count() == 4
 
+
+def test_volume_stream_drops_late_messages_and_replays(spark, tmp_path):
     folder = tmp_path / "tables" / "topic_log.parquet"
     folder.mkdir(parents=True)
-    schema = pa.schema([("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64()),
-                        ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32()),
-                        ("key", pa.binary()), ("value", pa.binary())])
     t0 = dt.datetime(2026, 3, 2, 8, 0, tzinfo=dt.timezone.utc)
 
     def write(i, rows):
         path = folder / f"part-{i}.parquet"
-        pq.write_table(pa.Table.from_pylist(rows, schema), str(path))
+        pq.write_table(pa.Table.from_pylist(rows, LOG), str(path))
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
 
     def msg(offset, minutes):
