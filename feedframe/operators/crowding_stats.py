crowding_profile_changes: drop replayed messages by digest

Symptom: Finding changed crowding profiles shuffled the full profile of every message, some 7 times the bytes of the log it read, although the scan in message order needs only a digest of each.
Evidence: On a topic log of 12.5 MB, 81 of 89 MB of shuffle data were written by the step that drops replayed messages, which carried whole profiles.
Fix: The digest is taken before replayed messages are dropped, so that only a number a message is moved. Full profiles are still read for the messages that brought a new one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 532 -> 351 s, shuffle 0.90 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 40 -> 28 s, peak JVM execution memory of a task 369 -> 104 MB; at 6 GB of input CPU 2070 -> 1817 s, shuffle 5.25 -> 0.04 GB, spill 3.06 -> 0.00 GB, read 1.91 -> 1.91 GB, longest task 143 -> 138 s, peak JVM execution memory of a task 1108 -> 104 MB; with hot keys, at 1 GB of input CPU 531 -> 460 s, shuffle 0.90 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 41 -> 43 s, peak JVM execution memory of a task 369 -> 104 MB.

@@ -143,9 +143,8 @@ def profile_changes(messages: DataFrame, first_changes: bool = True) -> DataFram
     comparison re-reads one message for each profile that came or went from the log
     (a broadcast semi-join), so the full profiles are not shuffled.
     """
-    mp = message_profiles(messages)
-    digests = mp.select(*MESSAGE_KEY, "timestamp", profile_digest(F.col("profile")).alias("digest"))
-    return changes(digests, lambda keys: distinct_profiles(messages, keys), first_changes)
+    return changes(message_profiles(messages, profile_digest),
+                   lambda keys: distinct_profiles(messages, keys), first_changes)
 
 
 def stored_profile_changes(history: DataFrame, profiles: DataFrame,

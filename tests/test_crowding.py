@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import functions as F
 
-from feedframe.operators import crowding
+from feedframe.operators import crowding, crowding_stats
 from feedframe.plans import crowding_jobs
+from feedframe.session import materialize
 from tests import brute
 
 
@@ -87,6 +89,20 @@ def test_profile_changes_match_brute(spark, tables_dir):
             shift is None or abs(got[k][1] - shift) < 1e-9), k
 
 
+def test_profile_changes_shuffle_digests_only(spark, monkeypatch):
+    passes = []
+
+    def noted(df):
+        passes.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(crowding_stats, "materialize", noted)
+    log = _log(spark, [json.dumps(GOLDEN), json.dumps(GOLDEN), None, '{"daysOfWeek":[]}', json.dumps(GOLDEN)])
+    rows = crowding_stats.profile_changes(log.unionAll(log)).collect()
+    assert sorted((r.offset, r.changed_bands, r.max_shift) for r in rows) == [(0, 2, None), (3, 2, None), (4, 2, None)]
+    assert set(re.findall(r"partial_first\((\w+)#", passes[0])) == {"timestamp", "digest", "_usable"}
+
+
 def test_peak_and_summary_consistent_with_profile(spark, tables_dir):
     lp = brute.latest_profile(brute.load(tables_dir, "topic_log"))
     peaks = {(r["topic"], r["day"]): r for r in
