crowding_level_shifts: send weekly profiles and series in less space

Symptom: Finding lasting level shifts shuffled some 14 times the bytes of the crowding archive it read.
Evidence: On an archive of 10.5 MB, choosing each week's profile wrote 100 MB, with day, label and level repeated for every band, and gathering the series wrote 43 MB as lists of pairs. Repeated bands were then found by a sort of all bands.
Fix: A day's labels and levels are kept in two aligned lists, as are the weeks and levels of a series, which compress far better. Repeated bands are dropped within their profile, without another grouping. crowding_weekly_baseline and crowding_forecast share this code and return the same rows; their shuffle was not measured.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 436 -> 288 s, shuffle 0.70 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 370 -> 235 MB; at 6 GB of input CPU 693 -> 432 s, shuffle 1.60 -> 0.39 GB, spill 4.04 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 38 -> 19 s, peak JVM execution memory of a task 1277 -> 740 MB; with hot keys, at 1 GB of input CPU 332 -> 221 s, shuffle 0.70 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 370 -> 235 MB.

@@ -33,8 +33,10 @@ ROUNDS = 20
 
 def series(levels: DataFrame) -> DataFrame:
     """Rows of ``weekly_levels`` as ``station, day, timeBand, weeks, levels`` in week order."""
-    entries = F.array_sort(F.collect_list(F.struct("week", "level"))).alias("s")
-    return levels.groupBy(*KEYS).agg(entries).select(*KEYS, F.col("s.week").alias("weeks"), F.col("s.level").alias("levels"))
+    # Both lists are in the order in which the rows came; apart they are smaller than a list of pairs.
+    lists = levels.groupBy(*KEYS).agg(F.collect_list("week").alias("week"), F.collect_list("level").alias("level"))
+    return (lists.select(*KEYS, F.array_sort(F.arrays_zip("week", "level")).alias("s"))
+            .select(*KEYS, F.col("s.week").alias("weeks"), F.col("s.level").alias("levels")))
 
 
 def _by_block(work: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

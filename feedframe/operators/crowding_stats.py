@@ -220,20 +220,27 @@ def weekly_levels(archive: DataFrame) -> DataFrame:
     week; the latest one with days counts. ``week`` is a Monday. Of a repeated band the first
     counts; null and NaN levels are left out.
     """
-    bands = F.flatten(F.transform("daysOfWeek", lambda d: F.transform(
-        F.coalesce(d.timeBands, F.array().cast(archive.schema["daysOfWeek"].dataType.elementType["timeBands"].dataType)),
-        lambda b: F.struct(crowding._norm_day(d.dayOfWeek).alias("day"), b.timeBand.alias("timeBand"),
-                           b.percentageOfBaseLine.alias("level")))))
-    days = F.filter("daysOfWeek", lambda d: d.isNotNull())
+    # Labels and levels of a day apart: the labels are much the same every day and week, and
+    # compress to little in the shuffle when no levels stand between them.
+    days = F.transform(F.filter("daysOfWeek", lambda d: d.timeBands.isNotNull()), lambda d: F.struct(
+        crowding._norm_day(d.dayOfWeek).alias("day"), d.timeBands.timeBand.alias("timeBands"),
+        d.timeBands.percentageOfBaseLine.alias("levels")))
     weeks = (archive.where((F.size("daysOfWeek") > 0) & F.col("captured_at").isNotNull())
-             .withColumn("week", F.trunc(utc_date("captured_at"), "week")).withColumn("daysOfWeek", days)
+             .withColumn("week", F.trunc(utc_date("captured_at"), "week")).withColumn("days", days)
              .groupBy("station", "week")
-             .agg(F.max_by(bands, F.struct("captured_at", "snapshot_id")).alias("bands")))
-    rows = weeks.select("station", "week", F.posexplode("bands").alias("at", "band"))
-    return (rows.where(F.col("band.day").isin(*crowding.DAYS) & F.col("band.timeBand").isNotNull())
-            .groupBy("station", "week", "band.day", "band.timeBand")
-            .agg(F.min(F.struct("at", "band.level")).alias("first"))
-            .select("station", "week", "day", "timeBand", F.col("first.level").cast("double").alias("level"))
+             .agg(F.max_by("days", F.struct("captured_at", "snapshot_id")).alias("days")))
+    named = F.filter("days", lambda d: d.day.isin(*crowding.DAYS))
+    bands = F.filter(F.flatten(F.transform(named, lambda d: F.transform(d.timeBands, lambda label, i: F.struct(
+        d.day.alias("day"), label.alias("timeBand"), F.get(d.levels, i).alias("level"))))), lambda b: b.timeBand.isNotNull())
+    # Repeats are rare, so the quadratic search for first bands only runs where there are some.
+    # A key is a day of three letters and a label.
+    firsts = F.filter("bands", lambda b, i: F.array_position("keys", F.concat(b.day, b.timeBand)) == i + 1)
+    distinct = F.size(F.array_distinct("keys")) == F.size("keys")
+    rows = (weeks.select("station", "week", bands.alias("bands"))
+            .withColumn("keys", F.transform("bands", lambda b: F.concat(b.day, b.timeBand)))
+            .select("station", "week", F.when(distinct, F.col("bands")).otherwise(firsts).alias("bands"))
+            .select("station", "week", F.explode_outer("bands").alias("band")))
+    return (rows.select("station", "week", "band.day", "band.timeBand", F.col("band.level").cast("double").alias("level"))
             .where(F.col("level").isNotNull() & ~F.isnan("level")))
 
 

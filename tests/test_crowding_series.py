@@ -22,6 +22,18 @@ def archive(spark, levels):
     return spark.createDataFrame(rows, ARCHIVE)
 
 
+def test_weekly_levels_of_odd_profiles_group_once(spark):
+    """Made-up profiles: repeated, unnamed and missing days and bands, and a week with several snapshots."""
+    day = lambda name, *bands: (name, None, None, list(bands))
+    odd = [None, day(" mon", ("a", 1.0), ("a", 2.0), (None, 3.0), None, ("b", float("nan"))), day("MON", ("a", 9.0), ("c", 4.0)),
+           ("TUE", None, None, None), day("Holiday", ("a", 1.0)), day(None, ("a", 1.0)), day("wed", ("a", None), ("a", 5.0)), day("Sun")]
+    rows = [(1, "s", FIRST, [day("MON", ("a", 7.0), ("z", 7.0))]), (2, "s", FIRST + timedelta(days=1), odd), (2, "s", FIRST + timedelta(days=1), odd),
+            (3, "s", FIRST + timedelta(days=2), []), (4, "s", FIRST + timedelta(days=3), None), (5, "s", FIRST + timedelta(weeks=1), [None])]
+    levels = weekly_levels(spark.createDataFrame(rows, ARCHIVE))
+    assert sorted(tuple(r) for r in levels.collect()) == [("s", FIRST.date(), "MON", "a", 1.0), ("s", FIRST.date(), "MON", "c", 4.0)]
+    assert levels._jdf.queryExecution().sparkPlan().toString().count("Aggregate(") == 2  # the two halves of one
+
+
 def test_forecast_beats_the_median_on_the_archive(spark, data_root):
     base = f"{data_root}/sf0.01"
     table = spark.read.parquet(f"{base}/crowding_archive.parquet")
