crowding_change_alerts_stream: go on from histories with whole profiles

Symptom: An alert output begun before messages were stored by digest had to be started anew, or changes next to its older messages were missed.
Evidence: A test with such an output folder got no alert for a changed profile.
Fix: When the job finds such a history and no digests yet, it fills the new stores from it once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 793 -> 451 s, shuffle 1.79 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.29 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 369 -> 104 MB; at 6 GB of input CPU 3109 -> 1850 s, shuffle 10.46 -> 0.04 GB, spill 3.25 -> 0.00 GB, read 1.84 -> 1.93 GB, longest task 132 -> 135 s, peak JVM execution memory of a task 1074 -> 104 MB; with hot keys, at 1 GB of input CPU 700 -> 472 s, shuffle 1.79 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.29 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 369 -> 104 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from feedframe.functions.time import utc_hour
 from feedframe.operators import crowding
 from feedframe.operators.crowding_stats import (
-    distinct_profiles, profile_digest, stored_profile_changes)
+    distinct_profiles, profile_digest, profile_entries, stored_profile_changes)
 from feedframe.operators.fetches import attempts as fetch_attempts
 from feedframe.operators.fetches import health_figures
 from feedframe.operators.joins import small_side
@@ -104,6 +104,12 @@ PROFILE_STORE = T.StructType([
         T.StructField("level", T.FloatType())]))),
     T.StructField("part", T.StringType()),
 ])
+#: Messages with their whole profiles, as the alert job stored them before it stored digests.
+WHOLE_PROFILE_STORE = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
+    T.StructField("profile", crowding.PROFILE), T.StructField("part", T.StringType()),
+])
 ALERT_STORE = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
@@ -131,6 +137,13 @@ def profile_alerts(spark: SparkSession, log: DataFrame, output: str, checkpoint:
     profiles = PartitionedStore(spark, f"{output}/distinct_profiles", PROFILE_STORE)
     alerts = PartitionedStore(spark, f"{output}/alerts", ALERT_STORE)
 
+    whole = PartitionedStore(spark, f"{output}/profiles", WHOLE_PROFILE_STORE).read()
+    if history.read().isEmpty() and not whole.isEmpty():  # an output folder begun before there were digests
+        whole = whole.withColumns({"digest": profile_digest(F.col("profile")),
+                                   "entries": profile_entries(F.col("profile"))})
+        profiles.append_new(whole.select(*PROFILE_STORE.fieldNames()), ["topic", "digest"])
+        history.append_new(whole.select(*DIGEST_STORE.fieldNames()), MESSAGE_KEY)
+
     def store_profiles(batch: DataFrame, new: DataFrame) -> None:
         """Store the batch's profiles that are not stored yet, each read from one message."""
         known = profiles.touched_by(new).select("topic", "digest")

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedframe.plans import crowding_jobs, fetch_jobs, ingest_jobs, stop_jobs, stream_jobs
-from feedframe.operators import crowding_stats
+from feedframe.operators import crowding, crowding_stats
 from feedframe.sources import tables
 
 LOG = pa.schema([("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64()),
@@ -116,6 +116,25 @@ def test_alerts_store_each_profile_once(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out/distinct_profiles/data")).count() == 4
 
 
+def test_alerts_go_on_from_whole_profiles(spark, tmp_path):
+    """An output folder whose history has whole profiles; the messages are made up."""
+    def message(offset, level):
+        value = json.dumps({"daysOfWeek": [{"dayOfWeek": "MON", "timeBands": [
+            {"timeBand": "a", "percentageOfBaseLine": level}]}]})
+        return {"topic": "crowding-x", "partition": 0, "offset": offset,
+                "timestamp": dt.datetime(2026, 3, 2, 8, offset, tzinfo=dt.timezone.utc),
+                "timestampType": 0, "key": None, "value": value.encode()}
+
+    pq.write_table(pa.Table.from_pylist([message(0, 1), message(1, 1)], LOG), str(tmp_path / "before.parquet"))
+    before = crowding.message_profiles(spark.read.parquet(str(tmp_path / "before.parquet")))
+    before.selectExpr("*", "topic AS part").write.partitionBy("part").parquet(str(tmp_path / "out/profiles/data"))
+    (tmp_path / "tables").mkdir()
+    pq.write_table(pa.Table.from_pylist([message(2, 3)], LOG), str(tmp_path / "tables/topic_log.parquet"))
+    out = stream_jobs.crowding_change_alerts_stream(
+        spark, str(tmp_path / "tables"), output=str(tmp_path / "out"), checkpoint=str(tmp_path / "ck"))
+    assert [(r.offset, r.changed_bands, r.max_shift) for r in out.collect()] == [(2, 1, 2.0)]
+
+
 def test_volume_stream_drops_late_messages_and_replays(spark, tmp_path):
     folder = tmp_path / "tables" / "topic_log.parquet"
     folder.mkdir(parents=True)
